@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field after a leading comma: a closed quoted field (with "" as an
-# escaped quote) that ends at a comma or the end of the line, or an unclosed
-# quoted field running to the end of the line, or plain text up to a comma.
-_QUOTED_FIELD = r',("(?:[^"]|"")*"(?=,|$)|"[^"]*$|[^,]*)'
+# One CSV field after a leading comma: a quoted section (with "" as an
+# escaped quote) plus any text up to the next comma, or an unclosed quoted
+# field running to the end of the line, or plain text up to a comma.
+_QUOTED_FIELD = r',("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)'
+# The quoted section at the start of a field, and its inside.
+_QUOTED_HEAD = r'^"((?:[^"]|"")*)"'
 
 
 def _col(c: str | Column) -> Column:
@@ -34,7 +36,7 @@ def split_plain(line: str | Column) -> Column:
 
 
 def split_quoted(line: str | Column) -> Column:
-    """Splits a CSV line where a field wrapped in double quotes may hold commas.
+    """Splits a CSV line where a field starting with a double quote may hold commas.
 
     The quotes stay on the fields; :func:`unquote` removes them. Nothing is
     trimmed, and a blank line gives one empty field.
@@ -43,10 +45,20 @@ def split_quoted(line: str | Column) -> Column:
 
 
 def unquote(x: Column) -> Column:
-    """Drops the wrapping quotes of a quoted field and un-doubles inner quotes."""
-    wrapped = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-    inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-    return F.when(wrapped, inner).otherwise(x)
+    """The value of a field: a leading quoted section loses its quotes ("" becomes ").
+
+    Text after the closing quote is kept as it is, and an unclosed quote
+    loses only its opening quote, as common CSV readers do. Fields that do
+    not start with a quote are returned unchanged.
+    """
+    closed = F.regexp_like(x, F.lit(_QUOTED_HEAD))
+    inside = F.replace(F.regexp_extract(x, _QUOTED_HEAD, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_replace(x, _QUOTED_HEAD, "")
+    return (
+        F.when(~x.startswith('"'), x)
+        .when(closed, F.concat(inside, rest))
+        .otherwise(F.substring(x, 2, 2**31 - 1))
+    )
 
 
 def parse_quoted_fields(line: str | Column) -> Column:

@@ -302,3 +302,127 @@ def monthly_airline_pair_cooccurrence(flights: DataFrame) -> DataFrame:
         .withColumn("month", F.month("FlightDate"))
     )
     return pair_cooccurrence(dated, ["year", "month", "FlightDate", "Origin"], "Airline", by=["year", "month"])
+
+
+# Reference SQL (DuckDB) for the reports above, over a view ``flights``.
+MOST_CANCELLED_AIRLINE_SQL = """
+SELECT Airline AS airline, count(*) AS cancelled_flights
+FROM flights WHERE Cancelled AND Month = 9
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1"""
+
+MOST_CANCELLED_AIRLINE_IN_YEAR_SQL = """
+SELECT Airline AS airline, count(*) AS cancelled_flights
+FROM flights WHERE Cancelled AND Month = 9 AND year(FlightDate) = 2021
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1"""
+
+DIVERTED_FLIGHT_COUNT_SQL = """
+SELECT count(*) AS diverted_flights FROM flights
+WHERE FlightDate BETWEEN DATE '2021-11-20' AND DATE '2021-11-30' AND Diverted"""
+
+ROUTE_AVG_AIRTIME_SQL = """
+SELECT avg(AirTime) AS avg_airtime FROM flights
+WHERE OriginCityName = 'Nashville, TN' AND DestCityName = 'Chicago, IL'"""
+
+MISSING_DEPARTURE_DATES_SQL = """
+SELECT count(*) AS missing_dates FROM (SELECT DISTINCT FlightDate FROM flights WHERE DepTime IS NULL)"""
+
+FLIGHT_SUMMARY_REPORT_SQL = f"""
+SELECT (SELECT airline FROM ({MOST_CANCELLED_AIRLINE_SQL})) AS airline,
+       ({DIVERTED_FLIGHT_COUNT_SQL}) AS diverted_flights,
+       ({ROUTE_AVG_AIRTIME_SQL}) AS avg_airtime,
+       ({MISSING_DEPARTURE_DATES_SQL}) AS missing_dates"""
+
+MONTHLY_AIRLINE_CANCELLATION_RATE_SQL = """
+SELECT CAST(year(FlightDate) AS INTEGER) AS year, CAST(month(FlightDate) AS INTEGER) AS month, Airline AS airline,
+       count(*) AS flights, count(*) FILTER (WHERE Cancelled) AS cancelled_flights,
+       (count(*) FILTER (WHERE Cancelled)) / count(*) AS cancel_share
+FROM flights WHERE FlightDate IS NOT NULL GROUP BY 1, 2, 3"""
+
+DIVERTED_FLIGHTS_BY_DATE_SQL = """
+SELECT FlightDate AS flight_date, count(*) AS flights, count(*) FILTER (WHERE Diverted) AS diverted_flights
+FROM flights WHERE FlightDate IS NOT NULL GROUP BY 1"""
+
+MISSING_DEPARTURE_BY_DATE_SQL = """
+SELECT FlightDate AS flight_date, count(*) AS missing_departures,
+       count(*) FILTER (WHERE Cancelled) AS cancelled_among_them
+FROM flights WHERE DepTime IS NULL GROUP BY 1"""
+
+ROUTE_AIRTIME_STATS_SQL = """
+SELECT OriginCityName AS origin_city, DestCityName AS dest_city, count(*) AS flights,
+       count(AirTime) AS airtime_flights, avg(AirTime) AS avg_airtime,
+       min(AirTime) AS min_airtime, max(AirTime) AS max_airtime
+FROM flights GROUP BY 1, 2"""
+
+AIRPORT_ROUTE_AIRTIME_SQL = """
+SELECT Origin AS origin, Dest AS dest, count(*) AS flights,
+       count(*) FILTER (WHERE Cancelled) AS cancelled_flights,
+       avg(AirTime) AS avg_airtime, avg(Distance) AS avg_distance
+FROM flights GROUP BY 1, 2"""
+
+AIRLINE_ON_TIME_RATE_SQL = """
+SELECT Airline AS airline, count(*) AS completed_flights,
+       count(*) FILTER (WHERE ArrDelay <= 15) AS on_time_flights,
+       (count(*) FILTER (WHERE ArrDelay <= 15)) / count(*) AS on_time_share
+FROM flights WHERE Cancelled = false AND Diverted = false AND ArrDelay IS NOT NULL GROUP BY 1"""
+
+TOP_CANCELLATION_AIRPORT_DAYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY cancelled_flights DESC, flight_date, origin) AS INTEGER) AS rank,
+       flight_date, origin, flights, cancelled_flights
+FROM (
+    SELECT FlightDate AS flight_date, Origin AS origin, count(*) AS flights,
+           count(*) FILTER (WHERE Cancelled) AS cancelled_flights
+    FROM flights WHERE FlightDate IS NOT NULL GROUP BY 1, 2
+)
+ORDER BY rank LIMIT 20"""
+
+AIRLINE_MARKET_SHARE_BY_ORIGIN_SQL = """
+SELECT origin, airline, flights, flights / sum(flights) OVER (PARTITION BY origin) AS share
+FROM (SELECT Origin AS origin, Airline AS airline, count(*) AS flights FROM flights GROUP BY 1, 2)"""
+
+REPEATED_FLIGHT_ROWS_SQL = """
+SELECT FlightDate, Month, Airline, Origin, OriginCityName, Dest, DestCityName, Cancelled, Diverted,
+       CRSDepTime, DepTime, DepDelay, ArrTime, ArrDelay, AirTime, Distance,
+       Flight_Number_Operating_Airline, Tail_Number, count(*) AS copies
+FROM flights GROUP BY ALL HAVING count(*) >= 2"""
+
+CITY_NAME_VARIANTS_SQL = r"""
+WITH v AS (
+    SELECT variant, count(*) AS occurrences,
+           lower(regexp_replace(variant, '^\s+|\s+$', '', 'g')) AS normalized_name
+    FROM (SELECT OriginCityName AS variant FROM flights UNION ALL SELECT DestCityName FROM flights)
+    WHERE variant IS NOT NULL GROUP BY 1
+)
+SELECT normalized_name, variant, occurrences FROM v
+WHERE normalized_name IN (SELECT normalized_name FROM v GROUP BY 1 HAVING count(*) >= 2)"""
+
+DEPARTURE_DELAY_BY_HOUR_SQL = """
+SELECT Airline AS airline, CAST(floor(CRSDepTime / 100) AS INTEGER) AS hour,
+       count(*) AS departures, avg(DepDelay) AS avg_dep_delay
+FROM flights WHERE DepDelay IS NOT NULL GROUP BY 1, 2"""
+
+TAIL_UTILIZATION_SQL = """
+SELECT Tail_Number AS tail_number, count(*) AS flights, count(DISTINCT FlightDate) AS active_days,
+       min(FlightDate) AS first_date, max(FlightDate) AS last_date
+FROM flights WHERE Tail_Number IS NOT NULL AND Cancelled = false GROUP BY 1"""
+
+BUSIEST_ROUTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin, dest) AS INTEGER) AS rank, origin, dest, flights
+FROM (SELECT Origin AS origin, Dest AS dest, count(*) AS flights FROM flights GROUP BY 1, 2)
+ORDER BY rank LIMIT 10"""
+
+AIRLINE_PAIR_COOCCURRENCE_FLIGHTS_SQL = """
+WITH c AS (SELECT FlightDate, Origin, Airline, count(*) AS n FROM flights GROUP BY 1, 2, 3)
+SELECT a.Airline AS airline_a, b.Airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM c a JOIN c b
+  ON a.FlightDate IS NOT DISTINCT FROM b.FlightDate AND a.Origin = b.Origin AND a.Airline < b.Airline
+GROUP BY 1, 2"""
+
+MONTHLY_AIRLINE_PAIR_COOCCURRENCE_SQL = """
+WITH c AS (
+    SELECT FlightDate, Origin, Airline, count(*) AS n FROM flights
+    WHERE FlightDate IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT CAST(year(a.FlightDate) AS INTEGER) AS year, CAST(month(a.FlightDate) AS INTEGER) AS month,
+       a.Airline AS airline_a, b.Airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM c a JOIN c b ON a.FlightDate = b.FlightDate AND a.Origin = b.Origin AND a.Airline < b.Airline
+GROUP BY 1, 2, 3, 4"""

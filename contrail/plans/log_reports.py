@@ -150,3 +150,140 @@ def daily_pair_counts(clean_rows: DataFrame) -> DataFrame:
 def daily_pair_counts_with_lateness(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
     """Daily pair co-occurrence ignoring lines more than ``max_days_late`` days late."""
     return daily_pair_counts(on_time_log(lines, max_days_late))
+
+
+# Reference SQL (DuckDB) for the reports above, over a view ``flight_log``.
+# The positional reading: split on every comma after dropping one trailing CR.
+_PARSED_LOG = r"""
+parsed AS (
+    SELECT line_id, source_file, f[1] AS flight_date, f[2] AS airline, f[3] AS origin
+    FROM (SELECT line_id, source_file, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM flight_log)
+    WHERE len(f) >= 3
+),
+counts AS (
+    SELECT flight_date, origin, airline, count(*) AS n, min(line_id) AS first_id
+    FROM parsed GROUP BY flight_date, origin, airline
+)"""
+
+_PAIR_TOTALS = """
+SELECT a.airline AS airline_a, b.airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM counts a JOIN counts b
+  ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.airline < b.airline
+GROUP BY 1, 2"""
+
+AIRLINE_PAIR_COOCCURRENCE_SQL = f"WITH {_PARSED_LOG}{_PAIR_TOTALS}"
+
+AIRLINE_PAIR_COOCCURRENCE_FIRST_SEEN_SQL = f"""WITH {_PARSED_LOG}
+SELECT a.airline AS airline_a, b.airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM counts a JOIN counts b
+  ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.first_id < b.first_id
+GROUP BY 1, 2"""
+
+FIRST_TEN_AIRLINE_PAIRS_SQL = f"""WITH {_PARSED_LOG}, pairs AS ({_PAIR_TOTALS})
+SELECT CAST(row_number() OVER (ORDER BY airline_a, airline_b) AS INTEGER) AS list_position,
+       airline_a, airline_b, pair_count
+FROM pairs ORDER BY airline_a, airline_b LIMIT 10"""
+
+AIRLINE_PAIRS_RANKED_BY_COUNT_SQL = f"""WITH {_PARSED_LOG}, pairs AS ({_PAIR_TOTALS})
+SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, airline_a, airline_b) AS INTEGER) AS pair_rank,
+       airline_a, airline_b, pair_count
+FROM pairs"""
+
+AIRPORT_DAY_AIRLINES_SQL = f"""WITH {_PARSED_LOG}
+SELECT flight_date, origin, list(airline ORDER BY airline) AS airlines, count(*) AS n_lines
+FROM parsed GROUP BY 1, 2"""
+
+AIRPORT_DAY_AIRLINE_COUNTS_SQL = f"""WITH {_PARSED_LOG}
+SELECT flight_date, origin, airline, n AS n_lines FROM counts"""
+
+SHARED_AIRPORT_DAYS_SQL = f"""WITH {_PARSED_LOG}
+SELECT flight_date, origin, count(*) AS n_airlines, CAST(sum(n) AS BIGINT) AS n_lines
+FROM counts GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+AIRPORT_DAY_AIRLINE_PAIRS_SQL = f"""WITH {_PARSED_LOG}
+SELECT a.flight_date, a.origin, a.airline AS airline_a, b.airline AS airline_b, least(a.n, b.n) AS weight
+FROM counts a JOIN counts b
+  ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.airline < b.airline"""
+
+PARSE_FLIGHT_LOG_SQL = f"""WITH {_PARSED_LOG}
+SELECT line_id, flight_date, airline, origin FROM parsed"""
+
+FLIGHT_LOG_SHORT_LINES_SQL = r"""
+SELECT line_id, source_file, CAST(len(f) AS INTEGER) AS n_fields
+FROM (SELECT line_id, source_file, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM flight_log)
+WHERE len(f) < 3"""
+
+# The clean reading: quote-aware fields, quotes removed, headers and lines
+# without an origin dropped, empty date or airline as NULL.
+_CLEAN_LOG = r"""
+quoted AS (
+    SELECT line_id, source_file,
+           list_transform(
+               regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)', 1),
+               lambda x: CASE
+                   WHEN NOT starts_with(x, '"') THEN x
+                   WHEN regexp_matches(x, '^"((?:[^"]|"")*)"')
+                   THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                        || regexp_replace(x, '^"((?:[^"]|"")*)"', '')
+                   ELSE x[2:] END) AS f
+    FROM flight_log
+),
+clean AS (
+    SELECT line_id, source_file, nullif(f[1], '') AS flight_date, nullif(f[2], '') AS airline, f[3] AS origin
+    FROM quoted WHERE len(f) >= 3 AND f[1] <> 'FlightDate' AND f[3] <> ''
+),
+valid AS (
+    SELECT *, CAST(try_strptime(flight_date, '%Y-%m-%d') AS DATE) AS flight_day,
+           CAST(try_strptime(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})', 1), '%Y-%m-%d') AS DATE) AS file_date
+    FROM clean
+    WHERE regexp_full_match(flight_date, '\d{4}-\d{2}-\d{2}') AND try_strptime(flight_date, '%Y-%m-%d') IS NOT NULL
+)"""
+
+CLEAN_FLIGHT_LOG_SQL = f"""WITH {_CLEAN_LOG}
+SELECT line_id, flight_date, airline, origin FROM clean"""
+
+FLIGHT_LOG_BAD_DATES_SQL = f"""WITH {_CLEAN_LOG}
+SELECT line_id, source_file, flight_date FROM clean
+WHERE line_id NOT IN (SELECT line_id FROM valid)"""
+
+AIRLINE_PAIRS_FROM_CLEAN_LOG_SQL = f"""WITH {_CLEAN_LOG},
+counts AS (SELECT flight_day, origin, airline, count(*) AS n FROM valid WHERE airline IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.airline AS airline_a, b.airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM counts a JOIN counts b
+  ON a.flight_day = b.flight_day AND a.origin = b.origin AND a.airline < b.airline
+GROUP BY 1, 2"""
+
+LATE_LOG_LINES_SQL = f"""WITH {_CLEAN_LOG}
+SELECT line_id, source_file, flight_day AS flight_date, CAST(file_date - flight_day AS INTEGER) AS days_late
+FROM valid WHERE file_date > flight_day"""
+
+DAILY_PAIR_COUNTS_WITH_LATENESS_SQL = f"""WITH {_CLEAN_LOG},
+counts AS (
+    SELECT flight_day, origin, airline, count(*) AS n FROM valid
+    WHERE airline IS NOT NULL AND NOT coalesce(file_date - flight_day > 7, false)
+    GROUP BY 1, 2, 3
+)
+SELECT a.flight_day AS flight_date, a.airline AS airline_a, b.airline AS airline_b,
+       CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM counts a JOIN counts b
+  ON a.flight_day = b.flight_day AND a.origin = b.origin AND a.airline < b.airline
+GROUP BY 1, 2, 3"""
+
+FLIGHT_LOG_FILE_STATS_SQL = rf"""WITH {_CLEAN_LOG},
+late AS (SELECT line_id FROM valid WHERE file_date > flight_day),
+marked AS (
+    SELECT l.source_file,
+           regexp_replace(l.line, '\r$', '') = 'FlightDate,Airline,Origin' AS is_header,
+           len(string_split(regexp_replace(l.line, '\r$', ''), ',')) < 3 AS is_short,
+           c.line_id IS NOT NULL AS is_clean,
+           t.line_id IS NOT NULL AS is_late
+    FROM flight_log l
+    LEFT JOIN clean c ON c.line_id = l.line_id
+    LEFT JOIN late t ON t.line_id = l.line_id
+)
+SELECT source_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_header) AS n_headers,
+       count(*) FILTER (WHERE is_short) AS n_short,
+       count(*) FILTER (WHERE is_clean) AS n_clean,
+       count(*) FILTER (WHERE is_late) AS n_late
+FROM marked GROUP BY 1"""

@@ -62,3 +62,25 @@ def unknown_flight_references(flights: DataFrame, airlines: DataFrame, airports:
         .unionByName(unknown("dest", "Dest", codes))
         .unionByName(wrong_city)
     )
+
+
+# Reference SQL (DuckDB) over views ``flights``, ``airlines`` and ``airports``.
+UNKNOWN_FLIGHT_REFERENCES_SQL = """
+SELECT 'airline' AS kind, Airline AS value, count(*) AS row_count FROM flights
+WHERE Airline NOT IN (SELECT name FROM airlines) GROUP BY 2
+UNION ALL
+SELECT 'origin', Origin, count(*) FROM flights WHERE Origin NOT IN (SELECT code FROM airports) GROUP BY 2
+UNION ALL
+SELECT 'dest', Dest, count(*) FROM flights WHERE Dest NOT IN (SELECT code FROM airports) GROUP BY 2
+UNION ALL
+SELECT 'origin_city', f.OriginCityName, count(*) FROM flights f
+WHERE f.Origin IN (SELECT code FROM airports)
+  AND NOT EXISTS (SELECT 1 FROM airports a WHERE a.code = f.Origin AND a.city_name = f.OriginCityName)
+GROUP BY 2"""
+
+FLIGHTS_WITH_REFERENCE_IDS_SQL = """
+SELECT f.*, al.airline_code, o.airport_id AS origin_airport_id, d.airport_id AS dest_airport_id
+FROM flights f
+LEFT JOIN (SELECT name, min(code) AS airline_code FROM airlines GROUP BY 1) al ON f.Airline = al.name
+LEFT JOIN (SELECT code, min(airport_id) AS airport_id FROM airports GROUP BY 1) o ON f.Origin = o.code
+LEFT JOIN (SELECT code, min(airport_id) AS airport_id FROM airports GROUP BY 1) d ON f.Dest = d.code"""

@@ -51,3 +51,49 @@ def merge_corrections_into_table(
     Writing the same corrections again gives the same table.
     """
     apply_flight_corrections(flights, corrections).write.mode("overwrite").parquet(out_path)
+
+
+# Reference SQL (DuckDB) over views ``flights`` and ``flight_corrections``.
+LATEST_FLIGHT_CORRECTIONS_SQL = """
+SELECT FlightDate, Airline, Flight_Number_Operating_Airline, Origin,
+       arg_max(Cancelled, (revised_at, correction_id)) FILTER (WHERE Cancelled IS NOT NULL) AS Cancelled,
+       arg_max(Diverted, (revised_at, correction_id)) FILTER (WHERE Diverted IS NOT NULL) AS Diverted,
+       arg_max(DepTime, (revised_at, correction_id)) FILTER (WHERE DepTime IS NOT NULL) AS DepTime,
+       arg_max(AirTime, (revised_at, correction_id)) FILTER (WHERE AirTime IS NOT NULL) AS AirTime,
+       count(DISTINCT correction_id) AS revisions, max(revised_at) AS last_revised_at
+FROM flight_corrections GROUP BY 1, 2, 3, 4"""
+
+APPLY_FLIGHT_CORRECTIONS_SQL = f"""
+WITH c AS ({LATEST_FLIGHT_CORRECTIONS_SQL})
+SELECT f.FlightDate, f.Month, f.Airline, f.Origin, f.OriginCityName, f.Dest, f.DestCityName,
+       coalesce(c.Cancelled, f.Cancelled) AS Cancelled, coalesce(c.Diverted, f.Diverted) AS Diverted,
+       f.CRSDepTime, coalesce(c.DepTime, f.DepTime) AS DepTime, f.DepDelay, f.ArrTime, f.ArrDelay,
+       coalesce(c.AirTime, f.AirTime) AS AirTime, f.Distance, f.Flight_Number_Operating_Airline, f.Tail_Number
+FROM flights f LEFT JOIN c
+  ON f.FlightDate = c.FlightDate AND f.Airline = c.Airline
+ AND f.Flight_Number_Operating_Airline = c.Flight_Number_Operating_Airline AND f.Origin = c.Origin"""
+
+ORPHAN_FLIGHT_CORRECTIONS_SQL = """
+SELECT DISTINCT correction_id, FlightDate, Airline, Flight_Number_Operating_Airline, Origin, revised_at
+FROM flight_corrections c
+WHERE NOT EXISTS (
+    SELECT 1 FROM flights f
+    WHERE f.FlightDate = c.FlightDate AND f.Airline = c.Airline
+      AND f.Flight_Number_Operating_Airline = c.Flight_Number_Operating_Airline AND f.Origin = c.Origin)"""
+
+LATE_FLIGHT_CORRECTIONS_SQL = """
+SELECT DISTINCT correction_id, FlightDate, revised_at,
+       CAST(floor((epoch_us(revised_at) - epoch_us(CAST(FlightDate AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS days_late
+FROM flight_corrections
+WHERE epoch_us(revised_at) - epoch_us(CAST(FlightDate AS TIMESTAMP)) > 30 * 86400000000"""
+
+CORRECTED_FLIGHT_SUMMARY_REPORT_SQL = f"""
+WITH fixed AS ({APPLY_FLIGHT_CORRECTIONS_SQL})
+SELECT (SELECT airline FROM (
+            SELECT Airline AS airline, count(*) AS n FROM fixed WHERE Cancelled AND Month = 9
+            GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1)) AS airline,
+       (SELECT count(*) FROM fixed WHERE FlightDate BETWEEN DATE '2021-11-20' AND DATE '2021-11-30' AND Diverted)
+           AS diverted_flights,
+       (SELECT avg(AirTime) FROM fixed WHERE OriginCityName = 'Nashville, TN' AND DestCityName = 'Chicago, IL')
+           AS avg_airtime,
+       (SELECT count(*) FROM (SELECT DISTINCT FlightDate FROM fixed WHERE DepTime IS NULL)) AS missing_dates"""
