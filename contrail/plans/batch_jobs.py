@@ -46,15 +46,19 @@ def write_flights_partitioned(flights: DataFrame, out_path: str) -> DataFrame:
     Rows with a NULL date go to the default (NULL) partition. The returned
     counts are read back from the written folder.
     """
-    dated = flights.withColumn("year", F.year("FlightDate")).withColumn("month", F.month("FlightDate"))
-    write_partitioned(dated, out_path, ["year", "month"])
+    # Partition columns get their own names: Spark resolves names without
+    # regard to case, and the table already has a ``Month`` column.
+    dated = flights.withColumn("flight_year", F.year("FlightDate")).withColumn("flight_month", F.month("FlightDate"))
+    write_partitioned(dated, out_path, ["flight_year", "flight_month"])
     spark = flights.sparkSession
     return written_partition_counts(spark, out_path)
 
 
 def written_partition_counts(spark: SparkSession, path: str) -> DataFrame:
     back = spark.read.parquet(path)
-    return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
+    return back.groupBy(
+        F.col("flight_year").cast("int").alias("year"), F.col("flight_month").cast("int").alias("month")
+    ).agg(
         F.count(F.lit(1)).alias("row_count")
     )
 

@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["flight_log", "flights", "flight_csv_lines", "flight_corrections", "airlines", "airports"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
