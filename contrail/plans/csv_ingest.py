@@ -120,3 +120,102 @@ def incremental_paths(root: str) -> tuple[str, str, str]:
         os.path.join(root, "quarantine"),
         os.path.join(root, "loaded_files"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``flight_csv_lines``.
+_CSV_PARSERS = {
+    "date": "CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) END",
+    "int": "CASE WHEN regexp_full_match({v}, '[+-]?\\d+') THEN TRY_CAST({v} AS INTEGER) END",
+    "bigint": "CASE WHEN regexp_full_match({v}, '[+-]?\\d+') THEN TRY_CAST({v} AS BIGINT) END",
+    "double": "CASE WHEN regexp_full_match({v}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN TRY_CAST({v} AS DOUBLE) END",
+    "boolean": "CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "string": "{v}",
+}
+_CSV_TYPES = {
+    "DateType()": "date",
+    "IntegerType()": "int",
+    "LongType()": "bigint",
+    "DoubleType()": "double",
+    "BooleanType()": "boolean",
+    "StringType()": "string",
+}
+
+_CSV_DATA_LINES = r"""
+texts AS (SELECT line_id, source_file, regexp_replace(line, '\r$', '') AS t FROM flight_csv_lines),
+quoted AS (
+    SELECT line_id, source_file, t,
+           list_transform(
+               regexp_extract_all(',' || t, ',("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)', 1),
+               lambda x: CASE
+                   WHEN NOT starts_with(x, '"') THEN x
+                   WHEN regexp_matches(x, '^"((?:[^"]|"")*)"')
+                   THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                        || regexp_replace(x, '^"((?:[^"]|"")*)"', '')
+                   ELSE x[2:] END) AS f
+    FROM texts
+),
+data AS (SELECT * FROM quoted WHERE t <> '' AND f[1] <> 'FlightDate')"""
+
+
+def _csv_parsed_sql() -> str:
+    typed, checks = [], []
+    for i, field in enumerate(FLIGHTS_SCHEMA.fields, start=1):
+        kind = _CSV_TYPES[repr(field.dataType)]
+        raw = f"nullif(f[{i}], '')"
+        expr = _CSV_PARSERS[kind].format(v=raw)
+        typed.append(f"{expr} AS {field.name}")
+        if kind != "string":
+            checks.append(f"({raw} IS NULL OR ({expr}) IS NOT NULL)")
+    reason = (
+        "CASE WHEN (length(t) - length(replace(t, '\"', ''))) % 2 = 1 THEN 'unbalanced_quote' "
+        f"WHEN len(f) <> {len(FLIGHTS_SCHEMA.fields)} THEN 'field_count' "
+        f"WHEN NOT ({' AND '.join(checks)}) THEN 'bad_value' END"
+    )
+    return (
+        f"WITH {_CSV_DATA_LINES},\nparsed AS (SELECT line_id, source_file, "
+        + ", ".join(typed)
+        + f", {reason} AS reason FROM data)"
+    )
+
+
+_CSV_PARSED = _csv_parsed_sql()
+
+INGEST_FLIGHT_CSV_SQL = f"""{_CSV_PARSED}
+SELECT line_id, {", ".join(FLIGHTS_SCHEMA.names)} FROM parsed WHERE reason IS NULL"""
+
+FLIGHT_CSV_QUARANTINE_SQL = f"""{_CSV_PARSED}
+SELECT line_id, source_file, reason FROM parsed WHERE reason IS NOT NULL"""
+
+INCREMENTAL_FLIGHT_CSV_INGEST_SQL = INGEST_FLIGHT_CSV_SQL
+
+FLIGHT_SUMMARY_REPORT_FROM_CSV_SQL = f"""{_CSV_PARSED},
+flights AS (SELECT * FROM parsed WHERE reason IS NULL)
+SELECT (SELECT airline FROM (
+            SELECT Airline AS airline, count(*) AS n FROM flights WHERE Cancelled AND Month = 9
+            GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1)) AS airline,
+       (SELECT count(*) FROM flights
+         WHERE FlightDate BETWEEN DATE '2021-11-20' AND DATE '2021-11-30' AND Diverted) AS diverted_flights,
+       (SELECT avg(AirTime) FROM flights
+         WHERE OriginCityName = 'Nashville, TN' AND DestCityName = 'Chicago, IL') AS avg_airtime,
+       (SELECT count(*) FROM (SELECT DISTINCT FlightDate FROM flights WHERE DepTime IS NULL)) AS missing_dates"""
+
+
+def _infer_sql() -> str:
+    fits = ", ".join(
+        f"bool_and(({_CSV_PARSERS[k].format(v='v')}) IS NOT NULL) AS {k}_ok"
+        for k in ("boolean", "int", "bigint", "double", "date")
+    )
+    names = ", ".join(f"'{c}'" for c in FLIGHT_COLUMNS)
+    choice = (
+        "CASE WHEN f.boolean_ok THEN 'boolean' WHEN f.int_ok THEN 'int' WHEN f.bigint_ok THEN 'bigint' "
+        "WHEN f.double_ok THEN 'double' WHEN f.date_ok THEN 'date' ELSE 'string' END"
+    )
+    return f"""WITH {_CSV_DATA_LINES},
+vals AS (SELECT unnest(f[1:{len(FLIGHT_COLUMNS)}]) AS v, generate_subscripts(f[1:{len(FLIGHT_COLUMNS)}], 1) AS pos FROM data),
+flags AS (SELECT pos, {fits} FROM vals WHERE v <> '' GROUP BY pos)
+SELECT CAST(p.pos AS INTEGER) AS list_position, [{names}][p.pos] AS column_name,
+       {choice} AS inferred_type
+FROM (SELECT range + 1 AS pos FROM range({len(FLIGHT_COLUMNS)})) p LEFT JOIN flags f ON f.pos = p.pos"""
+
+
+INFER_FLIGHT_CSV_SCHEMA_SQL = _infer_sql()

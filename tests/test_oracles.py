@@ -10,11 +10,11 @@ import pytest
 
 from compare import assert_same_rows
 from contrail import jobs
-from contrail.plans import flight_reports, log_reports, reference_checks, revisions
+from contrail.plans import csv_ingest, flight_reports, log_reports, reference_checks, revisions
 
 
 def _cases():
-    for module in (log_reports, flight_reports, reference_checks, revisions):
+    for module in (log_reports, flight_reports, reference_checks, revisions, csv_ingest):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
