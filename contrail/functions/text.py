@@ -62,8 +62,13 @@ def unquote(x: Column) -> Column:
 
 
 def parse_quoted_fields(line: str | Column) -> Column:
-    """Quote-aware fields of a line, with quotes removed from quoted fields."""
-    return F.transform(split_quoted(line), unquote)
+    """Quote-aware fields of a line, with quotes removed from quoted fields.
+
+    Lines without a double quote (nearly all) take the plain split; only
+    lines with quotes pay for the regular expression.
+    """
+    c = _col(line)
+    return F.when(F.instr(c, '"') == 0, split_plain(c)).otherwise(F.transform(split_quoted(c), unquote))
 
 
 def count_char(s: str | Column, ch: str) -> Column:

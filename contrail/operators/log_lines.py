@@ -28,8 +28,8 @@ LOG_COLUMNS = ["flight_date", "airline", "origin"]
 
 
 def with_plain_fields(lines: DataFrame) -> DataFrame:
-    """Adds ``_fields`` (plain comma split of the line without its trailing CR)."""
-    return lines.withColumn("_fields", split_plain(strip_trailing_cr("line")))
+    """Adds ``_fields`` (plain comma split of the line without its trailing CR), split once per line."""
+    return parse_once(lines, split_plain(strip_trailing_cr("line")), "_fields")
 
 
 def parse_flight_lines(lines: DataFrame, on_short: str = "drop") -> DataFrame:

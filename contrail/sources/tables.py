@@ -22,14 +22,29 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flights")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input that Spark would scan in fewer tasks than it has cores.
+
+    Line tables feed CPU-heavy parsing. A large table is split into many
+    scan tasks anyway and is returned unchanged (no shuffle); a table stored
+    as a handful of row groups would otherwise be parsed by a handful of
+    tasks, so it is dealt round-robin over all cores first. The extra
+    shuffle is bounded by a few row groups of data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered log lines: ``line_id``, ``source_file``, ``line``."""
-    return read_table(spark, folder, "flight_log")
+    return spread_small_input(read_table(spark, folder, "flight_log"))
 
 
 def read_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered monthly CSV lines: ``line_id``, ``source_file``, ``line``."""
-    return read_table(spark, folder, "flight_csv_lines")
+    return spread_small_input(read_table(spark, folder, "flight_csv_lines"))
 
 
 def read_corrections(spark: SparkSession, folder: str) -> DataFrame:
