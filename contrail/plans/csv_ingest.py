@@ -25,6 +25,7 @@ from contrail.operators.flight_csv import (
 from contrail.plans.flight_reports import flight_summary_report
 from contrail.session import checkpoint_root
 from contrail.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
+from contrail.sources.writers import write_partitioned
 
 
 def ingest_flight_csv(lines: DataFrame) -> DataFrame:
@@ -57,13 +58,7 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     accepted = parsed.filter(F.col("reason").isNull()).select("line_id", *FLIGHTS_SCHEMA.names, "source_file")
     rejected = parsed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "source_file")
     for df, path in ((accepted, table_path), (rejected, quarantine_path)):
-        (
-            df.repartition("source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(path)
-        )
+        write_partitioned(df, path, ["source_file"])
 
 
 def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
@@ -110,7 +105,11 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("line_id", "source_file", "reason")
+    """The rejected lines loaded so far (empty when no run rejected anything)."""
+    try:
+        return spark.read.parquet(quarantine_path).select("line_id", "source_file", "reason")
+    except AnalysisException:
+        return spark.createDataFrame([], "line_id bigint, source_file string, reason string")
 
 
 def incremental_paths(root: str) -> tuple[str, str, str]:

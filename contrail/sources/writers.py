@@ -15,11 +15,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
     Overwrite is dynamic: only the partitions present in ``df`` are replaced,
     so a rerun replaces what it wrote and leaves other partitions alone.
-    Rows are first clustered by the partition columns so that each task
-    writes few files.
+
+    There is no shuffle: hashing rows by partition value would send a whole
+    month (or a skewed value holding a third of the table) to one task.
+    Instead each task sorts its own rows by the partition columns and writes
+    one file per value it holds, one file open at a time.
     """
     (
-        df.repartition(*partition_cols)
+        df.sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
