@@ -92,3 +92,9 @@ def approx_top_airline_pairs(log_lines: DataFrame, capacity: int = 64, k: int =
     summary = heavy_hitters(weights, ["airline_a", "airline_b"], "weight", capacity=capacity)
     order = [F.col("estimate").desc(), F.col("airline_a").asc(), F.col("airline_b").asc()]
     return top_k(summary, order, k, rank_col="rank").select("rank", "airline_a", "airline_b", "estimate", "max_error")
+
+
+# Reference SQL (DuckDB) over a view ``flights``: rows per year and month of the date.
+WRITE_FLIGHTS_PARTITIONED_SQL = """
+SELECT CAST(year(FlightDate) AS INTEGER) AS year, CAST(month(FlightDate) AS INTEGER) AS month, count(*) AS row_count
+FROM flights GROUP BY 1, 2"""
