@@ -66,39 +66,39 @@ def flight_summary_report(
 ) -> DataFrame:
     """The four report answers as one row, from one scan of the table.
 
-    The scan feeds one grouped aggregate keyed by (airline, date of a missing
-    departure time): it carries the conditional counts and sums the four
-    answers need, and its size is bounded by airlines x dates, not rows. The
-    answers are then folded from that small aggregate; Spark reuses its
-    shuffle for both folds. Exactly one row, also on an empty table.
+    One grouping-sets aggregate reads the table once: the (airline) set
+    carries per-airline cancellations, diversions and air-time sums, the
+    (missing-departure date) set lists the dates with a NULL departure time.
+    Both are partial-aggregated map-side, and the result is bounded by the
+    number of airlines plus dates. A final global aggregate folds it into the
+    four answers; exactly one row, also on an empty table.
     """
     start, end = (F.lit(d).cast("date") for d in diversion_window)
     cancelled = F.coalesce(F.col("Cancelled") & (F.col("Month") == month), F.lit(False))
-    diverted = F.coalesce(
-        F.col("FlightDate").between(start, end) & F.col("Diverted"), F.lit(False)
-    )
+    diverted = F.coalesce(F.col("FlightDate").between(start, end) & F.col("Diverted"), F.lit(False))
     on_route = (F.col("OriginCityName") == route[0]) & (F.col("DestCityName") == route[1])
     air = F.when(on_route, F.col("AirTime"))
-    missing_key = F.when(F.col("DepTime").isNull(), F.struct(F.col("FlightDate").alias("d")))
-    partial = flights.groupBy(F.col("Airline").alias("airline"), missing_key.alias("missing")).agg(
+    keyed = flights.withColumn("airline", F.col("Airline")).withColumn(
+        "missing", F.when(F.col("DepTime").isNull(), F.struct(F.col("FlightDate").alias("d")))
+    )
+    sets = keyed.groupingSets([["airline"], ["missing"]], "airline", "missing").agg(
+        F.grouping_id().alias("_set"),
         F.count_if(cancelled).alias("c"),
         F.count_if(diverted).alias("v"),
         F.sum(air).alias("s"),
         F.count(air).alias("k"),
     )
-    per_airline = partial.groupBy("airline").agg(F.sum("c").alias("c"))
+    # grouping_id is 1 for the (airline) set (missing aggregated away), 2 for (missing).
+    per_airline = F.col("_set") == 1
     best = F.when(
-        F.col("c") > 0, F.struct((-F.col("c")).alias("neg"), F.col("airline").isNull().alias("nul"), F.col("airline").alias("a"))
-    )
-    top = per_airline.agg(F.min_by("airline", best).alias("airline"))
-    totals = partial.agg(
-        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("diverted_flights"),
-        (F.sum("s") / F.sum("k")).alias("avg_airtime"),
-        F.count_distinct("missing").cast("bigint").alias("missing_dates"),
+        per_airline & (F.col("c") > 0),
+        F.struct((-F.col("c")).alias("neg"), F.col("airline").isNull().alias("nul"), F.col("airline").alias("a")),
     )
-    # Both sides are single-row global aggregates; the join key is constant.
-    return top.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one").select(
-        "airline", "diverted_flights", "avg_airtime", "missing_dates"
+    return sets.agg(
+        F.min_by("airline", best).alias("airline"),
+        F.coalesce(F.sum(F.when(per_airline, F.col("v"))), F.lit(0)).cast("bigint").alias("diverted_flights"),
+        (F.sum(F.when(per_airline, F.col("s"))) / F.sum(F.when(per_airline, F.col("k")))).alias("avg_airtime"),
+        F.count(F.when((F.col("_set") == 2) & F.col("missing").isNotNull(), F.lit(1))).alias("missing_dates"),
     )
 
 
