@@ -49,22 +49,20 @@ def parse_flight_csv(lines: DataFrame, schema: T.StructType = FLIGHTS_SCHEMA) ->
     df = csv_data_lines(lines)
     n = len(schema.fields)
     raw = [F.nullif(F.get("_fields", i), F.lit("")) for i in range(n)]
-    typed = [parse_as(raw[i], f.dataType) for i, f in enumerate(schema.fields)]
+    typed = [parse_as(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    # Each field is parsed once; the reason then only compares the typed
+    # values with the raw fields.
+    df = parse_once(df, F.struct(*typed), "_typed")
     value_ok = F.lit(True)
-    for r, t, f in zip(raw, typed, schema.fields):
+    for r, f in zip(raw, schema.fields):
         if not isinstance(f.dataType, T.StringType):
-            value_ok = value_ok & (r.isNull() | t.isNotNull())
+            value_ok = value_ok & (r.isNull() | F.col(f"_typed.{f.name}").isNotNull())
     reason = (
         F.when(count_char("_text", '"') % 2 == 1, F.lit(REASON_UNBALANCED))
         .when(F.size("_fields") != n, F.lit(REASON_FIELD_COUNT))
         .when(~value_ok, F.lit(REASON_BAD_VALUE))
     )
-    return df.select(
-        "line_id",
-        "source_file",
-        *[t.alias(f.name) for t, f in zip(typed, schema.fields)],
-        reason.alias("reason"),
-    )
+    return df.select("line_id", "source_file", "_typed.*", reason.alias("reason"))
 
 
 def accepted_flights(parsed: DataFrame, schema: T.StructType = FLIGHTS_SCHEMA) -> DataFrame:
