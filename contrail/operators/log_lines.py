@@ -32,7 +32,7 @@ def with_plain_fields(lines: DataFrame) -> DataFrame:
     return parse_once(lines, split_plain(strip_trailing_cr("line")), "_fields")
 
 
-def parse_flight_lines(lines: DataFrame, on_short: str = "drop") -> DataFrame:
+def parse_flight_lines(lines: DataFrame, on_short: str = "drop", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Positional reading: ``line_id``, ``flight_date``, ``airline``, ``origin`` strings.
 
     Lines with fewer than three fields (blank lines included) are dropped with
@@ -53,7 +53,7 @@ def parse_flight_lines(lines: DataFrame, on_short: str = "drop") -> DataFrame:
     else:
         raise ValueError(f"unknown on_short mode {on_short!r}")
     return df.select(
-        "line_id",
+        *dict.fromkeys(keep),
         *[F.get("_fields", i).alias(name) for i, name in enumerate(LOG_COLUMNS)],
     )
 

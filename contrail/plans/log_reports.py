@@ -43,9 +43,14 @@ def airline_pair_cooccurrence(lines: DataFrame) -> DataFrame:
     return pair_cooccurrence(parsed_log(lines), GROUP, "airline")
 
 
-def airline_pair_cooccurrence_first_seen(lines: DataFrame) -> DataFrame:
-    """As :func:`airline_pair_cooccurrence`, each pair oriented by first appearance in its group."""
-    return pair_cooccurrence(parsed_log(lines), GROUP, "airline", order_col="line_id")
+def airline_pair_cooccurrence_first_seen(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
+    """As :func:`airline_pair_cooccurrence`, each pair oriented by first appearance in its group.
+
+    ``order_col`` orders lines: ``line_id`` for stored line tables, or
+    ``line_order`` for lines read from text files with ``with_order=True``.
+    """
+    rows = parse_flight_lines(lines, on_short="drop", keep=("line_id", order_col))
+    return pair_cooccurrence(rows, GROUP, "airline", order_col=order_col)
 
 
 def first_ten_airline_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
