@@ -7,7 +7,7 @@
 * heavy pairs use a weighted Misra-Gries summary of at most ``capacity``
   counters per task (Agarwal et al., "Mergeable summaries", 2012): each
   partition summarises its own rows with pandas inside the task, and the
-  summaries, ``capacity`` rows per partition, merge in a final reduce.
+  summaries merge with a distributed sum and a bounded top-k.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 
 def approx_distinct(col: Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
@@ -43,7 +45,7 @@ def _reduce_counters(counts: dict, capacity: int) -> dict:
     return {k: v - cut for k, v in counts.items() if v - cut > 0}
 
 
-def _summarise(keys: Sequence[str], weight: str, capacity: int, merging: bool):
+def _summarise(keys: Sequence[str], weight: str, capacity: int):
     """Per-task summary; emits the counters plus one row (``_total``) with the stream weight."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,11 +54,7 @@ def _summarise(keys: Sequence[str], weight: str, capacity: int, merging: bool):
         for pdf in batches:
             if pdf.empty:
                 continue
-            if merging:
-                total += int(pdf.loc[pdf["_total"], "stream_weight"].sum())
-                pdf = pdf[~pdf["_total"]]
-            else:
-                total += int(pdf[weight].sum())
+            total += int(pdf[weight].sum())
             grouped = pdf.groupby(list(keys), sort=False, dropna=False)[weight].sum()
             for k, w in grouped.items():
                 counters[k] = counters.get(k, 0) + int(w)
@@ -83,24 +81,31 @@ def heavy_hitters(
     ``estimate + max_error``). Every key whose true weight exceeds
     ``W / (capacity + 1)`` (``W`` the total weight) survives.
 
-    Per task, memory is at most ``2 * capacity`` counters plus one Arrow
-    batch. The merge task receives at most ``capacity + 1`` rows per
-    partition, a bound that does not depend on the number of rows.
+    Each task keeps at most ``2 * capacity`` counters plus one Arrow batch.
+    The per-task summaries are then merged the way Misra-Gries summaries
+    compose: counters are summed per key (a distributed aggregate), the
+    ``(capacity + 1)``-th largest sum is subtracted from every counter, and
+    only positive counters stay. Finding that threshold is a top-k with
+    ``capacity + 1`` rows kept per task.
     """
     key_types = ", ".join(f"`{k}` {weighted.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_types}, estimate long, stream_weight long, _total boolean"
     partial = weighted.select(*keys, F.col(weight).cast("long").alias(weight)).mapInPandas(
-        _summarise(keys, weight, capacity, merging=False), schema
+        _summarise(keys, weight, capacity), schema
+    )
+    spark = weighted.sparkSession
+    checkpoint_root(spark)
+    partial = partial.checkpoint()
+    total = partial.filter(F.col("_total")).agg(F.sum("stream_weight")).first()[0] or 0
+    merged = (
+        partial.filter(~F.col("_total")).groupBy(*keys).agg(F.sum("estimate").alias("estimate")).checkpoint()
     )
-    # Summing summaries and reducing again keeps the error bound
-    # (Misra-Gries summaries are mergeable).
-    merged = partial.repartition(1).mapInPandas(_summarise(keys, "estimate", capacity, merging=True), schema)
-    # The merged summary holds at most capacity + 1 rows, all in one partition.
-    total = F.max(F.when(F.col("_total"), F.col("stream_weight"))).over(Window.partitionBy())
+    cut_rows = merged.orderBy(F.col("estimate").desc()).limit(capacity + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("estimate").alias("m")
+    ).first()
+    cut = cut_rows["m"] if cut_rows["n"] > capacity else 0
     return merged.select(
         *keys,
-        "estimate",
-        F.floor(total / F.lit(capacity + 1)).cast("long").alias("max_error"),
-        "_total",
-    ).filter(~F.col("_total")).drop("_total")
-
+        (F.col("estimate") - F.lit(cut)).alias("estimate"),
+        F.lit(total // (capacity + 1)).cast("long").alias("max_error"),
+    ).filter(F.col("estimate") > 0)

@@ -4,7 +4,7 @@ Three tables, all Parquet:
 
 * ``base``: the flights as delivered, partitioned by year and month of the
   flight date; never modified;
-* ``revisions``: a change log partitioned by batch id (``epoch``). Per batch
+* ``revisions``: a change log (:mod:`contrail.streaming.changelog`). Per batch
   and flight key it stores, for each correctable column, the newest revision
   of the batch that sets it, as a struct ordered by (``revised_at``,
   ``correction_id``). The newest revision over all batches is the maximum of
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from contrail.operators.corrections import apply_corrections
 from contrail.sources.schemas import CORRECTABLE_COLUMNS, CORRECTIONS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_KEY
 from contrail.sources.writers import write_partitioned
+from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import landing_stream, run_until_caught_up
 
 # Partition columns; named apart from the table's own ``Month`` column, since
@@ -56,30 +57,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def upsert_batch(batch: DataFrame, epoch: int, base: str, revisions: str, current: str) -> None:
+def _revisions(spark: SparkSession, path: str, snapshot_every: int) -> Changelog:
+    return Changelog(spark, path, FLIGHT_KEY, lambda: [F.max(c).alias(c) for c in CORRECTABLE_COLUMNS], snapshot_every)
+
+
+def upsert_batch(
+    batch: DataFrame, epoch: int, base: str, revisions: str, current: str, snapshot_every: int = 20
+) -> None:
     """Folds one micro-batch of correction rows into ``revisions`` and ``current``."""
     spark = batch.sparkSession
-    batch.groupBy(*FLIGHT_KEY).agg(*[_newest(c) for c in CORRECTABLE_COLUMNS]).write.mode(
-        "overwrite"
-    ).parquet(f"{revisions}/epoch={epoch}")
-    months = [
-        (r["flight_year"], r["flight_month"])
-        for r in with_month(spark.read.parquet(f"{revisions}/epoch={epoch}")).select(*MONTH).distinct().collect()
-    ]
-    if not months:
-        return
-    month_filter = F.lit(False)
-    for year, month in months:
-        month_filter = month_filter | ((F.col("flight_year") == year) & (F.col("flight_month") == month))
-    newest = (
-        with_month(spark.read.parquet(revisions).filter(F.col("epoch") <= epoch))
-        .filter(month_filter)
-        .groupBy(*FLIGHT_KEY)
-        .agg(*[F.max(c)["v"].alias(c) for c in CORRECTABLE_COLUMNS])
-    )
-    rows = spark.read.parquet(base).filter(month_filter)
-    fixed = apply_corrections(rows.select(*FLIGHT_COLUMNS, *MONTH), newest)
-    write_partitioned(fixed, current, MONTH)
+    log = _revisions(spark, revisions, snapshot_every)
+    added = log.write(batch.groupBy(*FLIGHT_KEY).agg(*[_newest(c) for c in CORRECTABLE_COLUMNS]), epoch)
+    # The months touched by one batch: a short list, bounded by the calendar.
+    months = [(r["flight_year"], r["flight_month"]) for r in with_month(added).select(*MONTH).distinct().collect()]
+    if months:
+        month_filter = F.lit(False)
+        for year, month in months:
+            month_filter = month_filter | ((F.col("flight_year") == year) & (F.col("flight_month") == month))
+        merged = log.state_before(epoch + 1)
+        newest = with_month(merged).filter(month_filter).select(
+            *FLIGHT_KEY, *[F.col(c)["v"].alias(c) for c in CORRECTABLE_COLUMNS]
+        )
+        rows = spark.read.parquet(base).filter(month_filter)
+        fixed = apply_corrections(rows.select(*FLIGHT_COLUMNS, *MONTH), newest)
+        write_partitioned(fixed, current, MONTH)
+    log.maybe_snapshot(epoch)
 
 
 def maintain_corrected_flights(
@@ -90,6 +92,7 @@ def maintain_corrected_flights(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ):
     """Starts the upsert query; ``current`` starts as a copy of ``base``."""
     revisions = f"{state_dir}/revisions"
@@ -98,7 +101,7 @@ def maintain_corrected_flights(
         write_partitioned(spark.read.parquet(base), current, MONTH)
     stream = landing_stream(spark, landing, CORRECTIONS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, epoch: upsert_batch(df, epoch, base, revisions, current)
+        lambda df, epoch: upsert_batch(df, epoch, base, revisions, current, snapshot_every)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -1,66 +1,58 @@
 """Airline pair co-occurrence kept up to date while log files keep arriving.
 
-State lives in two append-only tables under ``state_dir``, both partitioned
-by the micro-batch id (``epoch``):
+State lives in two change logs under ``state_dir`` (see
+:mod:`contrail.streaming.changelog`), partitioned by micro-batch id:
 
 * ``group_counts``: per batch, the lines added per (date, origin, airline);
   the current count of a group's airline is the sum over all batches;
 * ``pair_deltas``: per batch, how much each pair's total changed.
 
 A batch reads the group counts of the groups it touches from earlier
-batches, recomputes those groups' pair weights before and after adding its
-own lines, and writes the difference. Every write replaces its own
-``epoch`` partition, and reads only see earlier epochs, so a batch that is
-re-run after a failure or restart overwrites its partial output instead of
-adding to it. The pair table is the sum of all deltas; it does not depend
-on how the lines were split into batches or in what order files arrived,
-and a late line simply adds to its group.
+batches (the latest snapshot plus later deltas), recomputes those groups'
+pair weights before and after adding its own lines, and writes the
+difference. Every write replaces its own ``epoch`` partition, and reads only
+see earlier epochs, so a batch that is re-run after a failure or restart
+overwrites its partial output instead of adding to it. The pair table is
+the sum of all deltas; it does not depend on how the lines were split into
+batches or in what order files arrived, and a late line simply adds to its
+group.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cooccurrence import count_group_items, sum_pair_weights, weighted_group_pairs
 from contrail.operators.log_lines import parse_flight_lines
+from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import line_stream, run_until_caught_up
 
 GROUP = ["flight_date", "origin"]
 
 
-def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("epoch") < epoch).drop("epoch")
-
-
 def _pair_totals(counts: DataFrame) -> DataFrame:
     return sum_pair_weights(weighted_group_pairs(counts, GROUP, "airline"))
 
 
-def update_pair_state(batch: DataFrame, epoch: int, state_dir: str) -> None:
+def _logs(spark: SparkSession, state_dir: str, snapshot_every: int) -> tuple[Changelog, Changelog]:
+    counts = Changelog(
+        spark, f"{state_dir}/group_counts", [*GROUP, "airline"], lambda: [F.sum("n").alias("n")], snapshot_every
+    )
+    pairs = Changelog(
+        spark, f"{state_dir}/pair_deltas", ["airline_a", "airline_b"], lambda: [F.sum("delta").alias("delta")], snapshot_every
+    )
+    return counts, pairs
+
+
+def update_pair_state(batch: DataFrame, epoch: int, state_dir: str, snapshot_every: int = 20) -> None:
     """Folds one micro-batch of parsed log rows into the pair state."""
     spark = batch.sparkSession
-    counts_path = f"{state_dir}/group_counts"
-    deltas_path = f"{state_dir}/pair_deltas"
-    added = count_group_items(batch, GROUP, "airline")
-    added.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch}")
-    added = spark.read.parquet(f"{counts_path}/epoch={epoch}")
-
+    counts, pairs = _logs(spark, state_dir, snapshot_every)
+    added = counts.write(count_group_items(batch, GROUP, "airline"), epoch)
     touched = added.select(*GROUP).distinct()
-    before = _earlier(spark, counts_path, epoch)
-    if before is None:
-        old = added.limit(0)
-    else:
-        old = (
-            before.join(touched, GROUP, "left_semi")
-            .groupBy(*GROUP, "airline")
-            .agg(F.sum("n").alias("n"))
-        )
+    before = counts.state_before(epoch)
+    old = added.limit(0) if before is None else before.join(touched, GROUP, "left_semi")
     new = old.unionByName(added).groupBy(*GROUP, "airline").agg(F.sum("n").alias("n"))
     delta = (
         _pair_totals(new)
@@ -69,7 +61,9 @@ def update_pair_state(batch: DataFrame, epoch: int, state_dir: str) -> None:
         .agg(F.sum("pair_count").alias("delta"))
         .filter(F.col("delta") != 0)
     )
-    delta.write.mode("overwrite").parquet(f"{deltas_path}/epoch={epoch}")
+    pairs.write(delta, epoch)
+    counts.maybe_snapshot(epoch)
+    pairs.maybe_snapshot(epoch)
 
 
 def maintain_pair_counts(
@@ -79,11 +73,12 @@ def maintain_pair_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ):
     """Starts the query that keeps the pair state up to date as log files arrive."""
     rows = parse_flight_lines(line_stream(spark, landing, max_files_per_trigger), on_short="drop")
     writer = (
-        rows.writeStream.foreachBatch(lambda df, epoch: update_pair_state(df, epoch, state_dir))
+        rows.writeStream.foreachBatch(lambda df, epoch: update_pair_state(df, epoch, state_dir, snapshot_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,9 +90,8 @@ def maintain_pair_counts(
 
 def read_pair_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current pair table: ``airline_a``, ``airline_b``, ``pair_count``."""
-    deltas = spark.read.parquet(f"{state_dir}/pair_deltas")
-    return (
-        deltas.groupBy("airline_a", "airline_b")
-        .agg(F.sum("delta").cast("bigint").alias("pair_count"))
-        .filter(F.col("pair_count") > 0)
+    _, pairs = _logs(spark, state_dir, 0)
+    totals = pairs.state()
+    return totals.select("airline_a", "airline_b", F.col("delta").cast("bigint").alias("pair_count")).filter(
+        F.col("pair_count") > 0
     )
