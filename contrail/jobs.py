@@ -16,6 +16,7 @@ from contrail.plans import (
     flight_reports,
     log_reports,
     network,
+    reconciliation,
     reference_checks,
     revisions,
 )
@@ -247,6 +248,14 @@ def corrected_flight_summary_report(spark: SparkSession, folder: str) -> DataFra
     return revisions.corrected_flight_summary_report(read_flights(spark, folder), read_corrections(spark, folder))
 
 
+def corrections_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.corrections_per_airline(read_flights(spark, folder), read_corrections(spark, folder))
+
+
+def log_vs_flights_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.log_vs_flights_coverage(read_flight_log(spark, folder), read_flights(spark, folder))
+
+
 # --- the flights CSV files --------------------------------------------------
 
 

@@ -79,7 +79,7 @@ def orphan_corrections(
     return revisions.join(keys, list(key), "left_anti").select("correction_id", *key, "revised_at")
 
 
-_MICROS_PER_DAY = 86_400 * 1_000_000
+MICROS_PER_DAY = 86_400 * 1_000_000
 
 
 def late_corrections(corrections: DataFrame, days: int = 30) -> DataFrame:
@@ -91,10 +91,10 @@ def late_corrections(corrections: DataFrame, days: int = 30) -> DataFrame:
     distinct = corrections.select("correction_id", "FlightDate", "revised_at").dropDuplicates(
         ["correction_id"]
     )
-    elapsed = F.unix_micros("revised_at") - F.unix_date("FlightDate").cast("long") * _MICROS_PER_DAY
-    return distinct.filter(elapsed > days * _MICROS_PER_DAY).select(
+    elapsed = F.unix_micros("revised_at") - F.unix_date("FlightDate").cast("long") * MICROS_PER_DAY
+    return distinct.filter(elapsed > days * MICROS_PER_DAY).select(
         "correction_id",
         "FlightDate",
         "revised_at",
-        F.floor(elapsed / _MICROS_PER_DAY).cast("int").alias("days_late"),
+        F.floor(elapsed / MICROS_PER_DAY).cast("int").alias("days_late"),
     )

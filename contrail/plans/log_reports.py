@@ -220,7 +220,7 @@ WHERE len(f) < 3"""
 
 # The clean reading: quote-aware fields, quotes removed, headers and lines
 # without an origin dropped, empty date or airline as NULL.
-_CLEAN_LOG = r"""
+CLEAN_LOG_CTE = r"""
 quoted AS (
     SELECT line_id, source_file,
            list_transform(
@@ -244,25 +244,25 @@ valid AS (
     WHERE regexp_full_match(flight_date, '\d{4}-\d{2}-\d{2}') AND try_strptime(flight_date, '%Y-%m-%d') IS NOT NULL
 )"""
 
-CLEAN_FLIGHT_LOG_SQL = f"""WITH {_CLEAN_LOG}
+CLEAN_FLIGHT_LOG_SQL = f"""WITH {CLEAN_LOG_CTE}
 SELECT line_id, flight_date, airline, origin FROM clean"""
 
-FLIGHT_LOG_BAD_DATES_SQL = f"""WITH {_CLEAN_LOG}
+FLIGHT_LOG_BAD_DATES_SQL = f"""WITH {CLEAN_LOG_CTE}
 SELECT line_id, source_file, flight_date FROM clean
 WHERE line_id NOT IN (SELECT line_id FROM valid)"""
 
-AIRLINE_PAIRS_FROM_CLEAN_LOG_SQL = f"""WITH {_CLEAN_LOG},
+AIRLINE_PAIRS_FROM_CLEAN_LOG_SQL = f"""WITH {CLEAN_LOG_CTE},
 counts AS (SELECT flight_day, origin, airline, count(*) AS n FROM valid WHERE airline IS NOT NULL GROUP BY 1, 2, 3)
 SELECT a.airline AS airline_a, b.airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
 FROM counts a JOIN counts b
   ON a.flight_day = b.flight_day AND a.origin = b.origin AND a.airline < b.airline
 GROUP BY 1, 2"""
 
-LATE_LOG_LINES_SQL = f"""WITH {_CLEAN_LOG}
+LATE_LOG_LINES_SQL = f"""WITH {CLEAN_LOG_CTE}
 SELECT line_id, source_file, flight_day AS flight_date, CAST(file_date - flight_day AS INTEGER) AS days_late
 FROM valid WHERE file_date > flight_day"""
 
-DAILY_PAIR_COUNTS_WITH_LATENESS_SQL = f"""WITH {_CLEAN_LOG},
+DAILY_PAIR_COUNTS_WITH_LATENESS_SQL = f"""WITH {CLEAN_LOG_CTE},
 counts AS (
     SELECT flight_day, origin, airline, count(*) AS n FROM valid
     WHERE airline IS NOT NULL AND NOT coalesce(file_date - flight_day > 7, false)
@@ -274,7 +274,7 @@ FROM counts a JOIN counts b
   ON a.flight_day = b.flight_day AND a.origin = b.origin AND a.airline < b.airline
 GROUP BY 1, 2, 3"""
 
-FLIGHT_LOG_FILE_STATS_SQL = rf"""WITH {_CLEAN_LOG},
+FLIGHT_LOG_FILE_STATS_SQL = rf"""WITH {CLEAN_LOG_CTE},
 late AS (SELECT line_id FROM valid WHERE file_date > flight_day),
 marked AS (
     SELECT l.source_file,

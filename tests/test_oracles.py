@@ -10,11 +10,20 @@ import pytest
 
 from compare import assert_same_rows
 from contrail import jobs
-from contrail.plans import batch_jobs, csv_ingest, flight_reports, log_reports, network, reference_checks, revisions
+from contrail.plans import (
+    batch_jobs,
+    csv_ingest,
+    flight_reports,
+    log_reports,
+    network,
+    reconciliation,
+    reference_checks,
+    revisions,
+)
 
 
 def _cases():
-    for module in (log_reports, flight_reports, reference_checks, revisions, csv_ingest, batch_jobs, network):
+    for module in (log_reports, flight_reports, reference_checks, revisions, csv_ingest, batch_jobs, network, reconciliation):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
