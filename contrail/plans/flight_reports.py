@@ -114,8 +114,13 @@ def approx_distinct_routes_per_airline(flights: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def approx_airtime_quantiles_by_route(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per airport pair: exact count of air times and approximate median and 90th percentile."""
+def approx_airtime_quantiles_by_route(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per airport pair: exact count of air times and approximate median and 90th percentile.
+
+    ``accuracy`` 1000 keeps each returned value within 0.1% of the target
+    rank; the per-group summaries stay small enough to merge map-side for
+    every route at once.
+    """
     q = approx_quantiles("AirTime", [0.5, 0.9], accuracy)
     return (
         flights.filter(F.col("AirTime").isNotNull())
