@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -31,11 +33,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Numbers every row 1..N by ``order`` (a total order), distributed.
 
-    Both uses of the sorted data read the same range shuffle (Spark reuses
-    the exchange), so the per-partition counts and the numbered rows agree.
+    The sorted rows with their in-partition positions are checkpointed once,
+    so the per-partition counts and the numbered rows are read from the same
+    files and always agree, also when a task is recomputed.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mono", _PARTITION_SHIFT))
+    ordered = ordered.withColumn("_part", F.shiftright("_mono", _PARTITION_SHIFT)).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded table, safe to number in one task and broadcast.
     offsets = sizes.select(
