@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.joins import broadcast_if_small
 from contrail.sources.schemas import CORRECTABLE_COLUMNS, FLIGHT_KEY
 
 
@@ -50,12 +51,15 @@ def apply_corrections(
 
     A left join on the exact key (a NULL key never matches): rows without a
     correction and corrections without a flight pass through unchanged or
-    vanish. Applying the same corrections twice gives the same table. The
-    correction side is small per key (one row), so a hot flight key only
-    lengthens the streamed side of the join, which adaptive skew handling
-    splits.
+    vanish. Applying the same corrections twice gives the same table.
+
+    The corrections are checked for size first: when they fit a broadcast,
+    the flights are streamed through a hash join and never shuffled. Beyond
+    the limit both sides shuffle; the correction side has one row per key,
+    so a hot flight key only lengthens the streamed side, which adaptive skew
+    handling splits.
     """
-    fix = latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns])
+    fix, _ = broadcast_if_small(latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]))
     joined = flights.join(fix, list(key), "left")
     out = []
     for name in flights.columns:
@@ -71,12 +75,21 @@ def orphan_corrections(
 ) -> DataFrame:
     """Distinct revisions whose key matches no flight.
 
-    The flights side is reduced to its distinct keys before the anti join, so
-    the shuffle carries keys, not flight rows.
+    The flights are first reduced to the keys that some revision names: a
+    semi join against the revision keys, broadcast when they are small, so
+    the flights table is filtered where it lies and only matching keys
+    travel. The revisions are then anti-joined with those few keys.
     """
     revisions = corrections.select("correction_id", *key, "revised_at").dropDuplicates(["correction_id"])
-    keys = flights.select(*key).distinct()
-    return revisions.join(keys, list(key), "left_anti").select("correction_id", *key, "revised_at")
+    return revisions.join(flight_keys_named(flights, corrections, key), list(key), "left_anti").select(
+        "correction_id", *key, "revised_at"
+    )
+
+
+def flight_keys_named(flights: DataFrame, corrections: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """The distinct flight keys that also appear in ``corrections``."""
+    named, _ = broadcast_if_small(corrections.select(*key).distinct())
+    return flights.select(*key).join(named, list(key), "left_semi").distinct()
 
 
 MICROS_PER_DAY = 86_400 * 1_000_000

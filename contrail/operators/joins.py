@@ -1,0 +1,28 @@
+"""Joins against a side whose size is checked before it is broadcast.
+
+A broadcast join sends the small side to every task and leaves the large
+side where it is: no shuffle of the large table at all. It is only safe when
+the small side really is small, so :func:`broadcast_if_small` materialises
+the candidate side once (a reliable checkpoint, so the check and the join
+read the same rows), counts it, and hints a broadcast only under the limit.
+Above it the plain join is planned and Spark shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contrail.session import checkpoint_root
+
+# Rows a broadcast side may have: a few hundred MB for narrow key tables.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """The side to join with, hinted for broadcast when it has at most ``max_rows`` rows."""
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    if stored.count() <= max_rows:
+        return F.broadcast(stored), True
+    return stored, False

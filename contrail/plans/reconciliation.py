@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.corrections import MICROS_PER_DAY
+from contrail.operators.corrections import MICROS_PER_DAY, flight_keys_named
 from contrail.operators.log_lines import clean_flight_log, with_valid_dates
 from contrail.plans import log_reports
 from contrail.sources.schemas import FLIGHT_KEY
@@ -42,11 +42,12 @@ def log_vs_flights_coverage(lines: DataFrame, flights: DataFrame) -> DataFrame:
 def corrections_per_airline(flights: DataFrame, corrections: DataFrame, late_days: int = 30) -> DataFrame:
     """Per airline: distinct revisions, those sent more than ``late_days`` late, and orphans.
 
-    Flights are reduced to their distinct keys and joined once to the
+    Flights are reduced to the distinct keys some revision names (filtered
+    where they lie, see :func:`flight_keys_named`) and joined once to the
     distinct revisions; every measure is a conditional count over that join.
     """
     revisions = corrections.select("correction_id", *FLIGHT_KEY, "revised_at").dropDuplicates(["correction_id"])
-    keys = flights.select(*FLIGHT_KEY).distinct().withColumn("_known", F.lit(True))
+    keys = flight_keys_named(flights, corrections).withColumn("_known", F.lit(True))
     elapsed = F.unix_micros("revised_at") - F.unix_date("FlightDate").cast("long") * MICROS_PER_DAY
     joined = revisions.join(keys, list(FLIGHT_KEY), "left")
     return joined.groupBy(F.col("Airline").alias("airline")).agg(
