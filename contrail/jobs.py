@@ -41,6 +41,10 @@ def airline_pair_cooccurrence_first_seen(spark: SparkSession, folder: str) -> Da
     return log_reports.airline_pair_cooccurrence_first_seen(read_flight_log(spark, folder))
 
 
+def airline_pair_cooccurrence_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return log_reports.airline_pair_cooccurrence_by_origin(read_flight_log(spark, folder))
+
+
 def first_ten_airline_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return log_reports.first_ten_airline_pairs(read_flight_log(spark, folder))
 

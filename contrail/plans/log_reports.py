@@ -53,6 +53,14 @@ def airline_pair_cooccurrence_first_seen(lines: DataFrame, order_col: str = "lin
     return pair_cooccurrence(rows, GROUP, "airline", order_col=order_col)
 
 
+def airline_pair_cooccurrence_by_origin(lines: DataFrame) -> DataFrame:
+    """Pair co-occurrence kept apart per origin airport, to see where carriers meet.
+
+    Summed over origins it gives :func:`airline_pair_cooccurrence`.
+    """
+    return pair_cooccurrence(parsed_log(lines), GROUP, "airline", by=["origin"])
+
+
 def first_ten_airline_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` pairs in (airline_a, airline_b) order, as the daily report prints them."""
     return first_n_pairs(airline_pair_cooccurrence(lines), n).select(
@@ -184,6 +192,12 @@ FROM counts a JOIN counts b
   ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.first_id < b.first_id
 GROUP BY 1, 2"""
 
+AIRLINE_PAIR_COOCCURRENCE_BY_ORIGIN_SQL = f"""WITH {_PARSED_LOG}
+SELECT a.origin, a.airline AS airline_a, b.airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
+FROM counts a JOIN counts b
+  ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.airline < b.airline
+GROUP BY 1, 2, 3"""
+
 FIRST_TEN_AIRLINE_PAIRS_SQL = f"""WITH {_PARSED_LOG}, pairs AS ({_PAIR_TOTALS})
 SELECT CAST(row_number() OVER (ORDER BY airline_a, airline_b) AS INTEGER) AS list_position,
        airline_a, airline_b, pair_count
