@@ -1,8 +1,10 @@
 """Column expressions for splitting raw delimited lines.
 
 Everything here builds JVM-side expressions (regular expressions, ``split``,
-higher-order ``transform``), so parsing runs inside whole-stage code
-generation and never leaves the executor JVM.
+higher-order ``transform``), so parsing never leaves the executor JVM and
+no row is handed to Python. The plain split is compiled with the rest of the
+stage; the higher-order ``transform`` used for quoted lines is evaluated
+without code generation, which is why unquoted lines skip it.
 """
 
 from __future__ import annotations
