@@ -53,11 +53,14 @@ def unquote(x: Column) -> Column:
     loses only its opening quote, as common CSV readers do. Fields that do
     not start with a quote are returned unchanged.
     """
+    # The common case, "text" with no other quote, needs no regular expression.
+    simple = x.endswith('"') & (F.length(x) >= 2) & (count_char(x, '"') == 2)
     closed = F.regexp_like(x, F.lit(_QUOTED_HEAD))
     inside = F.replace(F.regexp_extract(x, _QUOTED_HEAD, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_replace(x, _QUOTED_HEAD, "")
     return (
         F.when(~x.startswith('"'), x)
+        .when(simple, F.substring(x, F.lit(2), F.length(x) - 2))
         .when(closed, F.concat(inside, rest))
         .otherwise(F.substring(x, 2, 2**31 - 1))
     )
