@@ -75,6 +75,25 @@ CORRECTIONS_SCHEMA = T.StructType(
     ]
 )
 
+AIRLINES_SCHEMA = T.StructType(
+    [
+        T.StructField("airline_id", T.LongType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+    ]
+)
+
+AIRPORTS_SCHEMA = T.StructType(
+    [
+        T.StructField("airport_id", T.LongType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("city_name", T.StringType()),
+        T.StructField("state_code", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+    ]
+)
+
 # The key that identifies one scheduled flight leg.
 FLIGHT_KEY = ["FlightDate", "Airline", "Flight_Number_Operating_Airline", "Origin"]
 

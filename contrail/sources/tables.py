@@ -2,24 +2,36 @@
 
 Every reader is lazy: it returns a DataFrame whose scan only reads the columns
 and row groups the later query needs (column pruning and predicate pushdown).
+The known tables are read with their declared schema, so opening a table
+does not read file footers on the driver to infer one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from contrail.sources.schemas import (
+    AIRLINES_SCHEMA,
+    AIRPORTS_SCHEMA,
+    CORRECTIONS_SCHEMA,
+    FLIGHTS_SCHEMA,
+    LINE_SCHEMA,
+)
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads the Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads the Parquet table ``name`` stored in ``folder`` (with ``schema`` when given)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "flights")
+    return read_table(spark, folder, "flights", FLIGHTS_SCHEMA)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -39,21 +51,21 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 def read_flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered log lines: ``line_id``, ``source_file``, ``line``."""
-    return spread_small_input(read_table(spark, folder, "flight_log"))
+    return spread_small_input(read_table(spark, folder, "flight_log", LINE_SCHEMA))
 
 
 def read_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered monthly CSV lines: ``line_id``, ``source_file``, ``line``."""
-    return spread_small_input(read_table(spark, folder, "flight_csv_lines"))
+    return spread_small_input(read_table(spark, folder, "flight_csv_lines", LINE_SCHEMA))
 
 
 def read_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "flight_corrections")
+    return read_table(spark, folder, "flight_corrections", CORRECTIONS_SCHEMA)
 
 
 def read_airlines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "airlines")
+    return read_table(spark, folder, "airlines", AIRLINES_SCHEMA)
 
 
 def read_airports(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "airports")
+    return read_table(spark, folder, "airports", AIRPORTS_SCHEMA)
