@@ -9,8 +9,9 @@ Two readings of a line are supported:
   comma), drops header lines and lines without an origin, and turns empty
   date or airline fields into NULL.
 
-All parsing is per line and JVM-side (split, regex, ``transform``), so it is
-a narrow stage fused with the scan.
+All parsing is per line and JVM-side (split, regex, ``transform``): a narrow
+stage with no shuffle of its own. Each line is split once (see
+:func:`contrail.functions.text.parse_once`) however many fields are used.
 """
 
 from __future__ import annotations
