@@ -45,6 +45,10 @@ def airline_pair_cooccurrence_by_origin(spark: SparkSession, folder: str) -> Dat
     return log_reports.airline_pair_cooccurrence_by_origin(read_flight_log(spark, folder))
 
 
+def hub_airport_day_load(spark: SparkSession, folder: str) -> DataFrame:
+    return log_reports.hub_airport_day_load(read_flight_log(spark, folder))
+
+
 def first_ten_airline_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return log_reports.first_ten_airline_pairs(read_flight_log(spark, folder))
 

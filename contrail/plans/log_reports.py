@@ -28,7 +28,7 @@ from contrail.operators.log_lines import (
     with_lateness,
     with_valid_dates,
 )
-from contrail.operators.ranking import first_n_pairs, rank_pairs
+from contrail.operators.ranking import first_n_pairs, rank_pairs, top_k
 
 GROUP = ["flight_date", "origin"]
 
@@ -61,6 +61,30 @@ def airline_pair_cooccurrence_by_origin(lines: DataFrame) -> DataFrame:
     return pair_cooccurrence(parsed_log(lines), GROUP, "airline", by=["origin"])
 
 
+def hub_airport_day_load(lines: DataFrame, hubs: int = 3) -> DataFrame:
+    """Per day at the ``hubs`` busiest origins: lines, distinct airlines and share of the day's lines.
+
+    Everything is computed from per-(date, origin, airline) counts, so a hub
+    holding a large share of the log costs one partial row per airline and
+    map task. The busiest origins are a top-k over per-origin totals.
+    """
+    counts = count_group_items(parsed_log(lines), GROUP, "airline")
+    per_group = counts.groupBy(*GROUP).agg(
+        F.sum("n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_airlines")
+    )
+    per_day = per_group.groupBy("flight_date").agg(F.sum("n_lines").alias("_day_lines"))
+    totals = per_group.groupBy("origin").agg(F.sum("n_lines").alias("_origin_lines"))
+    busiest = top_k(totals, [F.col("_origin_lines").desc(), F.col("origin").asc()], hubs).select("origin")
+    return (
+        per_group.join(busiest, "origin", "left_semi")
+        .join(per_day, "flight_date")
+        .select(
+            "flight_date", "origin", "n_lines", "n_airlines",
+            (F.col("n_lines") / F.col("_day_lines")).alias("share_of_day"),
+        )
+    )
+
+
 def first_ten_airline_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` pairs in (airline_a, airline_b) order, as the daily report prints them."""
     return first_n_pairs(airline_pair_cooccurrence(lines), n).select(
@@ -198,6 +222,14 @@ FROM counts a JOIN counts b
   ON a.flight_date = b.flight_date AND a.origin = b.origin AND a.airline < b.airline
 GROUP BY 1, 2, 3"""
 
+HUB_AIRPORT_DAY_LOAD_SQL = f"""WITH {_PARSED_LOG},
+groups AS (SELECT flight_date, origin, CAST(sum(n) AS BIGINT) AS n_lines, count(*) AS n_airlines FROM counts GROUP BY 1, 2),
+days AS (SELECT flight_date, sum(n_lines) AS day_lines FROM groups GROUP BY 1),
+hubs AS (SELECT origin FROM groups GROUP BY 1 ORDER BY sum(n_lines) DESC, origin LIMIT 3)
+SELECT g.flight_date, g.origin, g.n_lines, g.n_airlines, g.n_lines / d.day_lines AS share_of_day
+FROM groups g JOIN days d ON g.flight_date = d.flight_date
+WHERE g.origin IN (SELECT origin FROM hubs)"""
+
 FIRST_TEN_AIRLINE_PAIRS_SQL = f"""WITH {_PARSED_LOG}, pairs AS ({_PAIR_TOTALS})
 SELECT CAST(row_number() OVER (ORDER BY airline_a, airline_b) AS INTEGER) AS list_position,
        airline_a, airline_b, pair_count
