@@ -34,17 +34,20 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flights", FLIGHTS_SCHEMA)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads an input that Spark would scan in fewer tasks than it has cores.
-
-    Line tables feed CPU-heavy parsing. A large table is split into many
-    scan tasks anyway and is returned unchanged (no shuffle); a table stored
-    as a handful of row groups would otherwise be parsed by a handful of
-    tasks, so it is dealt round-robin over all cores first. The extra
-    shuffle is bounded by a few row groups of data.
+def spread_small_input(df: DataFrame, max_scan_tasks: int = 64) -> DataFrame:
+    """Spreads an input that Spark would scan in very few tasks.
+
+    Line tables feed CPU-heavy parsing. A table stored as a handful of row
+    groups would be parsed by a handful of tasks, so when its scan has fewer
+    tasks than there are cores, and fewer than ``max_scan_tasks``, it is dealt
+    round-robin over the cores first. That shuffle is bounded by
+    ``max_scan_tasks`` scan splits (``spark.sql.files.maxPartitionBytes``
+    each); a large table already scans in many tasks and is returned
+    unchanged, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    scan_tasks = df.rdd.getNumPartitions()
+    if scan_tasks >= cores or scan_tasks >= max_scan_tasks:
         return df
     return df.repartition(cores)
 
