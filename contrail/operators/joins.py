@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root
 
-# Rows a broadcast side may have: a few hundred MB for narrow key tables.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a broadcast side may have: about 100 MB for the narrow key-and-value
+# rows joined here (a flight key and four corrected values).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
