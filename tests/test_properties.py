@@ -46,5 +46,12 @@ def test_pairs_match_a_plain_count(spark, lines):
         [(i, "f.txt", text) for i, text in enumerate(lines, start=1)], "line_id long, source_file string, line string"
     )
     plain, seen = brute_force(lines)
-    assert sorted(map(tuple, log_reports.airline_pair_cooccurrence(df).collect())) == plain
-    assert sorted(map(tuple, log_reports.airline_pair_cooccurrence_first_seen(df).collect())) == seen
+    got_plain = sorted(map(tuple, log_reports.airline_pair_cooccurrence(df).collect()))
+    got_seen = sorted(map(tuple, log_reports.airline_pair_cooccurrence_first_seen(df).collect()))
+    assert got_plain == plain
+    assert got_seen == seen
+    # Folding each first-seen pair onto its name order gives the default result.
+    folded = Counter()
+    for a, b, n in got_seen:
+        folded[tuple(sorted((a, b)))] += n
+    assert sorted((a, b, n) for (a, b), n in folded.items()) == got_plain
