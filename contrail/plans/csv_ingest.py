@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -54,11 +55,16 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     Both writes use dynamic partition overwrite keyed by ``source_file``, so
     repeating a write for the same files replaces their rows.
     """
-    parsed = parse_flight_csv(lines)
-    accepted = parsed.filter(F.col("reason").isNull()).select("line_id", *FLIGHTS_SCHEMA.names, "source_file")
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "source_file")
-    for df, path in ((accepted, table_path), (rejected, quarantine_path)):
-        write_partitioned(df, path, ["source_file"])
+    # Both writes read the same parse; it is kept (memory, spilling to disk)
+    # for the two writes of this run only.
+    parsed = parse_flight_csv(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = parsed.filter(F.col("reason").isNull()).select("line_id", *FLIGHTS_SCHEMA.names, "source_file")
+        rejected = parsed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "source_file")
+        for df, path in ((accepted, table_path), (rejected, quarantine_path)):
+            write_partitioned(df, path, ["source_file"])
+    finally:
+        parsed.unpersist()
 
 
 def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
