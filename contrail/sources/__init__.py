@@ -2,6 +2,8 @@
 
 from contrail.sources.files import scan_csv, scan_text_lines
 from contrail.sources.schemas import (
+    AIRLINES_SCHEMA,
+    AIRPORTS_SCHEMA,
     CORRECTABLE_COLUMNS,
     CORRECTIONS_SCHEMA,
     FLIGHT_COLUMNS,
@@ -23,6 +25,8 @@ from contrail.sources.tables import (
 from contrail.sources.writers import write_partitioned, write_table
 
 __all__ = [
+    "AIRLINES_SCHEMA",
+    "AIRPORTS_SCHEMA",
     "CORRECTABLE_COLUMNS",
     "CORRECTIONS_SCHEMA",
     "FLIGHT_COLUMNS",
