@@ -39,7 +39,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 400,
     block: int = 20,
     broadcast_nodes: int = 0,
@@ -58,7 +58,9 @@ def pagerank(
     (a round trip through the driver per step, worth it when the link table
     is much larger than the node table). ``block`` steps are chained per plan;
     blocks are checkpointed and the loop stops when the L1 change of the
-    normalised vector over a block falls below ``tol``.
+    normalised vector over a block falls below ``tol``. A block shrinks the
+    error by a factor of about ``damping ** block`` (0.04 by default), so the
+    result is within a small fraction of ``tol`` of the fixed point.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
