@@ -2,8 +2,9 @@
 
     python -m contrail JOB FOLDER [--show N] [--out PATH] [--master URL]
 
-``--out`` writes the result as Parquet; otherwise the first ``--show`` rows
-are printed. ``python -m contrail --list`` lists the jobs.
+``--out`` writes the result as Parquet to a path that must not exist yet;
+otherwise the first ``--show`` rows are printed. ``python -m contrail --list``
+lists the jobs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the stored tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
     if args.list:
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

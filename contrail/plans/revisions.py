@@ -44,13 +44,14 @@ def corrected_flight_summary_report(flights: DataFrame, corrections: DataFrame)
 def merge_corrections_into_table(
     flights: DataFrame, corrections: DataFrame, out_path: str
 ) -> None:
-    """Writes the corrected flights table to ``out_path`` (a new table version).
+    """Writes the corrected flights table to ``out_path``, a new table version.
 
     Parquet files are immutable, so the merge writes a new version instead of
     rewriting the input in place; readers switch to it when it is complete.
-    Writing the same corrections again gives the same table.
+    The target must not exist yet (nothing is replaced). Merging the same
+    corrections into the result again gives the same table.
     """
-    apply_flight_corrections(flights, corrections).write.mode("overwrite").parquet(out_path)
+    apply_flight_corrections(flights, corrections).write.mode("errorifexists").parquet(out_path)
 
 
 # Reference SQL (DuckDB) over views ``flights`` and ``flight_corrections``.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes a DataFrame as a Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes a DataFrame as a Parquet table; by default the path must not exist yet."""
     df.write.mode(mode).parquet(path)
 
 
