@@ -144,6 +144,10 @@ def approx_airtime_quantiles_by_route(spark: SparkSession, folder: str) -> DataF
     return flight_reports.approx_airtime_quantiles_by_route(read_flights(spark, folder))
 
 
+def route_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_reports.route_delay_percentiles(read_flights(spark, folder))
+
+
 def monthly_airline_cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
     return flight_reports.monthly_airline_cancellation_rate(read_flights(spark, folder))
 

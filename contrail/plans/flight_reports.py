@@ -133,6 +133,27 @@ def approx_airtime_quantiles_by_route(flights: DataFrame, accuracy: int = 1_000)
     )
 
 
+def route_delay_percentiles(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per directed airport pair: completed flights and approximate median and 90th percentile arrival delay.
+
+    Completed flights are not cancelled, not diverted and have an arrival
+    delay. Quantile summaries merge map-side, so a busy route costs one
+    bounded summary per map task.
+    """
+    completed = flights.filter(
+        (F.col("Cancelled") == F.lit(False)) & (F.col("Diverted") == F.lit(False)) & F.col("ArrDelay").isNotNull()
+    )
+    q = approx_quantiles("ArrDelay", [0.5, 0.9], accuracy)
+    return (
+        completed.groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"))
+        .agg(F.count(F.lit(1)).alias("completed_flights"), q.alias("_q"))
+        .select(
+            "origin", "dest", "completed_flights",
+            F.col("_q")[0].alias("median_arr_delay"), F.col("_q")[1].alias("p90_arr_delay"),
+        )
+    )
+
+
 def monthly_airline_cancellation_rate(flights: DataFrame) -> DataFrame:
     """Flights, cancellations and their share per calendar month of the date and airline."""
     return (

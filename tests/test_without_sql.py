@@ -197,3 +197,22 @@ def test_approx_top_pairs_are_the_heaviest(spark, small_folder):
     heaviest = max(exact.values())
     assert exact[(top[0].airline_a, top[0].airline_b)] >= heaviest - top[0].max_error
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_route_delay_percentiles_are_values_of_the_right_rank(flights):
+    values = defaultdict(list)
+    completed = flights.filter(~F.col("Cancelled") & ~F.col("Diverted") & F.col("ArrDelay").isNotNull())
+    for r in completed.select("Origin", "Dest", "ArrDelay").collect():
+        values[(r.Origin, r.Dest)].append(r.ArrDelay)
+    result = flight_reports.route_delay_percentiles(flights).collect()
+    assert len(result) == len(values)
+    for r in result:
+        xs = sorted(values[(r.origin, r.dest)])
+        n = len(xs)
+        assert r.completed_flights == n
+        for q, got in ((0.5, r.median_arr_delay), (0.9, r.p90_arr_delay)):
+            assert got in xs
+            target = math.ceil(q * n)
+            slack = max(1, math.ceil(0.01 * n))
+            lo, hi = xs.index(got) + 1, n - xs[::-1].index(got)
+            assert lo - slack <= target <= hi + slack
