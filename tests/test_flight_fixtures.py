@@ -18,6 +18,7 @@ def csv_line(date, month, airline, origin_city, dest_city, cancelled, diverted,
     )
 
 
+# Made-up flights covering the edge cases of the four answers.
 EDGE_ROWS = [
     csv_line("2021-09-01", 9, "Alpha", "Nashville, TN", "Chicago, IL", "True", "False", "", ""),
     csv_line("2021-09-01", 9, "Alpha", "Houston, TX", "Chicago, IL", "True", "False", "", ""),
@@ -76,6 +77,7 @@ def test_summary_on_an_empty_table(spark):
 
 def test_csv_quarantine_reasons(spark):
     good = EDGE_ROWS[0]
+    # Deliberately damaged copies of a made-up line, one fault each.
     lines = [
         HEADER,
         good,

@@ -37,6 +37,7 @@ def test_strict_numbers_and_booleans(spark):
 
 
 def test_splitting(spark):
+    # Made-up lines, some deliberately malformed.
     lines = ['a,"b, c",d', "", "a,,b,", '"x""y",z', 'p,"open, end', '"q" ,r', "plain\r"]
     quoted = values(spark, lines, lambda c: parse_quoted_fields(strip_trailing_cr(c)))
     assert quoted == [["a", "b, c", "d"], [""], ["a", "", "b", ""], ['x"y', "z"], ["p", "open, end"], ["q ", "r"], ["plain"]]

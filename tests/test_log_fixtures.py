@@ -17,14 +17,14 @@ def pairs(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-# Two airport-days; the second has six and four lines of two airlines.
+# Made up for the test: two airport-days; the second has six and four lines of two airlines.
 REPEATED = (
     ["2021-12-10,Southwest,IAH", "2021-12-10,American,IAH"]
     + ["2021-12-15,Southwest,IAX"] * 6
     + ["2021-12-15,American,IAX"] * 4
 )
 
-# A three-airline group, single-airline groups and an impossible date.
+# Made up for the test: a three-airline group, single-airline groups and an impossible date.
 MIXED = [
     "2021-12-10,Southwest,IAH",
     "2021-12-10,Southwest,IAH",
@@ -42,7 +42,7 @@ MIXED = [
     "2021-04-22,Hawaiian,OGG",
 ] + ["2021-12-15,Southwest,IAX"] * 6 + ["2021-12-15,American,IAX"] * 4
 
-# The same pair in both orientations on different days.
+# Made up for the test: the same pair in both orientations on different days.
 MIRRORED = [
     "2021-01-01,Beta,XXX",
     "2021-01-01,Alpha,XXX",
@@ -114,7 +114,8 @@ def test_airport_day_airlines_keeps_repeats_sorted(spark):
     assert rows[("2021-12-10", "IAH")] == (["American", "Delta", "Southwest", "Southwest", "Southwest"], 5)
 
 
-# Dirty lines: header, empty origin, short, blank, extra field, quoted comma, empty date.
+# Deliberately damaged lines, made up for the test: header, empty origin, short,
+# blank, extra field, quoted comma, empty date, trailing carriage return.
 DIRTY = [
     "2021-01-01,Alpha,XXX",
     "FlightDate,Airline,Origin",
@@ -162,6 +163,7 @@ def test_strict_parse_fails_on_short_lines(spark):
 
 
 def test_bad_dates_and_lateness(spark):
+    # Made-up lines with damaged dates.
     lines = [
         "2021-12-18,Alpha,XXX",
         "2021-12-20,Alpha,XXX",

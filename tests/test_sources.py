@@ -19,6 +19,7 @@ def write_text(path, lines):
 
 
 def test_pairs_from_text_files_in_both_orientations(spark):
+    # Made-up log files written for the test.
     folder = tempfile.mkdtemp(prefix="log-")
     write_text(os.path.join(folder, "2021-01-01.txt"), ["2021-01-01,Beta,XXX", "2021-01-01,Alpha,XXX", "2021-01-01,Alpha,XXX"])
     write_text(os.path.join(folder, "2021-01-02.txt"), ["2021-01-02,Alpha,XXX"] * 2 + ["2021-01-02,Beta,XXX"] * 3 + [""])
@@ -54,6 +55,7 @@ def row(date, month, airline, cancelled=False, diverted=False, dep=900.0, air=60
 
 
 def test_relational_blocks(spark):
+    # Made-up flights with NULLs and NaNs.
     d = dt.date
     df = flights(
         spark,

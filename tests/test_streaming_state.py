@@ -16,6 +16,7 @@ def lines_df(spark, lines, start=1):
     return spark.createDataFrame(rows, "line_id long, source_file string, line string")
 
 
+# Made-up log lines in three micro-batches, one of them blank.
 BATCHES = [
     ["2021-12-10,Southwest,IAH", "2021-12-10,American,IAH", "2021-12-10,Delta,IAH", "2021-12-11,Delta,LGA"],
     ["2021-12-10,Southwest,IAH", "2021-12-11,Hawaiian,LGA", "2021-12-11,Hawaiian,LGA", ""],
