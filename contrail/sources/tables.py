@@ -45,8 +45,13 @@ def spread_small_input(df: DataFrame, max_scan_tasks: int = 64) -> DataFrame:
     each); a large table already scans in many tasks and is returned
     unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    scan_tasks = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (such as remote clients)
+        # cannot see the scan; their input is left as it is.
+        return df
     if scan_tasks >= cores or scan_tasks >= max_scan_tasks:
         return df
     return df.repartition(cores)
