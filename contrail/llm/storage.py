@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from contrail.session import work_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a result as Parquet under the checkpoint folder and reads it back.
+
+    This cuts the lineage: an executor that is lost later costs no
+    recomputation of ``df``, and Spark plans the next joins with the table's
+    real size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
