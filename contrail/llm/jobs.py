@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, near_duplicates, packing, quality_rules, token_counts
+from contrail.llm import (
+    language_id,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_lines,
+    secrets,
+    token_counts,
+)
+from contrail.llm.char_grams import remainder
 from contrail.llm.tokens import tokenizer_json
 from contrail.llm.words import word_count
+from contrail.session import work_path
 from contrail.sources.tables import read_table
 
 END_OF_DOCUMENT = 2  # the id that closes every packed document
@@ -20,12 +33,54 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", code.alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    labels = docs.filter(~held_out).select("doc_id", F.col("lang").alias("label"))
+    found = language_id.identify_languages(docs, labels)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, label`` of the quality labels to learn from; a third of the documents is held out."""
+    labels = read_table(spark, folder, "labels").filter(remainder(F.col("doc_id"), 3) != 1)
+    return labels.select("doc_id", F.col("quality").alias("label"))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document and whether its label was held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality_model.score_quality(docs, quality_labels(spark, folder))
+    held_out = remainder(F.col("doc_id"), 3) == 1
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol, line and repetition counts per document and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return quality_rules.apply_quality_rules(docs).drop("text")
 
 
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in every document: counts of the base kinds, their digest, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = secrets.scan_versions(docs, work_path(spark, "secret_ledger"))
+    base = F.filter("spans", lambda s: s["rule"] < len(secrets.BASE_RULES))
+    counts = {
+        f"n_{rule.kind}": F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
+        for rule in secrets.BASE_RULES
+    }
+    return found.select(
+        "doc_id",
+        *[count.alias(name) for name, count in counts.items()],
+        F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
+    )
+
+
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 4096 tokens."""
     docs = read_table(spark, folder, "documents")
@@ -35,6 +90,12 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeated_passages(docs)
+
+
 def count_tokens_by_context(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of the corpus for every context limit, from exact encoded lengths."""
     docs = read_table(spark, folder, "documents")
@@ -47,3 +108,8 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return near_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -1,0 +1,151 @@
+"""Removing passages of whole lines that repeat across a corpus.
+
+A passage counts as repeated when a run of consecutive lines with at least
+``min_words`` words occurred before, in an earlier document or earlier in the
+same one. All occurrences but the first are deleted.
+
+The method is winnowing (Schleimer et al., "Winnowing: Local Algorithms for
+Document Fingerprinting", 2003) over line hashes. From every line a window
+reaches just far enough, forwards or backwards, to hold ``min_words`` words.
+The smallest line hash of a window is its fingerprint. Two copies of a
+passage contain the same windows, hence the same fingerprints, so:
+
+1. fingerprints found at one position only cannot belong to a repeated
+   passage, and their windows are dropped;
+2. the windows around the others are matched by their whole content with the
+   first position that has it, which extends a match both ways, window by
+   window, over the entire passage;
+3. lines covered by a later copy of a window are deleted.
+
+A position is matched with the first one only, never with all others, so a
+passage that a third of all documents share costs one row per copy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contrail.llm.storage import stored
+
+MIN_WORDS = 50
+_WINDOW_COLUMNS = ("fingerprint", "at", "content", "first", "last")
+
+
+def line_windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int, int]]:
+    """Windows ``(fingerprint, at, content, first, last)`` of a text.
+
+    ``first`` and ``last`` are line numbers, ``at`` the line whose hash is the
+    fingerprint, ``content`` a hash of all lines. Lines are compared without
+    white space at their ends; lines without a word are passed over.
+    """
+    from xxhash import xxh64_intdigest
+
+    numbers, hashes, words = [], [], []
+    for number, line in enumerate(text.split(b"\n")):
+        count = len(line.split())
+        if count:
+            numbers.append(number)
+            hashes.append(xxh64_intdigest(line.strip()) >> 1)
+            words.append(count)
+    until = np.cumsum([0, *words])
+    if until[-1] < min_words:
+        return []
+    ahead = np.searchsorted(until, until[:-1] + min_words)  # window [i, ahead[i])
+    behind = np.searchsorted(until, until[1:] - min_words, side="right") - 1  # window [behind[i], i]
+    spans = {(i, end) for i, end in enumerate(ahead.tolist()) if end <= len(words)}
+    spans |= {(start, i + 1) for i, start in enumerate(behind.tolist()) if start >= 0}
+    encoded = np.array(hashes, np.int64).tobytes()
+    windows = []
+    for start, end in spans:
+        least = min(hashes[start:end])
+        at = hashes.index(least, start, end)
+        content = xxh64_intdigest(encoded[8 * start : 8 * end]) >> 1
+        windows.append((least, numbers[at], content, numbers[start], numbers[end - 1]))
+    return windows
+
+
+def drop_lines(text: str, spans: list[dict]) -> tuple[str, int]:
+    """The text without the lines of ``spans`` (``first``, ``last``), and how many were dropped."""
+    lines = text.split("\n")
+    change = np.zeros(len(lines) + 1, np.int64)
+    for span in spans:
+        change[span["first"]] += 1
+        change[span["last"] + 1] -= 1
+    kept = np.cumsum(change[:-1]) == 0
+    return "\n".join(line for line, keep in zip(lines, kept, strict=True) if keep), int((~kept).sum())
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``id, version, spans``: the line ranges to delete, for documents that have any.
+
+    ``docs`` has ``id, version, text``; ``version`` tells apart rows with the same id.
+    """
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                found = [line_windows(text.as_py() or b"", min_words) for text in part.column(2).cast(pa.binary())]
+                owner = pa.array(np.repeat(np.arange(len(part)), [len(f) for f in found]))
+                rows = np.array([w for f in found for w in f], np.int64).reshape(-1, len(_WINDOW_COLUMNS))
+                columns = [part.column(0).take(owner), part.column(1).take(owner), *map(pa.array, rows.T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "version", *_WINDOW_COLUMNS])
+
+    schema = f"id {id_type}, version long, " + ", ".join(f"{c} long" for c in _WINDOW_COLUMNS)
+    windows = stored(docs.select("id", "version", "text").mapInArrow(cut, schema), "line_windows")
+
+    position = F.struct("id", "version", "at")
+    shared = windows.groupBy("fingerprint").agg(F.min(position).alias("low"), F.max(position).alias("high"))
+    shared = stored(shared.filter("low <> high").select("fingerprint"), "shared_fingerprints")
+    candidates = stored(windows.join(shared, "fingerprint", "left_semi").drop("fingerprint", "at"), "candidates")
+
+    place = F.struct("id", "version", "first", "last")
+    origins = candidates.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
+    origins = stored(origins.filter("origin <> other").select("content", "origin"), "first_copies")
+    same_document = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("version") == F.col("origin.version"))
+    # A copy that overlaps the first one, as in a line repeated many times, leaves it whole.
+    later = candidates.join(origins, "content").filter(~(same_document & (F.col("first") <= F.col("origin.last"))))
+    return later.groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
+    """``docs`` with repeated passages removed from the text, and ``removed_lines``.
+
+    Documents are ordered by id; the first copy of a passage stays. Every row
+    and column is kept: a document that only repeats others ends with an
+    empty text, a NULL text stays NULL. Rows that are equal in id and text
+    count as one document and stay equal.
+    """
+    version = F.xxhash64(F.col(text_col))
+    spans = repeated_passages(docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text")), min_words)
+    spans = stored(spans, "repeated_passages").select(
+        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")
+    )
+
+    @F.arrow_udf("struct<text: string, removed: long>")
+    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done = [
+            drop_lines(text, cuts) if text is not None else (None, 0)
+            for text, cuts in zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        ]
+        return pa.StructArray.from_arrays(
+            [pa.array([text for text, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())],
+            names=["text", "removed"],
+        )
+
+    joined = docs.join(spans, docs[id_col].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+    # Only texts that lose lines are sent to Python.
+    joined = joined.withColumn("_cleaned", cleaned(F.when(F.col("_spans").isNotNull(), F.col(text_col)), F.col("_spans")))
+    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.col("_cleaned.text"))
+    removed = F.when(F.col("_spans").isNull(), 0).otherwise(F.col("_cleaned.removed"))
+    return joined.withColumns({text_col: text, "removed_lines": removed.cast("long")}).drop(
+        "_id", "_version", "_spans", "_cleaned"
+    )
