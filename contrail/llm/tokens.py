@@ -1,8 +1,9 @@
 """Encoding texts with a tokenizer file, in batches inside Spark tasks.
 
-The tokenizer must work word by word: white space separates tokens and is
-dropped. Then a text's ids are the ids of its words, and each worker process
-encodes a word once and remembers it.
+The tokenizer must work word by word in lower case: white space separates
+tokens and is dropped, and punctuation at a word's end forms tokens of its own.
+Then a text's ids are the ids of its words, and each worker process encodes a
+word once and remembers it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000  # per worker process; about 150 bytes each
+REMEMBERED_WORDS = 1_000_000  # per worker process; about 150 bytes each
+
+_CLOSING = b".,;:!?|*#$%&"
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -52,17 +55,27 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, without special tokens, as bytes."""
-        words = text.split()
+        words = text.lower().split()
         known = self._known
-        new = list({w for w in words if w not in known})
+        new = {w for w in words if w not in known}
         if new:
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+                new = set(words)
+            stems = {w: stem if (stem := w.rstrip(_CLOSING))[-1:].isalnum() else w for w in new}
+            self._learn({p for w, stem in stems.items() for p in (stem, w[len(stem) :]) if p not in known})
+            known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
         return b"".join(map(known.__getitem__, words))
 
+    def _learn(self, parts: set[bytes]) -> None:
+        # Plain a-z words pass the tokenizer's normalisation and splitting unchanged.
+        plain = [p for p in parts if p.isalpha()]
+        other = [p for p in parts if not p.isalpha()]
+        tokenize = self._tokenizer.model.tokenize
+        self._known.update((p, np.array([t.id for t in tokenize(p.decode())], "<u4").tobytes()) for p in plain)
+        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
+        self._known.update(zip(other, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+
 
 def token_count(text: Column, definition: str) -> Column:
     """Number of tokens of a text as a long; 0 for NULL."""
