@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 # One CSV field after a leading comma: a quoted section (with "" as an
 # escaped quote) plus any text up to the next comma, or an unclosed quoted
 # field running to the end of the line, or plain text up to a comma.
-_QUOTED_FIELD = r',("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)'
+# Possessive repeats keep the match from recursing, however long the field is.
+_QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|"[^"]*$|[^,]*)'
 # The quoted section at the start of a field, and its inside.
-_QUOTED_HEAD = r'^"((?:[^"]|"")*)"'
+_QUOTED_HEAD = r'^"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def _col(c: str | Column) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER = r"^[+-]?\d+$"
-DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+INTEGER = r"^[+-]?\d+\z"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 BOOLEAN_WORDS = ("true", "false")
 
 

@@ -305,3 +305,23 @@ def flight_answers_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_pair_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return log_reports.daily_pair_counts_with_lateness(read_flight_log(spark, folder))
+
+
+def sorted_airline_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return log_reports.sorted_airline_pairs(read_flight_log(spark, folder))
+
+
+def airline_pair_cooccurrence_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return log_reports.airline_pair_cooccurrence_trend(read_flight_log(spark, folder))
+
+
+def delay_carried_to_next_flight(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_reports.delay_carried_to_next_flight(read_flights(spark, folder))
+
+
+def corrected_flight_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.corrected_flight_conflicts(read_flights(spark, folder), read_corrections(spark, folder))
+
+
+def flight_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.flight_correction_audit(read_flights(spark, folder), read_corrections(spark, folder))

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
 from contrail.sources.schemas import CORRECTABLE_COLUMNS, FLIGHT_KEY
+from contrail.sources.writers import stored
 
 
 def latest_corrections(
@@ -53,13 +53,12 @@ def apply_corrections(
     correction and corrections without a flight pass through unchanged or
     vanish. Applying the same corrections twice gives the same table.
 
-    The corrections are checked for size first: when they fit a broadcast,
-    the flights are streamed through a hash join and never shuffled. Beyond
-    the limit both sides shuffle; the correction side has one row per key,
-    so a hot flight key only lengthens the streamed side, which adaptive skew
-    handling splits.
+    The corrections are stored first, so Spark knows their size in bytes and
+    applies its own broadcast threshold. They have one row per key, so in a
+    shuffled join a hot flight key only lengthens the flights' side, which
+    adaptive skew handling splits.
     """
-    fix, _ = broadcast_if_small(latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]))
+    fix = stored(latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]), "net_corrections")
     joined = flights.join(fix, list(key), "left")
     out = []
     for name in flights.columns:
@@ -88,7 +87,7 @@ def orphan_corrections(
 
 def flight_keys_named(flights: DataFrame, corrections: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """The distinct flight keys that also appear in ``corrections``."""
-    named, _ = broadcast_if_small(corrections.select(*key).distinct())
+    named = stored(corrections.select(*key).distinct(), "revised_keys")
     return flights.select(*key).join(named, list(key), "left_semi").distinct()
 
 

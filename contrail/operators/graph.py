@@ -42,7 +42,6 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 400,
     block: int = 20,
-    broadcast_nodes: int = 0,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly; ranks sum to 1.
 
@@ -52,11 +51,7 @@ def pagerank(
     iteration needs no global sum per step: one step is a join of the rank
     vector with the links and one grouped sum by destination. Every node has
     a zero-weight self link, so the sum also yields nodes without in-links
-    and no second join is needed. By default both sides of the join are
-    shuffled, which keeps every step inside the executors; when the node
-    count is at most ``broadcast_nodes`` the rank vector is broadcast instead
-    (a round trip through the driver per step, worth it when the link table
-    is much larger than the node table). ``block`` steps are chained per plan;
+    and no second join is needed. ``block`` steps are chained per plan;
     blocks are checkpointed and the loop stops when the L1 change of the
     normalised vector over a block falls below ``tol``. A block shrinks the
     error by a factor of about ``damping ** block`` (0.04 by default), so the
@@ -76,12 +71,10 @@ def pagerank(
         .checkpoint()
     )
     base = 1.0 / n
-    small = n <= broadcast_nodes
 
     def step(x: DataFrame) -> DataFrame:
-        side = F.broadcast(x) if small else x
         return (
-            links.join(side, links["src"] == x["node"])
+            links.join(x, links["src"] == x["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("share"))).alias("x"))
         )

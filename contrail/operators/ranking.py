@@ -55,11 +55,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     )
 
 
-def sort_pairs(pairs: DataFrame, by: str = "pair") -> DataFrame:
-    """Orders pairs by (airline_a, airline_b), or by count descending then pair."""
-    return pairs.orderBy(*pair_order(by))
-
-
 def pair_order(by: str = "pair") -> list[Column]:
     if by == "pair":
         return [F.col("airline_a").asc(), F.col("airline_b").asc()]
@@ -76,3 +71,9 @@ def first_n_pairs(pairs: DataFrame, n: int = 10, by: str = "pair") -> DataFrame:
 def rank_pairs(pairs: DataFrame) -> DataFrame:
     """All pairs with ``pair_rank``: count descending, then names ascending."""
     return global_row_number(pairs, pair_order("count"), rank_col="pair_rank")
+
+
+def sorted_pairs(pairs: DataFrame) -> DataFrame:
+    """All pairs with ``list_position``: their place in ascending order of the names."""
+    numbered = global_row_number(pairs, pair_order("pair"), rank_col="list_position")
+    return numbered.select(F.col("list_position").cast("bigint"), "airline_a", "airline_b", "pair_count")

@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators.flight_csv import (
@@ -26,6 +25,7 @@ from contrail.operators.flight_csv import (
 from contrail.plans.flight_reports import flight_summary_report
 from contrail.session import checkpoint_root
 from contrail.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
+from contrail.sources.tables import read_if_present
 from contrail.sources.writers import write_partitioned
 
 
@@ -67,13 +67,6 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
         parsed.unpersist()
 
 
-def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingest_new_csv_files(
     lines: DataFrame,
     table_path: str,
@@ -88,7 +81,7 @@ def ingest_new_csv_files(
     spark = lines.sparkSession
     files = lines.select("source_file").distinct()
     checkpoint_root(spark)
-    manifest = _read_manifest(spark, manifest_path)
+    manifest = read_if_present(spark, manifest_path)
     if manifest is not None:
         files = files.join(manifest, "source_file", "left_anti")
     files = files.orderBy("source_file")
@@ -112,10 +105,10 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The rejected lines loaded so far (empty when no run rejected anything)."""
-    try:
-        return spark.read.parquet(quarantine_path).select("line_id", "source_file", "reason")
-    except AnalysisException:
+    rejected = read_if_present(spark, quarantine_path)
+    if rejected is None:
         return spark.createDataFrame([], "line_id bigint, source_file string, reason string")
+    return rejected.select("line_id", "source_file", "reason")
 
 
 def incremental_paths(root: str) -> tuple[str, str, str]:

@@ -251,10 +251,39 @@ def airline_market_share_by_origin(flights: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("flights") / total)
 
 
+def delay_carried_to_next_flight(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per airport, how often an aircraft that arrives late also leaves late on its next flight.
+
+    The next flight has the same tail number and date and the next greater
+    scheduled time; it forms a turnaround only if it leaves from where the first arrived.
+    """
+    flown = flights.filter("NOT Cancelled AND NOT coalesce(Diverted, false)").dropna(subset=["FlightDate", "Tail_Number"])
+    day = ["Tail_Number", "FlightDate"]
+    flown = flown.select(*FLIGHT_COLUMNS).distinct()
+    later = Window.partitionBy(*day).orderBy("CRSDepTime").rangeBetween(1, Window.unboundedFollowing)
+    first = flown.select(*day, F.col("Dest").alias("airport"), "ArrDelay", F.min("CRSDepTime").over(later).alias("CRSDepTime"))
+    following = flown.select(*day, "CRSDepTime", F.col("Origin").alias("airport"), "DepDelay")
+    late = F.coalesce(F.col("ArrDelay") > late_minutes, F.lit(False))
+    carried = late & F.coalesce(F.col("DepDelay") > late_minutes, F.lit(False))
+    counts = first.join(following, [*day, "CRSDepTime", "airport"]).groupBy("airport").agg(
+        F.count("*").alias("turnarounds"),
+        F.count_if(late).alias("late_arrivals"),
+        F.count_if(carried).alias("carried_delays"),
+    )
+    return counts.withColumn("carried_share", F.try_divide("carried_delays", "late_arrivals"))
+
+
 def repeated_flight_rows(flights: DataFrame) -> DataFrame:
-    """Row values delivered more than once, with their number of copies (NULL equals NULL)."""
+    """Row values delivered more than once, with their number of copies (NULL equals NULL).
+
+    Rows are counted by a 64-bit hash first, so only rows whose hash repeats
+    are shuffled whole; grouping those by value tells apart rows that merely
+    share a hash.
+    """
+    hashed = flights.select(*FLIGHT_COLUMNS).withColumn("_hash", F.xxhash64(*FLIGHT_COLUMNS))
+    again = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
     return (
-        flights.groupBy(*FLIGHT_COLUMNS)
+        hashed.join(again, "_hash", "left_semi").groupBy(*FLIGHT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
@@ -452,3 +481,16 @@ SELECT CAST(year(a.FlightDate) AS INTEGER) AS year, CAST(month(a.FlightDate) AS
        a.Airline AS airline_a, b.Airline AS airline_b, CAST(sum(least(a.n, b.n)) AS BIGINT) AS pair_count
 FROM c a JOIN c b ON a.FlightDate = b.FlightDate AND a.Origin = b.Origin AND a.Airline < b.Airline
 GROUP BY 1, 2, 3, 4"""
+
+DELAY_CARRIED_TO_NEXT_FLIGHT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights
+  WHERE NOT Cancelled AND NOT coalesce(Diverted, false) AND FlightDate IS NOT NULL AND Tail_Number IS NOT NULL),
+t AS (SELECT a.*, (SELECT min(b.CRSDepTime) FROM f b WHERE b.Tail_Number = a.Tail_Number
+        AND b.FlightDate = a.FlightDate AND b.CRSDepTime > a.CRSDepTime) AS next_time FROM f a)
+SELECT t.Dest AS airport, count(*) AS turnarounds, count(*) FILTER (WHERE t.ArrDelay > 15) AS late_arrivals,
+       count(*) FILTER (WHERE t.ArrDelay > 15 AND n.DepDelay > 15) AS carried_delays,
+       count(*) FILTER (WHERE t.ArrDelay > 15 AND n.DepDelay > 15)
+         / nullif(count(*) FILTER (WHERE t.ArrDelay > 15), 0) AS carried_share
+FROM t JOIN f n ON n.Tail_Number = t.Tail_Number AND n.FlightDate = t.FlightDate
+  AND n.CRSDepTime = t.next_time AND n.Origin = t.Dest
+GROUP BY 1"""

@@ -28,7 +28,7 @@ from contrail.operators.log_lines import (
     with_lateness,
     with_valid_dates,
 )
-from contrail.operators.ranking import first_n_pairs, rank_pairs, top_k
+from contrail.operators.ranking import first_n_pairs, rank_pairs, sorted_pairs, top_k
 
 GROUP = ["flight_date", "origin"]
 
@@ -153,6 +153,26 @@ def flight_log_bad_dates(lines: DataFrame) -> DataFrame:
     return bad_dates(cleaned_log(lines)).select("line_id", "source_file", "flight_date")
 
 
+def sorted_airline_pairs(lines: DataFrame) -> DataFrame:
+    """The whole pair list in alphabetical order, with each pair's place in it."""
+    return sorted_pairs(airline_pair_cooccurrence(lines))
+
+
+def airline_pair_cooccurrence_trend(lines: DataFrame) -> DataFrame:
+    """Pair co-occurrence per week from Monday; 0 in weeks in which a pair shares no airport-day."""
+    valid = with_valid_dates(cleaned_log(lines)).filter(F.col("airline").isNotNull())
+    week = F.trunc("flight_day", "week").alias("week_start")
+    counts = valid.groupBy("flight_day", "origin", "airline").agg(F.count("*").alias("n"))
+    pairs = weighted_group_pairs(counts, ["flight_day", "origin"], "airline")
+    weekly = pairs.groupBy(week, "airline_a", "airline_b").agg(F.sum("weight").alias("pair_count"))
+    # One row: the weeks of the log.
+    weeks = valid.select(week).agg(F.collect_set("week_start").alias("weeks"))
+    every_week = weekly.select("airline_a", "airline_b").distinct().join(F.broadcast(weeks))
+    every_week = every_week.select(F.explode("weeks").alias("week_start"), "airline_a", "airline_b")
+    found = every_week.join(weekly, ["week_start", "airline_a", "airline_b"], "left")
+    return found.withColumn("pair_count", F.coalesce("pair_count", F.lit(0)).cast("bigint"))
+
+
 def airline_pairs_from_clean_log(lines: DataFrame) -> DataFrame:
     """Pair co-occurrence over cleaned lines with a valid date and an airline."""
     valid = with_valid_dates(cleaned_log(lines)).filter(F.col("airline").isNotNull())
@@ -338,3 +358,20 @@ SELECT source_file, count(*) AS n_lines,
        count(*) FILTER (WHERE is_clean) AS n_clean,
        count(*) FILTER (WHERE is_late) AS n_late
 FROM marked GROUP BY 1"""
+
+SORTED_AIRLINE_PAIRS_SQL = f"""
+SELECT row_number() OVER (ORDER BY airline_a, airline_b) AS list_position, airline_a, airline_b, pair_count
+FROM ({AIRLINE_PAIR_COOCCURRENCE_SQL})"""
+
+AIRLINE_PAIR_COOCCURRENCE_TREND_SQL = f"""
+WITH valid AS (
+  SELECT try_cast(flight_date AS DATE) AS day, origin, airline FROM ({CLEAN_FLIGHT_LOG_SQL})
+  WHERE airline IS NOT NULL AND regexp_full_match(flight_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_cast(flight_date AS DATE) IS NOT NULL),
+n AS (SELECT day, origin, airline, count(*) AS n FROM valid GROUP BY ALL),
+p AS (SELECT date_trunc('week', a.day)::DATE AS week_start, a.airline AS airline_a, b.airline AS airline_b,
+             sum(least(a.n, b.n)) AS k
+      FROM n a JOIN n b ON a.day = b.day AND a.origin = b.origin AND a.airline < b.airline GROUP BY ALL),
+w AS (SELECT DISTINCT date_trunc('week', day)::DATE AS week_start FROM valid)
+SELECT w.week_start, q.airline_a, q.airline_b, coalesce(p.k, 0)::BIGINT AS pair_count
+FROM w CROSS JOIN (SELECT DISTINCT airline_a, airline_b FROM p) q LEFT JOIN p USING (week_start, airline_a, airline_b)"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from contrail.operators.corrections import (
     apply_corrections,
@@ -41,6 +42,46 @@ def corrected_flight_summary_report(flights: DataFrame, corrections: DataFrame)
     return flight_summary_report(apply_flight_corrections(flights, corrections))
 
 
+def corrected_flight_conflicts(flights: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Flight keys whose values contradict each other after the merge, per kind of conflict."""
+    conflicts = {
+        "cancelled_and_diverted": "Cancelled AND Diverted",
+        "cancelled_with_airtime": "Cancelled AND AirTime IS NOT NULL",
+        "diverted_with_airtime": "Diverted AND AirTime IS NOT NULL",
+        "no_departure_time": "NOT Cancelled AND DepTime IS NULL",
+        "wrong_month": "Month <> month(FlightDate)",
+    }
+    found = F.array_compact(F.array(*[F.when(F.expr(test), name) for name, test in conflicts.items()]))
+    merged = apply_flight_corrections(flights, corrections)
+    return (
+        merged.select(F.explode(found).alias("conflict"), *FLIGHT_KEY)
+        .groupBy("conflict", *FLIGHT_KEY)
+        .agg(F.count("*").alias("flight_rows"))
+    )
+
+
+def flight_correction_audit(flights: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Which revision changed which column of which flight key, and in how many rows."""
+
+    def newest(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("revised_at", "correction_id", F.col(name).alias("value"))))
+
+    latest = corrections.groupBy(*FLIGHT_KEY).agg(*[newest(c).alias(f"_{c}") for c in CORRECTABLE_COLUMNS])
+    changes = [
+        F.when(
+            F.col(f"_{c}").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_{c}.value")),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_{c}.correction_id").alias("correction_id"),
+                F.col(f"_{c}.revised_at").alias("revised_at"),
+            ),
+        )
+        for c in CORRECTABLE_COLUMNS
+    ]
+    changed = flights.join(latest, list(FLIGHT_KEY)).select(*FLIGHT_KEY, F.inline(F.array_compact(F.array(*changes))))
+    return changed.groupBy(*FLIGHT_KEY, "column_name", "correction_id", "revised_at").agg(F.count("*").alias("changed_rows"))
+
+
 def merge_corrections_into_table(
     flights: DataFrame, corrections: DataFrame, out_path: str
 ) -> None:
@@ -98,3 +139,26 @@ SELECT (SELECT airline FROM (
        (SELECT avg(AirTime) FROM fixed WHERE OriginCityName = 'Nashville, TN' AND DestCityName = 'Chicago, IL')
            AS avg_airtime,
        (SELECT count(*) FROM (SELECT DISTINCT FlightDate FROM fixed WHERE DepTime IS NULL)) AS missing_dates"""
+
+CORRECTED_FLIGHT_CONFLICTS_SQL = f"""
+WITH m AS ({APPLY_FLIGHT_CORRECTIONS_SQL}), c AS (
+  SELECT 'cancelled_and_diverted' AS conflict, * FROM m WHERE Cancelled AND Diverted
+  UNION ALL SELECT 'cancelled_with_airtime', * FROM m WHERE Cancelled AND AirTime IS NOT NULL
+  UNION ALL SELECT 'diverted_with_airtime', * FROM m WHERE Diverted AND AirTime IS NOT NULL
+  UNION ALL SELECT 'no_departure_time', * FROM m WHERE NOT Cancelled AND DepTime IS NULL
+  UNION ALL SELECT 'wrong_month', * FROM m WHERE Month <> month(FlightDate))
+SELECT conflict, FlightDate, Airline, Flight_Number_Operating_Airline, Origin, count(*) AS flight_rows
+FROM c GROUP BY ALL"""
+
+FLIGHT_CORRECTION_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT f.FlightDate, f.Airline, f.Flight_Number_Operating_Airline, f.Origin, '{name}' AS column_name,
+       c.correction_id, c.revised_at, count(*) AS changed_rows
+FROM flights f JOIN (
+  SELECT DISTINCT ON (FlightDate, Airline, Flight_Number_Operating_Airline, Origin) *
+  FROM flight_corrections WHERE {name} IS NOT NULL
+  ORDER BY FlightDate, Airline, Flight_Number_Operating_Airline, Origin, revised_at DESC, correction_id DESC) c
+USING (FlightDate, Airline, Flight_Number_Operating_Airline, Origin)
+WHERE f.{name} IS DISTINCT FROM c.{name} GROUP BY ALL"""
+    for name in CORRECTABLE_COLUMNS
+)

@@ -13,22 +13,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small inputs (tests and single-machine runs)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("contrail")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -22,7 +22,7 @@ from contrail.sources.tables import (
     read_table,
     table_path,
 )
-from contrail.sources.writers import write_partitioned, write_table
+from contrail.sources.writers import stored, write_partitioned
 
 __all__ = [
     "AIRLINES_SCHEMA",
@@ -45,5 +45,5 @@ __all__ = [
     "scan_text_lines",
     "table_path",
     "write_partitioned",
-    "write_table",
+    "stored",
 ]

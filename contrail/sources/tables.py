@@ -8,6 +8,7 @@ does not read file footers on the driver to infer one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,37 +35,29 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flights", FLIGHTS_SCHEMA)
 
 
-def spread_small_input(df: DataFrame, max_scan_tasks: int = 64) -> DataFrame:
-    """Spreads an input that Spark would scan in very few tasks.
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None when the path has no data yet.
 
-    Line tables feed CPU-heavy parsing. A table stored as a handful of row
-    groups would be parsed by a handful of tasks, so when its scan has fewer
-    tasks than there are cores, and fewer than ``max_scan_tasks``, it is dealt
-    round-robin over the cores first. That shuffle is bounded by
-    ``max_scan_tasks`` scan splits (``spark.sql.files.maxPartitionBytes``
-    each); a large table already scans in many tasks and is returned
-    unchanged, with no shuffle.
+    Any other failure to read is raised: state that exists but can't be read
+    must not be taken for a fresh start.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the context (such as remote clients)
-        # cannot see the scan; their input is left as it is.
-        return df
-    if scan_tasks >= cores or scan_tasks >= max_scan_tasks:
-        return df
-    return df.repartition(cores)
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A folder whose first write was interrupted holds no data file to take a schema from.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered log lines: ``line_id``, ``source_file``, ``line``."""
-    return spread_small_input(read_table(spark, folder, "flight_log", LINE_SCHEMA))
+    return read_table(spark, folder, "flight_log", LINE_SCHEMA)
 
 
 def read_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered monthly CSV lines: ``line_id``, ``source_file``, ``line``."""
-    return spread_small_input(read_table(spark, folder, "flight_csv_lines", LINE_SCHEMA))
+    return read_table(spark, folder, "flight_csv_lines", LINE_SCHEMA)
 
 
 def read_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,23 @@
-"""Sinks: Parquet tables, written whole or by partition."""
+"""Sinks: Parquet tables written by partition, and intermediate tables in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from contrail.session import work_path
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes a DataFrame as a Parquet table; by default the path must not exist yet."""
-    df.write.mode(mode).parquet(path)
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a result as Parquet under the checkpoint folder and reads it back.
+
+    This cuts the lineage: an executor that is lost later costs no
+    recomputation of ``df``, and Spark plans the next joins with the table's
+    real size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -16,13 +26,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     Overwrite is dynamic: only the partitions present in ``df`` are replaced,
     so a rerun replaces what it wrote and leaves other partitions alone.
 
-    There is no shuffle: hashing rows by partition value would send a whole
-    month (or a skewed value holding a third of the table) to one task.
-    Instead each task sorts its own rows by the partition columns and writes
-    one file per value it holds, one file open at a time.
+    Rows are rebalanced by partition value first. Adaptive execution splits a
+    value that is too large for one task and merges small ones, so the number
+    of files follows the size of each partition and not the number of tasks.
     """
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.tables import read_if_present
+
 
 class Changelog:
     def __init__(
@@ -34,10 +35,7 @@ class Changelog:
         self.snapshot_every = snapshot_every
 
     def _read(self, kind: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{kind}")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.path}/{kind}")
 
     def write(self, df: DataFrame, epoch: int) -> DataFrame:
         """Stores batch ``epoch``'s deltas and returns them as stored."""

@@ -21,12 +21,12 @@ restart gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.corrections import apply_corrections
 from contrail.sources.schemas import CORRECTABLE_COLUMNS, CORRECTIONS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_KEY
+from contrail.sources.tables import read_if_present
 from contrail.sources.writers import write_partitioned
 from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import landing_stream, run_until_caught_up
@@ -49,12 +49,16 @@ def _newest(c: str):
     return F.max(F.when(F.col(c).isNotNull(), F.struct("revised_at", "correction_id", F.col(c).alias("v")))).alias(c)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
+def start_current(spark: SparkSession, base: str, state_dir: str) -> None:
+    """Copies ``base`` to ``current`` unless a copy was completed before.
+
+    A marker is written after the copy. Without it the copy may lack months,
+    and since no batch runs before it, the copy is made again.
+    """
+    marker = f"{state_dir}/copy_complete"
+    if read_if_present(spark, marker) is None:
+        write_partitioned(spark.read.parquet(base), f"{state_dir}/current", MONTH)
+        spark.range(1).write.mode("overwrite").parquet(marker)
 
 
 def _revisions(spark: SparkSession, path: str, snapshot_every: int) -> Changelog:
@@ -97,8 +101,7 @@ def maintain_corrected_flights(
     """Starts the upsert query; ``current`` starts as a copy of ``base``."""
     revisions = f"{state_dir}/revisions"
     current = f"{state_dir}/current"
-    if not _exists(spark, current):
-        write_partitioned(spark.read.parquet(base), current, MONTH)
+    start_current(spark, base, state_dir)
     stream = landing_stream(spark, landing, CORRECTIONS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: upsert_batch(df, epoch, base, revisions, current, snapshot_every)

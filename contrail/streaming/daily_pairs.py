@@ -1,17 +1,13 @@
 """Daily airline pair co-occurrence from the log stream, finalised per day.
 
-Lines delivered more than ``max_days_late`` days after their flight date are
-ignored; this is a per-line test on the file date in the file name, so it is
-exact whatever the batching. Counts per (day, origin, airline) are kept in
-Spark's state store with a watermark of ``max_days_late`` days on the flight
-day. Files arrive in date order, so once the log has reached a day more than
-``max_days_late`` days after day D, no on-time line for D can still arrive:
-the watermark passes D, Spark emits D's counts once (append mode), and each
-batch turns the finalised days into pair rows. A closing delivery dated far
-in the future flushes the days still open at the end of a finite run.
-
-Every batch writes its own ``epoch`` partition with overwrite, so re-running
-a batch after a restart replaces its rows.
+A line is ignored when the file that delivers it is dated more than
+``max_days_late`` days after its flight date. Each batch adds its on-time lines
+to the counts per (day, origin, airline) in a change log
+(:mod:`contrail.streaming.changelog`) and notes the newest file date. A day is
+final once a file dated more than ``max_days_late`` days after it has arrived:
+only file dates decide, so a flight date far in the future closes nothing, and
+a delivery may be spread over any number of files and batches. Should an older
+file still come in, its lines are counted too.
 """
 
 from __future__ import annotations
@@ -19,47 +15,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.cooccurrence import sum_pair_weights, weighted_group_pairs
+from contrail.functions.values import date_in_name
+from contrail.operators.cooccurrence import count_group_items, sum_pair_weights, weighted_group_pairs
 from contrail.operators.log_lines import clean_flight_log, with_lateness, with_valid_dates
+from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import line_stream, run_until_caught_up
 
+GROUP = ["flight_date", "origin"]
 
-def on_time_counts(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
-    """Streaming counts per (flight day, origin, airline) of on-time lines, emitted when final."""
-    clean = with_lateness(with_valid_dates(clean_flight_log(lines, keep=("line_id", "source_file"))))
-    on_time = clean.filter(
-        F.col("airline").isNotNull() & F.coalesce(F.col("days_late") <= max_days_late, F.lit(True))
+
+def _logs(spark: SparkSession, state_dir: str, snapshot_every: int) -> tuple[Changelog, Changelog]:
+    counts = Changelog(
+        spark, f"{state_dir}/on_time_counts", [*GROUP, "airline"], lambda: [F.sum("n").alias("n")], snapshot_every
     )
-    return (
-        on_time.withColumn("day_ts", F.col("flight_day").cast("timestamp"))
-        .withWatermark("day_ts", f"{max_days_late} days")
-        .groupBy("day_ts", "origin", "airline")
-        .agg(F.count(F.lit(1)).alias("n"))
+    newest = Changelog(
+        spark, f"{state_dir}/newest_file", ["log"], lambda: [F.max("file_date").alias("file_date")], snapshot_every
     )
+    return counts, newest
 
 
-def write_daily_pairs(final_counts: DataFrame, epoch: int, out_path: str) -> None:
-    """Turns the counts of finalised days into daily pair rows for one batch."""
-    counts = final_counts.withColumn("flight_date", F.col("day_ts").cast("date")).drop("day_ts")
-    pairs = weighted_group_pairs(counts, ["flight_date", "origin"], "airline")
-    daily = sum_pair_weights(pairs, by=["flight_date"])
-    daily.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}")
+def add_on_time_lines(
+    lines: DataFrame, epoch: int, state_dir: str, max_days_late: int = 7, snapshot_every: int = 20
+) -> None:
+    """Folds one micro-batch of delivered lines into the state."""
+    counts, newest = _logs(lines.sparkSession, state_dir, snapshot_every)
+    clean = with_lateness(with_valid_dates(clean_flight_log(lines, keep=("line_id", "source_file"))))
+    on_time = clean.filter(
+        F.col("airline").isNotNull() & F.coalesce(F.col("days_late") <= max_days_late, F.lit(True))
+    )
+    on_time = on_time.select(F.col("flight_day").alias("flight_date"), "origin", "airline")
+    counts.write(count_group_items(on_time, GROUP, "airline"), epoch)
+    dated = lines.select(F.lit("log").alias("log"), date_in_name("source_file").alias("file_date"))
+    newest.write(dated.groupBy("log").agg(F.max("file_date").alias("file_date")), epoch)
+    counts.maybe_snapshot(epoch)
+    newest.maybe_snapshot(epoch)
 
 
 def maintain_daily_pairs(
     spark: SparkSession,
     landing: str,
-    out_path: str,
+    state_dir: str,
     checkpoint: str,
     max_days_late: int = 7,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ):
     """Starts the daily pair query over the log landing folder."""
-    counts = on_time_counts(line_stream(spark, landing, max_files_per_trigger), max_days_late)
     writer = (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(lambda df, epoch: write_daily_pairs(df, epoch, out_path))
+        line_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(
+            lambda df, epoch: add_on_time_lines(df, epoch, state_dir, max_days_late, snapshot_every)
+        )
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -69,6 +76,12 @@ def maintain_daily_pairs(
     return query
 
 
-def read_daily_pairs(spark: SparkSession, out_path: str) -> DataFrame:
-    """The finalised daily pair rows: ``flight_date``, ``airline_a``, ``airline_b``, ``pair_count``."""
-    return spark.read.parquet(out_path).select("flight_date", "airline_a", "airline_b", "pair_count")
+def read_daily_pairs(spark: SparkSession, state_dir: str, max_days_late: int = 7) -> DataFrame:
+    """Pairs of the final days: ``flight_date, airline_a, airline_b, pair_count``; empty before the first batch."""
+    counts, newest = (log.state() for log in _logs(spark, state_dir, 0))
+    if counts is None or newest is None:
+        return spark.createDataFrame([], "flight_date date, airline_a string, airline_b string, pair_count bigint")
+    # One row: the newest file date.
+    final = counts.join(F.broadcast(newest)).filter(F.datediff("file_date", "flight_date") > max_days_late)
+    pairs = weighted_group_pairs(final.drop("log", "file_date"), GROUP, "airline")
+    return sum_pair_weights(pairs, by=["flight_date"])

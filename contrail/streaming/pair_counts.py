@@ -89,9 +89,11 @@ def maintain_pair_counts(
 
 
 def read_pair_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current pair table: ``airline_a``, ``airline_b``, ``pair_count``."""
+    """The current pair table ``airline_a, airline_b, pair_count``; empty before the first batch."""
     _, pairs = _logs(spark, state_dir, 0)
     totals = pairs.state()
+    if totals is None:
+        return spark.createDataFrame([], "airline_a string, airline_b string, pair_count bigint")
     return totals.select("airline_a", "airline_b", F.col("delta").cast("bigint").alias("pair_count")).filter(
         F.col("pair_count") > 0
     )

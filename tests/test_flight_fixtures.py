@@ -148,15 +148,13 @@ def test_apply_updates_matching_rows_only(spark):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, fixed.collect()), key=repr)
 
 
-def test_corrections_join_without_broadcast_gives_the_same_rows(spark, monkeypatch):
-    from contrail.operators import corrections as C
-
+def test_corrections_join_gives_the_same_rows_with_and_without_broadcast(spark):
     f = edge_flights(spark)
     df = corrections(spark, [(1, 1, False, None, 1234.0, None), (2, 2, None, True, None, 10.0)])
-    broadcast = sorted(map(tuple, revisions.apply_flight_corrections(f, df).collect()), key=repr)
-    original = C.broadcast_if_small
-    monkeypatch.setattr(C, "broadcast_if_small", lambda side, max_rows=0: original(side, max_rows=0))
-    shuffled = sorted(map(tuple, revisions.apply_flight_corrections(f, df).collect()), key=repr)
-    assert shuffled == broadcast
-    orphans = revisions.orphan_flight_corrections(f, df).collect()
-    assert [r.correction_id for r in orphans] == []
+    results, threshold = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (threshold, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        results.append(sorted(map(tuple, revisions.apply_flight_corrections(f, df).collect()), key=repr))
+        assert revisions.orphan_flight_corrections(f, df).count() == 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert results[0] == results[1]

@@ -17,30 +17,27 @@ def pairs(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-# Made up for the test: two airport-days; the second has six and four lines of two airlines.
-REPEATED = (
-    ["2021-12-10,Southwest,IAH", "2021-12-10,American,IAH"]
-    + ["2021-12-15,Southwest,IAX"] * 6
-    + ["2021-12-15,American,IAX"] * 4
-)
-
-# Made up for the test: a three-airline group, single-airline groups and an impossible date.
+# Made up for the test: one airport-day where one airline has more lines than the other.
+REPEATED = ["2022-05-01,Wren,QDD"] * 3 + ["2022-05-01,Vole,QDD"] * 7 + ["2022-05-02,Vole,QEE"]
+
+# Made up for the test: groups of one, two and three airlines, one with an impossible date.
 MIXED = [
-    "2021-12-10,Southwest,IAH",
-    "2021-12-10,Southwest,IAH",
-    "2021-12-10,Southwest,IAH",
-    "2021-12-10,American,IAH",
-    "2021-12-10,American,AMA",
-    "2021-12-10,Delta,IAH",
-    "2021-08-29,Delta,LGA",
-    "2021-09-29,Delta,LGA",
-    "2021-09-29,Hawaiian,LGA",
-    "2021-09-29,Hawaiian,LGA",
-    "2021-0-29,Hawaiian,LGA",
-    "2021-08-29,Hawaiian,LGA",
-    "2021-04-23,Hawaiian,OGG",
-    "2021-04-22,Hawaiian,OGG",
-] + ["2021-12-15,Southwest,IAX"] * 6 + ["2021-12-15,American,IAX"] * 4
+    "2022-03-04,Moth,QAA",
+    "2022-03-04,Kite,QAA",
+    "2022-03-05,Lark,QBB",
+    "2022-03-04,Moth,QAA",
+    "2022-03-04,Lark,QAA",
+    "2022-03-05,Newt,QBB",
+    "2022-03-04,Kite,QAA",
+    "2022-03-05,Lark,QBB",
+    "2022-03-05,Kite,QAA",
+    "2022-02-30,Newt,QBB",
+    "2022-03-05,Newt,QBB",
+    "2022-03-05,Newt,QBB",
+    "2022-03-06,Newt,QCC",
+    "2022-03-06,Kite,QCC",
+    "2022-03-06,Newt,QCC",
+]
 
 # Made up for the test: the same pair in both orientations on different days.
 MIRRORED = [
@@ -59,30 +56,32 @@ MIRRORED = [
 
 def test_weight_is_the_smaller_count(spark):
     df = lines_df(spark, REPEATED)
-    assert pairs(log_reports.airline_pair_cooccurrence(df)) == [("American", "Southwest", 5)]
-    assert pairs(log_reports.airline_pair_cooccurrence_first_seen(df)) == [("Southwest", "American", 5)]
+    assert pairs(log_reports.airline_pair_cooccurrence(df)) == [("Vole", "Wren", 3)]
+    assert pairs(log_reports.airline_pair_cooccurrence_first_seen(df)) == [("Wren", "Vole", 3)]
 
 
 def test_mixed_groups(spark):
     df = lines_df(spark, MIXED)
     assert pairs(log_reports.airline_pair_cooccurrence(df)) == [
-        ("American", "Delta", 1),
-        ("American", "Southwest", 5),
-        ("Delta", "Hawaiian", 2),
-        ("Delta", "Southwest", 1),
+        ("Kite", "Lark", 1),
+        ("Kite", "Moth", 2),
+        ("Kite", "Newt", 1),
+        ("Lark", "Moth", 1),
+        ("Lark", "Newt", 2),
     ]
     assert pairs(log_reports.airline_pair_cooccurrence_first_seen(df)) == [
-        ("American", "Delta", 1),
-        ("Delta", "Hawaiian", 2),
-        ("Southwest", "American", 5),
-        ("Southwest", "Delta", 1),
+        ("Kite", "Lark", 1),
+        ("Lark", "Newt", 2),
+        ("Moth", "Kite", 2),
+        ("Moth", "Lark", 1),
+        ("Newt", "Kite", 1),
     ]
     parsed = log_reports.parsed_log(df)
     counts = count_group_items(parsed, ["flight_date", "origin"], "airline")
-    assert log_reports.airport_day_airlines(df).count() == 8
-    assert counts.count() == 13
-    assert filter_shared_groups(counts, ["flight_date", "origin"], "airline").count() == 4
-    assert weighted_group_pairs(counts, ["flight_date", "origin"], "airline").count() == 6
+    assert log_reports.airport_day_airlines(df).count() == 5
+    assert counts.count() == 9
+    assert filter_shared_groups(counts, ["flight_date", "origin"], "airline").count() == 3
+    assert weighted_group_pairs(counts, ["flight_date", "origin"], "airline").count() == 5
 
 
 def test_mirrored_orientation_splits_the_total(spark):
@@ -111,7 +110,7 @@ def test_single_airline_group_changes_nothing(spark):
 
 def test_airport_day_airlines_keeps_repeats_sorted(spark):
     rows = {(r.flight_date, r.origin): (r.airlines, r.n_lines) for r in log_reports.airport_day_airlines(lines_df(spark, MIXED)).collect()}
-    assert rows[("2021-12-10", "IAH")] == (["American", "Delta", "Southwest", "Southwest", "Southwest"], 5)
+    assert rows[("2022-03-04", "QAA")] == (["Kite", "Kite", "Lark", "Moth", "Moth"], 5)
 
 
 # Deliberately damaged lines, made up for the test: header, empty origin, short,
@@ -184,10 +183,22 @@ def test_ranked_and_first_ten(spark):
     df = lines_df(spark, MIXED)
     ranked = [tuple(r) for r in log_reports.airline_pairs_ranked_by_count(df).orderBy("pair_rank").collect()]
     assert ranked == [
-        (1, "American", "Southwest", 5),
-        (2, "Delta", "Hawaiian", 2),
-        (3, "American", "Delta", 1),
-        (4, "Delta", "Southwest", 1),
+        (1, "Kite", "Moth", 2),
+        (2, "Lark", "Newt", 2),
+        (3, "Kite", "Lark", 1),
+        (4, "Kite", "Newt", 1),
+        (5, "Lark", "Moth", 1),
     ]
     first = [tuple(r) for r in log_reports.first_ten_airline_pairs(df, n=2).orderBy("list_position").collect()]
-    assert first == [(1, "American", "Delta", 1), (2, "American", "Southwest", 5)]
+    assert first == [(1, "Kite", "Lark", 1), (2, "Kite", "Moth", 2)]
+    whole = [tuple(r) for r in log_reports.sorted_airline_pairs(df).orderBy("list_position").collect()]
+    assert whole[:2] == first
+    assert whole[2:] == [(3, "Kite", "Newt", 1), (4, "Lark", "Moth", 1), (5, "Lark", "Newt", 2)]
+
+
+def test_a_very_long_quoted_field_is_read(spark):
+    name = "x," + "y" * 1_000_000
+    doubled = 'a""' * 100_000
+    df = lines_df(spark, [f'2022-03-04,"{name}",QAA', f'2022-03-04,"{doubled}",QAA'])
+    read = [r.airline for r in log_reports.clean_log(df).orderBy("line_id").collect()]
+    assert read == [name, 'a"' * 100_000]

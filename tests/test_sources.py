@@ -88,21 +88,3 @@ def test_timestamps_keep_the_whole_last_day(spark):
         [(dt.datetime(2021, 11, 30, 18, 0), True)], "FlightDate timestamp, Diverted boolean"
     )
     assert R.filter_flag_in_date_range(df, "Diverted", "2021-11-20", "2021-11-30").count() == 1
-
-
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from contrail.sources.tables import spread_small_input
-
-    one_task = spark.range(100).coalesce(1)
-    assert spread_small_input(one_task).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(200)
-    assert spread_small_input(many).rdd.getNumPartitions() == 200
-
-
-def test_broadcast_only_under_the_row_limit(spark):
-    from contrail.operators.joins import broadcast_if_small
-
-    side = spark.range(10)
-    _, small = broadcast_if_small(side, max_rows=10)
-    _, large = broadcast_if_small(side, max_rows=9)
-    assert small and not large

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from contrail.operators.log_lines import parse_flight_lines
 from contrail.plans import log_reports, revisions
 from contrail.session import work_path
 from contrail.sources.schemas import CORRECTIONS_SCHEMA, FLIGHTS_SCHEMA
-from contrail.streaming import correction_upsert, pair_counts
+from contrail.streaming import correction_upsert, daily_pairs, pair_counts
 
 
 def lines_df(spark, lines, start=1):
@@ -18,9 +20,9 @@ def lines_df(spark, lines, start=1):
 
 # Made-up log lines in three micro-batches, one of them blank.
 BATCHES = [
-    ["2021-12-10,Southwest,IAH", "2021-12-10,American,IAH", "2021-12-10,Delta,IAH", "2021-12-11,Delta,LGA"],
-    ["2021-12-10,Southwest,IAH", "2021-12-11,Hawaiian,LGA", "2021-12-11,Hawaiian,LGA", ""],
-    ["2021-12-10,American,IAH", "2021-12-10,American,IAH", "2021-12-11,Delta,LGA", "2021-12-12,Solo,ZZZ"],
+    ["2022-07-01,Kite,QAA", "2022-07-01,Lark,QAA", "2022-07-02,Moth,QBB"],
+    ["2022-07-01,Lark,QAA", "2022-07-02,Newt,QBB", "", "2022-07-02,Newt,QBB"],
+    ["2022-07-01,Kite,QAA", "2022-07-02,Moth,QBB", "2022-07-01,Moth,QAA"],
 ]
 
 
@@ -72,3 +74,54 @@ def test_correction_upsert_is_order_free_and_replay_safe(spark):
     assert got == want
     alpha = [r for r in got if r[2] == "Alpha"]
     assert all(r[7] is True and r[10] == 999.0 for r in alpha)
+
+
+def test_an_interrupted_first_copy_is_made_again(spark):
+    d = dt.date
+    rows = [flight(d(2021, 9, 1), "Alpha", 1, "AAA"), flight(d(2021, 10, 5), "Beta", 2, "BBB")]
+    root = work_path(spark, "test_first_copy")
+    correction_upsert.write_base(spark.createDataFrame(rows, FLIGHTS_SCHEMA), f"{root}/base")
+    # One of two months was copied before the stop.
+    part = spark.read.parquet(f"{root}/base").filter("flight_month = 9")
+    correction_upsert.write_partitioned(part, f"{root}/state/current", correction_upsert.MONTH)
+    for _ in range(2):
+        correction_upsert.start_current(spark, f"{root}/base", f"{root}/state")
+        assert correction_upsert.read_corrected_flights(spark, f"{root}/state").count() == 2
+
+
+def test_state_before_the_first_batch_is_empty(spark):
+    state = work_path(spark, "test_empty_state")
+    assert pair_counts.read_pair_counts(spark, state).count() == 0
+    assert daily_pairs.read_daily_pairs(spark, state).count() == 0
+
+
+def test_state_that_cannot_be_read_is_an_error(spark):
+    state = work_path(spark, "test_damaged_state")
+    # Deliberately not a Parquet file, made up for the test.
+    spark.createDataFrame([("text",)], "value string").write.text(f"{state}/pair_deltas/deltas/epoch=0")
+    with pytest.raises(Exception):
+        pair_counts.read_pair_counts(spark, state).collect()
+
+
+def test_daily_pairs_count_every_on_time_line(spark):
+    """A delivery day spread over three batches, and one line dated years ahead."""
+    # Made-up deliveries: (file date, lines).
+    deliveries = [
+        ("2022-01-08", ["2022-01-01,Kite,QAA", "2031-05-05,Kite,QAA"]),
+        ("2022-01-08", ["2022-01-08,Kite,QAA", "2022-01-08,Lark,QAA"]),
+        ("2022-01-08", ["2022-01-01,Lark,QAA"]),
+        ("2022-01-09", ["2022-01-01,Moth,QAA"]),
+        ("2022-01-20", ["2022-01-20,Moth,QAA"]),
+    ]
+    state, everything = work_path(spark, "test_daily_pairs"), []
+    for epoch, (day, lines) in enumerate(deliveries):
+        rows = [(10 * epoch + i, f"flight_log/part{epoch}/{day}.txt", line) for i, line in enumerate(lines)]
+        everything += rows
+        batch = spark.createDataFrame(rows, "line_id long, source_file string, line string")
+        daily_pairs.add_on_time_lines(batch, epoch, state, snapshot_every=2)
+        if epoch == 2:
+            assert daily_pairs.read_daily_pairs(spark, state).count() == 0
+    got = sorted(map(tuple, daily_pairs.read_daily_pairs(spark, state).collect()))
+    log = spark.createDataFrame(everything, "line_id long, source_file string, line string")
+    assert got == sorted(map(tuple, log_reports.daily_pair_counts_with_lateness(log).collect()))
+    assert got == [(dt.date(2022, 1, 1), "Kite", "Lark", 1), (dt.date(2022, 1, 8), "Kite", "Lark", 1)]
