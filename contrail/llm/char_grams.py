@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 _RICHNESS = (1 << 18) + (1 << 12) + (1 << 6)
 TABLE_SIZE = _RICHNESS + (1 << 12)
 _CODE_POINTS = 0x110000
+_SLICES = 32
 
 
 def letter_symbols() -> np.ndarray:
@@ -82,8 +83,11 @@ def labelled_grams(
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, label``. The sample
     is chosen by a hash of the id; whole texts are read inside the tasks.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.dropna().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
+    turn = F.xxhash64("doc_id")
+    # Each label is dealt into slices, so that one that most rows have is not sorted in one task.
+    order = Window.partitionBy("label", F.pmod(turn, F.lit(_SLICES))).orderBy(turn, "doc_id")
+    chosen = labels.dropna().withColumn("place", F.row_number().over(order))
+    chosen = chosen.filter(F.col("place") <= max(per_label // _SLICES, 1))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marker = GramMarker(symbols, richness)

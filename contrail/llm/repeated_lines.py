@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.sources.writers import stored
 
 MIN_WORDS = 50
 _WINDOW_COLUMNS = ("fingerprint", "at", "content", "first", "last")
@@ -125,7 +125,8 @@ def remove_repeated_passages(
     count as one document and stay equal.
     """
     version = F.xxhash64(F.col(text_col))
-    spans = repeated_passages(docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text")), min_words)
+    named = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+    spans = repeated_passages(named, min_words)
     spans = stored(spans, "repeated_passages").select(
         F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")
     )
@@ -141,7 +142,8 @@ def remove_repeated_passages(
             names=["text", "removed"],
         )
 
-    joined = docs.join(spans, docs[id_col].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+    # The ranges are hashed per partition, so that long texts are dealt but never sorted.
+    joined = docs.join(spans.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
     # Only texts that lose lines are sent to Python.
     joined = joined.withColumn("_cleaned", cleaned(F.when(F.col("_spans").isNotNull(), F.col(text_col)), F.col("_spans")))
     text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.col("_cleaned.text"))

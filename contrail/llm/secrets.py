@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.sources.writers import stored
 
 
 class SecretRule(NamedTuple):
@@ -112,7 +112,7 @@ def scan_versions(
     # One path stands for all copies of a content.
     unseen = paths.groupBy("blob").agg(F.min("path").alias("path"))
     unseen = stored(unseen.join(read_ledger(spark, ledger, version), "blob", "left_anti"), "unseen_contents")
-    c, u = contents.alias("c"), unseen.alias("u")
+    c, u = contents.alias("c"), unseen.hint("shuffle_hash").alias("u")
     new = c.join(u, F.col("c.path").eqNullSafe(F.col("u.path")) & (F.col("c.blob") == F.col("u.blob")), "left_semi")
     scanned = new.select("blob", secret_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
     # The same path can hold a content twice.

@@ -16,7 +16,7 @@ from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality_model import score_quality
 from contrail.llm.repeated_lines import remove_repeated_passages
-from contrail.llm.storage import stored
+from contrail.sources.writers import stored
 from contrail.llm.tokens import tokenizer_json
 from contrail.llm.words import word_count
 from contrail.sources.tables import read_table
@@ -38,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     """Keeps the document with the smallest id of each group of near copies."""
     groups = near_duplicate_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component")))
     kept = stored(groups.select(F.col("doc_id").alias("kept")), "kept_documents")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     mixed = fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     copies = mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
     copies = stored(copies, "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken"]))
+    taken = docs.join(copies.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(copies["taken"]))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
