@@ -69,13 +69,12 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = secrets.scan_versions(docs, work_path(spark, "secret_ledger"))
     base = F.filter("spans", lambda s: s["rule"] < len(secrets.BASE_RULES))
-    counts = {
-        f"n_{rule.kind}": F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
-        for rule in secrets.BASE_RULES
-    }
+    counts = [
+        secrets.count_spans(F.col("spans"), rule.kind).alias(f"n_{rule.kind}") for rule in secrets.BASE_RULES
+    ]
     return found.select(
         "doc_id",
-        *[count.alias(name) for name, count in counts.items()],
+        *counts,
         F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )

@@ -120,6 +120,11 @@ def scan_versions(
     return paths.join(read_ledger(spark, ledger, version), "blob").select(F.col("path").alias(path_col), "blob", "spans")
 
 
+def count_spans(spans: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
