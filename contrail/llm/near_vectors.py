@@ -105,7 +105,7 @@ def nearest_vectors(
 
     def search(data: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
         if data.empty or asks.empty:
-            return pd.DataFrame({"vector": [], "found": []})
+            return pd.DataFrame({"vector": [], "found": []}, dtype=object)
         data = data.sort_values("ids", key=lambda ids: ids.str[0])
         known, wanted = (np.stack(side["vector"]).astype(float) for side in (data, asks))
         ids = data["ids"].to_numpy()
