@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.tokens import token_count
+from contrail.sources.writers import stored
 
 BLOCK = 1024  # lengths per partial sum
 
@@ -36,6 +37,7 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
     the blocks, so no task sees the whole histogram.
     """
     tokens = F.col("n_tokens") * F.col("documents")
+    histogram = stored(histogram, "length_histogram")  # read twice, encoded once
     rows = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).withColumn("tokens", tokens)
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
