@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import (
     batch_jobs,
+    connections,
     csv_ingest,
     flight_reports,
+    flights_store,
     log_reports,
     network,
     reconciliation,
@@ -29,6 +31,7 @@ from contrail.sources.tables import (
     read_flight_log,
     read_flights,
 )
+from contrail.sources.writers import stored
 
 # --- the flight log ---------------------------------------------------------
 
@@ -325,3 +328,27 @@ def corrected_flight_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.flight_correction_audit(read_flights(spark, folder), read_corrections(spark, folder))
+
+
+def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return connections.one_stop_connections(read_flights(spark, folder))
+
+
+def clean_flights_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the cleaned flights table and returns it."""
+    cleaned = reference_checks.clean_flights_table(
+        read_flights(spark, folder), read_airlines(spark, folder), read_airports(spark, folder)
+    )
+    return stored(cleaned, "clean_flights")
+
+
+def refresh_flights_store(
+    spark: SparkSession, folder: str, store: str | None = None, files_per_run: int | None = None
+) -> DataFrame:
+    """Brings a stored flights table up to date and returns it; without ``store`` a new one is made."""
+    store = store or work_path(spark, "flights_store")
+    lines, corrections = read_flight_csv_lines(spark, folder), read_corrections(spark, folder)
+    flights_store.start_flights_store(store, read_flights(spark, folder))
+    while flights_store.refresh_flights_store(store, lines, corrections, files_per_run) and files_per_run:
+        pass
+    return flights_store.read_flights_store(spark, store)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.text import normalize_name
 from contrail.sources.schemas import FLIGHT_COLUMNS
 
 
@@ -64,6 +65,31 @@ def unknown_flight_references(flights: DataFrame, airlines: DataFrame, airports:
     )
 
 
+def clean_flights_table(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights with standard airline and city names, the month of their date, and each row once.
+
+    Airline names match in any case and with white space around them, cities by
+    airport code; what the references don't know stays as it is. Of several
+    matches the one with the smallest id decides. Cleaning twice changes nothing.
+    """
+    names = airlines.groupBy(normalize_name("name").alias("_name")).agg(F.min_by("name", "airline_id").alias("_airline"))
+    cities = airports.groupBy(F.col("code").alias("_code")).agg(F.min_by("city_name", "airport_id").alias("_city"))
+    origins = cities.select(F.col("_code").alias("_o"), F.col("_city").alias("_origin_city"))
+    dests = cities.select(F.col("_code").alias("_d"), F.col("_city").alias("_dest_city"))
+    known = (
+        flights.join(names, normalize_name("Airline") == F.col("_name"), "left")
+        .join(origins, F.col("Origin") == F.col("_o"), "left")
+        .join(dests, F.col("Dest") == F.col("_d"), "left")
+    )
+    standard = {
+        "Month": F.coalesce(F.month("FlightDate"), "Month"),
+        "Airline": F.coalesce("_airline", "Airline"),
+        "OriginCityName": F.coalesce("_origin_city", "OriginCityName"),
+        "DestCityName": F.coalesce("_dest_city", "DestCityName"),
+    }
+    return known.select(*[standard.get(c, F.col(c)).alias(c) for c in FLIGHT_COLUMNS]).distinct()
+
+
 # Reference SQL (DuckDB) over views ``flights``, ``airlines`` and ``airports``.
 UNKNOWN_FLIGHT_REFERENCES_SQL = """
 SELECT 'airline' AS kind, Airline AS value, count(*) AS row_count FROM flights
@@ -84,3 +110,13 @@ FROM flights f
 LEFT JOIN (SELECT name, min(code) AS airline_code FROM airlines GROUP BY 1) al ON f.Airline = al.name
 LEFT JOIN (SELECT code, min(airport_id) AS airport_id FROM airports GROUP BY 1) o ON f.Origin = o.code
 LEFT JOIN (SELECT code, min(airport_id) AS airport_id FROM airports GROUP BY 1) d ON f.Dest = d.code"""
+
+
+CLEAN_FLIGHTS_TABLE_SQL = r"""
+WITH al AS (SELECT lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS k, arg_min(name, airline_id) AS name FROM airlines GROUP BY 1),
+ap AS (SELECT code, arg_min(city_name, airport_id) AS city FROM airports GROUP BY 1)
+SELECT DISTINCT f.* REPLACE (
+  CAST(coalesce(month(FlightDate), Month) AS INTEGER) AS Month, coalesce(al.name, Airline) AS Airline,
+  coalesce(o.city, OriginCityName) AS OriginCityName, coalesce(d.city, DestCityName) AS DestCityName)
+FROM flights f LEFT JOIN al ON lower(regexp_replace(f.Airline, '^\s+|\s+$', '', 'g')) = al.k
+LEFT JOIN ap o ON f.Origin = o.code LEFT JOIN ap d ON f.Dest = d.code"""

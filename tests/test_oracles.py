@@ -12,8 +12,10 @@ from compare import assert_same_rows
 from contrail import jobs
 from contrail.plans import (
     batch_jobs,
+    connections,
     csv_ingest,
     flight_reports,
+    flights_store,
     log_reports,
     network,
     reconciliation,
@@ -23,11 +25,16 @@ from contrail.plans import (
 
 
 def _cases():
-    for module in (log_reports, flight_reports, reference_checks, revisions, csv_ingest, batch_jobs, network, reconciliation):
+    modules = (
+        log_reports, flight_reports, reference_checks, revisions, csv_ingest, batch_jobs, network, reconciliation,
+        connections,
+    )
+    for module in modules:
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
                 yield pytest.param(getattr(jobs, query), getattr(module, name), id=query)
+    yield pytest.param(jobs.refresh_flights_store, flights_store.REFRESH_FLIGHTS_STORE_SQL, id="refresh_flights_store")
 
 
 CASES = list(_cases())
