@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.rows import set_aside
 from contrail.sources.writers import stored
 
 MIN_WORDS = 50
@@ -122,14 +123,13 @@ def remove_repeated_passages(
     Documents are ordered by id; the first copy of a passage stays. Every row
     and column is kept: a document that only repeats others ends with an
     empty text, a NULL text stays NULL. Rows that are equal in id and text
-    count as one document and stay equal.
+    count as one document and stay equal. A column ``removed_lines`` that
+    ``docs`` already has is replaced.
     """
     version = F.xxhash64(F.col(text_col))
     named = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
-    spans = repeated_passages(named, min_words)
-    spans = stored(spans, "repeated_passages").select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")
-    )
+    spans = stored(repeated_passages(named, min_words), "repeated_passages")
+    spans = spans.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
 
     @F.arrow_udf("struct<text: string, removed: long>")
     def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -142,12 +142,12 @@ def remove_repeated_passages(
             names=["text", "removed"],
         )
 
+    rows, back = set_aside(docs.drop("removed_lines"), id_col, text_col)
     # The ranges are hashed per partition, so that long texts are dealt but never sorted.
-    joined = docs.join(spans.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (version == F.col("_version"))
+    joined = rows.join(spans.hint("shuffle_hash"), same, "left")
     # Only texts that lose lines are sent to Python.
     joined = joined.withColumn("_cleaned", cleaned(F.when(F.col("_spans").isNotNull(), F.col(text_col)), F.col("_spans")))
     text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.col("_cleaned.text"))
     removed = F.when(F.col("_spans").isNull(), 0).otherwise(F.col("_cleaned.removed"))
-    return joined.withColumns({text_col: text, "removed_lines": removed.cast("long")}).drop(
-        "_id", "_version", "_spans", "_cleaned"
-    )
+    return joined.withColumns({text_col: text, "removed_lines": removed.cast("long")}).select(*back, "removed_lines")

@@ -2,7 +2,10 @@
 
 Every stage takes ``(spark, docs, folder)``, works on all documents that the one
 before kept, and returns the columns of ``documents``; the last one returns
-the pieces of the packed sequences.
+the pieces of the packed sequences. Any further columns are carried along,
+whatever their names. NULL and empty texts are documents like any other, and
+repeated rows stay repeated unless a stage says otherwise. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -16,22 +19,25 @@ from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality_model import score_quality
 from contrail.llm.repeated_lines import remove_repeated_passages
-from contrail.sources.writers import stored
+from contrail.llm.rows import set_aside
 from contrail.llm.tokens import tokenizer_json
 from contrail.llm.words import word_count
 from contrail.sources.tables import read_table
+from contrail.sources.writers import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    return score_quality(docs, quality_labels(spark, folder)).filter("score >= 0.5").drop("score")
+    rows, columns = set_aside(docs, "doc_id", "text")
+    return score_quality(rows, quality_labels(spark, folder)).filter("score >= 0.5").select(*columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes passages that an earlier document has; ``n_chars`` follows the text."""
-    cleaned = remove_repeated_passages(docs)
+    rows, columns = set_aside(docs, "doc_id", "text", "n_chars")
+    cleaned = remove_repeated_passages(rows)
     length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length.cast("long")).drop("removed_lines")
+    return cleaned.withColumn("n_chars", length.cast("long")).select(*columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     mixed = fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     copies = mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
     copies = stored(copies, "copies")
-    taken = docs.join(copies.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(copies["taken"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows, columns = set_aside(docs, "doc_id")
+    taken = rows.join(copies.hint("shuffle_hash"), rows["doc_id"].eqNullSafe(copies["taken"]))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
