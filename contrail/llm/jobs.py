@@ -13,7 +13,7 @@ from contrail.llm import (
     packing,
     quality_model,
     quality_rules,
-    repeated_lines,
+    repeated_passages,
     secrets,
     token_counts,
 )
@@ -92,7 +92,7 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document has."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return repeated_lines.remove_repeated_passages(docs)
+    return repeated_passages.remove_repeated_passages(docs)
 
 
 def count_tokens_by_context(spark: SparkSession, folder: str) -> DataFrame:

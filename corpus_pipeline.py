@@ -18,7 +18,7 @@ from contrail.llm.mixing import fair_mix
 from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality_model import score_quality
-from contrail.llm.repeated_lines import remove_repeated_passages
+from contrail.llm.repeated_passages import remove_repeated_passages
 from contrail.llm.rows import set_aside
 from contrail.llm.tokens import tokenizer_json
 from contrail.llm.words import word_count
@@ -36,7 +36,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Deletes passages that an earlier document has; ``n_chars`` follows the text."""
     rows, columns = set_aside(docs, "doc_id", "text", "n_chars")
     cleaned = remove_repeated_passages(rows)
-    length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast("long")).select(*columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-CLASHES = ["score", "label", "removed_lines", "_id", "_spans", "kept", "taken", "copies", "copy", "others", "size", "id"]
+CLASHES = ["score", "label", "removed_words", "_id", "_spans", "kept", "taken", "copies", "copy", "others", "size", "id"]
 PASSAGE = " ".join(f"shared{i}" for i in range(60))
 
 
