@@ -141,10 +141,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     schema = f"id {id_type}, version long, at long, fingerprint long"
     marks = stored(docs.select("id", "version", "text").mapInArrow(cut, schema), "fingerprints")
-    place = F.struct("id", "version", "at")
-    first = marks.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("other"))
-    shared = ~(F.col("first.id").eqNullSafe(F.col("other.id")) & (F.col("first.version") == F.col("other.version")))
-    first = first.filter(shared).groupBy(F.col("first.id").alias("_id"), F.col("first.version").alias("_version"))
+    document = F.xxhash64("id", "version")
+    shared = marks.groupBy("fingerprint").agg(F.min(document).alias("one"), F.max(document).alias("other"))
+    shared = stored(shared.filter("one <> other").select("fingerprint"), "shared_fingerprints")
+    marks = stored(marks.join(shared.hint("shuffle_hash"), "fingerprint", "left_semi"), "shared_places")
+    first = marks.groupBy("fingerprint").agg(F.min(F.struct("id", "version", "at")).alias("first"))
+    first = first.groupBy(F.col("first.id").alias("_id"), F.col("first.version").alias("_version"))
     first = stored(first.agg(F.collect_list(F.struct("fingerprint", "first.at")).alias("marks")), "first_places")
 
     @F.arrow_udf("array<struct<fingerprint: long, at: long, before: binary, after: binary>>")
