@@ -5,27 +5,26 @@ occurs in an earlier document. All copies but the first document's are deleted;
 what a document repeats of itself stays. Passages may begin and end anywhere in a
 line, so words and not lines are compared.
 
-The method is winnowing (Schleimer et al., "Winnowing: Local Algorithms for
-Document Fingerprinting", 2003):
-
-1. every short run of words is hashed, and the smallest hash of each window of
-   neighbouring runs is a fingerprint. Windows are so wide that two copies of a
-   passage always share one;
-2. fingerprints are joined with the first position that has them;
-3. each match is extended both ways, word by word. The first position sends
-   along short hashes of the words around it, as far as the next fingerprint can
-   be;
-4. matches that overlap are put together, and what then has ``min_words`` words is
-   deleted.
-
-A position is matched with the first one only, never with all others, so a
+A word is deleted if it stands in a window of ``min_words`` words that an earlier
+document has. Hashing every window of the corpus into a table would be costly, so
+winnowing (Schleimer et al., "Winnowing: Local Algorithms for Document
+Fingerprinting", 2003) first finds the windows that can have a copy:
+
+1. every short run of words is hashed, and the smallest hash in a window is the
+   window's fingerprint. Neighbouring windows mostly have the same one, and
+   copies of a window always do;
+2. only windows whose fingerprint another document has are hashed whole;
+3. the first document of each window hash keeps the window, all others lose it.
+
+A window is compared with the first document only, never with all others, so a
 passage that a third of all documents share costs a few rows per copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,11 @@ from contrail.sources.writers import stored
 
 MIN_WORDS = 50
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_CODES = np.frombuffer(hashlib.shake_128(b"words").digest(8 * 256), "<u8").astype(np.uint64)
+_CODES[list(b" \t\n\v\f\r")] = 0
+_BLOCK = 1 << 16  # bytes hashed at once, as their codes take many times the memory
 
 
 def run_length(min_words: int) -> int:
@@ -46,63 +49,65 @@ def run_length(min_words: int) -> int:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    from xxhash import xxh64_intdigest
-
-    words = text.split()
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    """One hash per word: the sum of its bytes' codes, each times a power for its place."""
+    blocks, done = [], 0
+    while done < len(text):
+        space = _SPACE.search(text, done + _BLOCK)
+        end = space.start() if space else len(text)
+        codes = _CODES[np.frombuffer(text, np.uint8, end - done, done)]
+        inside = codes != 0
+        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if len(starts):
+            sizes = np.diff(starts, append=len(codes))
+            powers = np.full(sizes.max(), _MIX)
+            places = np.arange(starts[0], len(codes)) - np.repeat(starts, sizes)
+            codes = codes[starts[0] :] * np.multiply.accumulate(powers)[places]
+            blocks.append(np.add.reduceat(codes, starts - starts[0]))
+        done = end
+    return np.concatenate(blocks) if blocks else np.empty(0, np.uint64)
 
 
-def _sliding(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest value of every ``width`` neighbours."""
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value of every ``width`` neighbours."""
     size = 1
     while 2 * size <= width:
-        values, size = choose(values[:-size], values[size:]), 2 * size
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
     rest = width - size
-    return choose(values[:-rest], values[rest:]) if rest else values
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left ^ (left >> np.uint64(31))) * _MIX + right
 
 
 def fingerprints(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the runs that are the smallest of a window."""
+    """The fingerprint of every window of ``min_words`` words, and the hashes of all runs."""
     length = run_length(min_words)
     if len(words) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     runs, step = words, 1
     while step < length:
-        left = runs[:-step]
-        runs, step = (left ^ (left >> np.uint64(31))) * _MIX + runs[step:], 2 * step
-    window = min_words - length + 1
-    outside = np.zeros(window - 1, np.uint64)
-    least = np.concatenate([outside, _sliding(np.minimum, runs, window), outside])
-    chosen = _sliding(np.maximum, least, window) == runs
-    # Where one word is repeated all runs are equal; some of them are enough.
-    chosen[1:] &= (runs[1:] != runs[:-1]) | (np.arange(1, len(runs)) % max(window // 2, 1) == 0)
-    at = np.flatnonzero(chosen)
-    return at, runs[at].view(np.int64)
-
-
-def _surroundings(words: np.ndarray, at: np.ndarray, min_words: int, outside: int) -> tuple[np.ndarray, np.ndarray]:
-    """Short hashes of the words before and after the runs at some positions, one row each."""
+        runs, step = _joined(runs[:-step], runs[step:]), 2 * step
+    return _sliding_least(runs, min_words - length + 1).view(np.int64), runs
+
+
+def window_hashes(runs: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
+    """A hash of every whole window, from the hashes of runs that cover it."""
     length = run_length(min_words)
-    reach = np.arange(min_words - length)
-    edge = np.full(len(reach), outside, np.uint16)
-    short = np.concatenate([edge, words.astype(np.uint16) | np.uint16(2), edge])
-    return short[at[:, None] + reach], short[at[:, None] + len(reach) + length + reach]
-
-
-def repeated_ranges(words: np.ndarray, matches: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Word ranges that the extended ``matches`` (``at, before, after``) cover together."""
-    at = np.array([m["at"] for m in matches])
-    sides = _surroundings(words, at, min_words, outside=1)
-    first = [np.frombuffer(b"".join(m[side] for m in matches), "<u2").reshape(len(at), -1) for side in ("before", "after")]
-    before = np.cumprod((sides[0] == first[0])[:, ::-1], axis=1).sum(1)
-    after = np.cumprod(sides[1] == first[1], axis=1).sum(1)
-    ranges: list[tuple[int, int]] = []
-    for start, end in sorted(zip((at - before).tolist(), (at + run_length(min_words) + after).tolist(), strict=True)):
-        if ranges and start < ranges[-1][1]:
-            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
-        else:
-            ranges.append((start, end))
-    return [(start, end) for start, end in ranges if end - start >= min_words]
+    last = min_words - length
+    count = len(runs) - last
+    hashes = runs[:count]
+    for at in [*range(length, last, length), last]:
+        hashes = _joined(hashes, runs[at : at + count])
+    return hashes.view(np.int64)
+
+
+def word_ranges(windows: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Word ranges that windows cover together, from the positions of their first words."""
+    windows = np.unique(windows)
+    gaps = np.flatnonzero(np.diff(windows) > min_words)
+    starts, ends = windows[[0, *(gaps + 1)]], windows[[*gaps, -1]] + min_words
+    return list(zip(starts.tolist(), ends.tolist(), strict=True))
 
 
 def drop_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
@@ -120,53 +125,56 @@ def drop_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[done:]])
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``id, version, matches``: fingerprints that occurred before, for documents that have any.
+def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``id, version, windows``: where windows begin that occurred before, for documents that have any.
 
     ``docs`` has ``id, version, text``; ``version`` tells apart rows with the same id.
     """
     id_type = docs.schema["id"].dataType.simpleString()
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
-                found = [fingerprints(word_hashes(t.as_py() or b""), min_words) for t in part.column(2).cast(pa.binary())]
-                owner = pa.array(np.repeat(np.arange(len(part)), [len(at) for at, _ in found]))
-                columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+                found = [
+                    np.unique(fingerprints(word_hashes(t.as_py() or b""), min_words)[0])
+                    for t in part.column(2).cast(pa.binary())
+                ]
+                owner = pa.array(np.repeat(np.arange(len(part)), [len(own) for own in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(owner), part.column(1).take(owner), *map(pa.array, columns)],
-                    names=["id", "version", "at", "fingerprint"],
+                    [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.concatenate(found))],
+                    names=["id", "version", "fingerprint"],
                 )
 
-    schema = f"id {id_type}, version long, at long, fingerprint long"
-    marks = stored(docs.select("id", "version", "text").mapInArrow(cut, schema), "fingerprints")
+    schema = f"id {id_type}, version long, fingerprint long"
+    marks = stored(docs.select("id", "version", "text").mapInArrow(mark, schema), "fingerprints")
     document = F.xxhash64("id", "version")
     shared = marks.groupBy("fingerprint").agg(F.min(document).alias("one"), F.max(document).alias("other"))
     shared = stored(shared.filter("one <> other").select("fingerprint"), "shared_fingerprints")
-    marks = stored(marks.join(shared.hint("shuffle_hash"), "fingerprint", "left_semi"), "shared_places")
-    first = marks.groupBy("fingerprint").agg(F.min(F.struct("id", "version", "at")).alias("first"))
-    first = first.groupBy(F.col("first.id").alias("_id"), F.col("first.version").alias("_version"))
-    first = stored(first.agg(F.collect_list(F.struct("fingerprint", "first.at")).alias("marks")), "first_places")
-
-    @F.arrow_udf("array<struct<fingerprint: long, at: long, before: binary, after: binary>>")
-    def around(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        done = []
-        for text, own in zip(texts.cast(pa.binary()), marks.to_pylist(), strict=True):
-            sides = _surroundings(word_hashes(text.as_py()), np.array([m["at"] for m in own]), min_words, outside=0)
-            done.append([m | {"before": b.tobytes(), "after": a.tobytes()} for m, b, a in zip(own, *sides, strict=True)])
-        kind = pa.struct({"fingerprint": pa.int64(), "at": pa.int64(), "before": pa.binary(), "after": pa.binary()})
-        return pa.array(done, pa.list_(kind))
+    marks = marks.join(shared.hint("shuffle_hash"), "fingerprint", "left_semi")
+    marks = marks.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
+    marks = marks.agg(F.collect_set("fingerprint").alias("marks"))
+    # Numbers in the order of the documents, so that the first one is found with plain numbers.
+    marks = stored(marks.orderBy("_id", "_version").withColumn("number", F.monotonically_increasing_id()), "marked_documents")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, text, own in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
+                least, runs = fingerprints(word_hashes(text.as_py()), min_words)
+                at = np.flatnonzero(np.isin(least, own.values.to_numpy()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), number.as_py())), pa.array(at), pa.array(window_hashes(runs, min_words)[at])],
+                    names=["number", "at", "window"],
+                )
 
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    origins = docs.join(first.hint("shuffle_hash"), same).select("_id", "_version", F.explode(around("text", "marks")).alias("m"))
-    # Rows that are equal in id and text give the same origin.
-    origins = origins.groupBy(F.col("m.fingerprint").alias("fingerprint")).agg(
-        F.min(F.struct("_id", "_version", "m.at", "m.before", "m.after")).alias("first")
-    )
-    origins = stored(origins.select("fingerprint", "first._id", "first._version", "first.before", "first.after"), "origins")
-    later = marks.join(origins, "fingerprint").filter(~same)
-    return later.groupBy("id", "version").agg(F.collect_set(F.struct("at", "before", "after")).alias("matches"))
+    windows = docs.join(marks.hint("shuffle_hash"), same).select("number", "text", "marks")
+    windows = stored(windows.mapInArrow(cut, "number long, at long, window long"), "windows")
+    first = windows.groupBy("window").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    first = stored(first.filter("first < last").select("window", "first"), "first_windows")
+    later = windows.join(first.hint("shuffle_hash"), "window").filter("number > first")
+    later = later.groupBy("number").agg(F.collect_set("at").alias("windows"))
+    return marks.join(later, "number").select(F.col("_id").alias("id"), F.col("_version").alias("version"), "windows")
 
 
 def remove_repeated_passages(
@@ -182,25 +190,25 @@ def remove_repeated_passages(
     """
     version = F.xxhash64(F.col(text_col))
     named = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
-    found = stored(repeated_passages(named, min_words), "repeated_passages")
-    found = found.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("matches").alias("_matches"))
+    found = stored(repeated_windows(named, min_words), "repeated_windows")
+    found = found.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("windows").alias("_windows"))
 
     @F.arrow_udf("struct<text: string, removed: long>")
-    def cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    def cleaned(texts: pa.Array, windows: pa.Array) -> pa.Array:
         done, removed = [], []
-        for text, own in zip(texts.cast(pa.binary()), matches, strict=True):
-            text, own = text.as_py(), own.as_py()
-            ranges = repeated_ranges(word_hashes(text), own, min_words) if own else []
+        for text, own in zip(texts.cast(pa.binary()), windows, strict=True):
+            text = text.as_py()
+            ranges = word_ranges(own.values.to_numpy(), min_words) if own.is_valid else []
             done.append(text and drop_words(text, ranges).decode())
             removed.append(sum(end - start for start, end in ranges))
         return pa.StructArray.from_arrays([pa.array(done, pa.string()), pa.array(removed, pa.int64())], names=["text", "removed"])
 
     rows, back = set_aside(docs.drop("removed_words"), id_col, text_col)
-    # The matches are hashed per partition, so that long texts are dealt but never sorted.
+    # The windows are hashed per partition, so that long texts are dealt but never sorted.
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (version == F.col("_version"))
     joined = rows.join(found.hint("shuffle_hash"), same, "left")
-    # Only texts with matches are sent to Python.
-    joined = joined.withColumn("_cleaned", cleaned(F.when(F.col("_matches").isNotNull(), F.col(text_col)), F.col("_matches")))
-    text = F.when(F.col("_matches").isNull(), F.col(text_col)).otherwise(F.col("_cleaned.text"))
-    removed = F.when(F.col("_matches").isNull(), 0).otherwise(F.col("_cleaned.removed"))
+    # Only texts with repeated windows are sent to Python.
+    joined = joined.withColumn("_cleaned", cleaned(F.when(F.col("_windows").isNotNull(), F.col(text_col)), F.col("_windows")))
+    text = F.when(F.col("_windows").isNull(), F.col(text_col)).otherwise(F.col("_cleaned.text"))
+    removed = F.when(F.col("_windows").isNull(), 0).otherwise(F.col("_cleaned.removed"))
     return joined.withColumns({text_col: text, "removed_words": removed.cast("long")}).select(*back, "removed_words")
