@@ -90,7 +90,7 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier document has."""
+    """Every document without the passages of 50 words or more that occur before."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(docs)
 

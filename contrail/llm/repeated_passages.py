@@ -1,20 +1,22 @@
 """Removing passages that repeat across a corpus.
 
 A passage counts as repeated when a run of at least ``min_words`` words
-occurs in an earlier document. All copies but the first document's are deleted;
-what a document repeats of itself stays. Passages may begin and end anywhere in a
-line, so words and not lines are compared.
+occurs before: in an earlier document, or earlier in the same one without
+overlap. All copies but the first are deleted. Passages may begin and end anywhere
+in a line, so words and not lines are compared.
 
-A word is deleted if it stands in a window of ``min_words`` words that an earlier
-document has. Hashing every window of the corpus into a table would be costly, so
+A word is deleted if it stands in a window of ``min_words`` words that occurs
+before. Hashing every window of the corpus into a table would be costly, so
 winnowing (Schleimer et al., "Winnowing: Local Algorithms for Document
 Fingerprinting", 2003) first finds the windows that can have a copy:
 
 1. every short run of words is hashed, and the smallest hash in a window is the
    window's fingerprint. Neighbouring windows mostly have the same one, and
    copies of a window always do;
-2. only windows whose fingerprint another document has are hashed whole;
+2. only windows whose fingerprint another document has, or the same one has again
+   further on, are hashed whole;
 3. the first document of each window hash keeps the window, all others lose it.
+   Each document is also compared with itself.
 
 A window is compared with the first document only, never with all others, so a
 passage that a third of all documents share costs a few rows per copy.
@@ -91,6 +93,24 @@ def fingerprints(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndar
     return _sliding_least(runs, min_words - length + 1).view(np.int64), runs
 
 
+def distinct_fingerprints(least: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint of a document once, and whether windows without overlap have it."""
+    if not len(least):
+        return least, np.empty(0, bool)
+    changes = np.flatnonzero(least[1:] != least[:-1])
+    starts, ends = np.append(0, changes + 1), np.append(changes, len(least) - 1)
+    order = np.argsort(least[starts], kind="stable")
+    values = least[starts[order]]
+    new = np.append(True, values[1:] != values[:-1])
+    return values[new], ends[order[np.append(new[1:], True)]] - starts[order[new]] >= min_words
+
+
+def repeats_itself(hashes: np.ndarray, at: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
+    """Which of a document's windows, given in order, begin after the end of their first copy."""
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return at - at[first[which]] >= min_words
+
+
 def window_hashes(runs: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
     """A hash of every whole window, from the hashes of runs that cover it."""
     length = run_length(min_words)
@@ -137,20 +157,23 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
                 found = [
-                    np.unique(fingerprints(word_hashes(t.as_py() or b""), min_words)[0])
+                    distinct_fingerprints(fingerprints(word_hashes(t.as_py() or b""), min_words)[0], min_words)
                     for t in part.column(2).cast(pa.binary())
                 ]
-                owner = pa.array(np.repeat(np.arange(len(part)), [len(own) for own in found]))
+                owner = pa.array(np.repeat(np.arange(len(part)), [len(own) for own, _ in found]))
+                columns = [np.concatenate(column) for column in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.concatenate(found))],
-                    names=["id", "version", "fingerprint"],
+                    [part.column(0).take(owner), part.column(1).take(owner), *map(pa.array, columns)],
+                    names=["id", "version", "fingerprint", "again"],
                 )
 
-    schema = f"id {id_type}, version long, fingerprint long"
+    schema = f"id {id_type}, version long, fingerprint long, again boolean"
     marks = stored(docs.select("id", "version", "text").mapInArrow(mark, schema), "fingerprints")
     document = F.xxhash64("id", "version")
-    shared = marks.groupBy("fingerprint").agg(F.min(document).alias("one"), F.max(document).alias("other"))
-    shared = stored(shared.filter("one <> other").select("fingerprint"), "shared_fingerprints")
+    shared = marks.groupBy("fingerprint").agg(
+        F.min(document).alias("one"), F.max(document).alias("other"), F.max("again").alias("again")
+    )
+    shared = stored(shared.filter("one <> other or again").select("fingerprint"), "shared_fingerprints")
     marks = marks.join(shared.hint("shuffle_hash"), "fingerprint", "left_semi")
     marks = marks.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
     marks = marks.agg(F.collect_set("fingerprint").alias("marks"))
@@ -162,17 +185,18 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for number, text, own in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
                 least, runs = fingerprints(word_hashes(text.as_py()), min_words)
                 at = np.flatnonzero(np.isin(least, own.values.to_numpy()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), number.as_py())), pa.array(at), pa.array(window_hashes(runs, min_words)[at])],
-                    names=["number", "at", "window"],
-                )
+                hashes = window_hashes(runs, min_words)[at]
+                again = repeats_itself(hashes, at, min_words)
+                columns = [np.full(len(at), number.as_py()), at, hashes, again]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["number", "at", "window", "again"])
 
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     windows = docs.join(marks.hint("shuffle_hash"), same).select("number", "text", "marks")
-    windows = stored(windows.mapInArrow(cut, "number long, at long, window long"), "windows")
+    windows = stored(windows.mapInArrow(cut, "number long, at long, window long, again boolean"), "windows")
     first = windows.groupBy("window").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     first = stored(first.filter("first < last").select("window", "first"), "first_windows")
-    later = windows.join(first.hint("shuffle_hash"), "window").filter("number > first")
+    others = windows.filter("not again").join(first.hint("shuffle_hash"), "window").filter("number > first")
+    later = others.select("number", "at").union(windows.filter("again").select("number", "at"))
     later = later.groupBy("number").agg(F.collect_set("at").alias("windows"))
     return marks.join(later, "number").select(F.col("_id").alias("id"), F.col("_version").alias("version"), "windows")
 
@@ -182,7 +206,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages removed from the text, and ``removed_words``.
 
-    Documents are ordered by id; the first copy of a passage stays. Every row
+    Documents are ordered by id; the first copy of a passage stays, and later
+    ones go, also those in the same document. Every row
     and column is kept: a document that only repeats others ends with an
     empty text, a NULL text stays NULL. Rows that are equal in id and text
     count as one document and stay equal. A column ``removed_words`` that

@@ -33,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deletes passages that an earlier document has; ``n_chars`` follows the text."""
+    """Deletes passages that occur before; ``n_chars`` follows the text."""
     rows, columns = set_aside(docs, "doc_id", "text", "n_chars")
     cleaned = remove_repeated_passages(rows)
     length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
