@@ -41,10 +41,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows that repeat its id and text count once; different texts under one id all stay.
+    """
     groups = near_duplicate_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component")))
-    kept = stored(groups.select(F.col("doc_id").alias("kept")), "kept_documents")
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
+    kept = stored(groups.groupBy(F.col("doc_id").alias("kept")).count(), "kept_documents")
+    once, repeated = kept.filter("count = 1").hint("shuffle_hash"), kept.filter("count > 1")
+    single = docs.join(once, docs["doc_id"].eqNullSafe(once["kept"]), "left_semi")
+    # Only texts whose id repeats are compared, which are few.
+    several = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["kept"]), "left_semi")
+    return single.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,6 +64,14 @@ def test_later_copy_of_a_passage_goes(spark, docs, folder):
 def test_one_of_each_group_of_copies_stays(spark, docs, folder):
     kept = [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()]
     assert 1 in kept and 101 not in kept and 107 in kept and 109 not in kept and 103 in kept
+    assert kept.count(111) == 1 and len(kept) == len(set(kept))
+
+
+def test_different_texts_under_one_id_stay(spark, folder):
+    texts = [good_text(201), good_text(202), good_text(202)]
+    table = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.keep_one_of_near_copies(spark, table, folder).collect()]
+    assert sorted(kept) == sorted(set(texts))
 
 
 def test_all_stages_end_in_whole_documents(spark, folder):
