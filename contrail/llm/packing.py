@@ -24,7 +24,7 @@ from contrail.llm.tokens import WordEncoder
 
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 32  # a seed's rarest terms, by which neighbours are found
+QUERY_TERMS = 32  # a seed's rarest terms, by which neighbours are found; all terms rank them
 K1, B = 1.2, 0.75
 _SEQUENCES_PER_TASK = 33  # bits for a task's sequence numbers
 
@@ -48,17 +48,31 @@ class ShardIndex:
         weight = self._idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
         order = np.argsort(terms, kind="stable")
         self._owner, self._weight = owner[order], weight[order]
-        self._starts = np.searchsorted(terms[order], np.arange(len(frequency) + 1))
+        terms = terms[order]
+        self._starts = np.searchsorted(terms, np.arange(len(frequency) + 1))
+        # Terms of more than an eighth of the documents have a row of weights, which adds up faster than a list.
+        common = np.diff(self._starts) * 8 > len(docs)
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
+        self._rows = np.zeros((common.sum(), len(docs)), np.float32)
+        listed = common[terms]
+        self._rows[self._row[terms[listed]], self._owner[listed]] = self._weight[listed]
+
+    def _postings(self, values: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[:0], *[values[self._starts[t] : self._starts[t + 1]] for t in terms]])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """Unused documents that share one of the seed's rarest terms, best first."""
+        """Unused documents that share one of the seed's rarest terms, best by all its terms first."""
         terms = self._terms[seed]
+        rarest = terms
         if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self._idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        postings = [slice(self._starts[t], self._starts[t + 1]) for t in terms]
-        owner = np.concatenate([self._owner[p] for p in postings])
-        score = np.bincount(owner, np.concatenate([self._weight[p] for p in postings]), len(unused)) * unused
-        found = np.flatnonzero(score)
+            rarest = terms[np.argpartition(-self._idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
+        found = np.zeros(len(unused), bool)
+        found[self._postings(self._owner, rarest)] = True
+        found = np.flatnonzero(found & unused)
+        rows = self._row[terms]
+        listed = terms[rows < 0]
+        score = np.bincount(self._postings(self._owner, listed), self._postings(self._weight, listed), len(unused))
+        score = score + self._rows[rows[rows >= 0]].sum(0)
         return iter(found[np.argsort(-score[found], kind="stable")].tolist())
 
 
