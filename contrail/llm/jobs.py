@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
+    byte_pairs,
+    centroids,
     language_id,
     mixing,
     near_duplicates,
@@ -112,3 +114,25 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     return near_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-pair token ids of every document and the text they decode to, as counts and digests."""
+    definition = byte_pairs.byte_tokenizer_json()
+    docs = read_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", byte_pairs.encode_text(F.col("text"), definition).alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_pairs.decode_ids(F.col("ids"), definition))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, its squared distance to the centroid, and the sums of distances."""
+    assigned, found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    return centroids.with_inertia(assigned, found).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
