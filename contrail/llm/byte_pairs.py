@@ -27,13 +27,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 500_000  # per worker process; about 200 bytes each
-REMEMBERED_PAIRS = 1_000_000  # per worker process; about 100 bytes each
+REMEMBERED_PIECES = 300_000  # per worker process; about 200 bytes each
+REMEMBERED_PAIRS = 500_000  # per worker process; about 100 bytes each
 
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _NEVER = 1 << 62
 
-_codecs: dict[int, BytePairCodec] = {}
+_shared: dict[type, tuple[int, object]] = {}
 
 
 def byte_tokenizer_json(path: str | None = None) -> str:
@@ -86,8 +86,21 @@ def cut_into_pieces(text: str) -> list[str]:
     return _piece_pattern(0x10FFFF if _BEYOND_BASIC.search(text) else 0xFFFF).findall(text)
 
 
-class BytePairCodec:
-    """Encodes and decodes texts as a byte-level tokenizer file defines it."""
+def _token_bytes(vocabulary: dict[str, int]) -> dict[int, bytes]:
+    byte_of = _byte_characters()
+    return {number: bytes(byte_of[c] for c in token) for token, number in vocabulary.items()}
+
+
+def shared[Table](kind: type[Table], definition: str) -> Table:
+    """The tables of this worker process for a tokenizer file; tasks that follow reuse them."""
+    key = hash(definition)
+    if kind not in _shared or _shared[kind][0] != key:
+        _shared[kind] = key, kind(definition)
+    return _shared[kind][1]
+
+
+class BytePairEncoder:
+    """Encodes texts as a byte-level tokenizer file defines it."""
 
     def __init__(self, definition: str) -> None:
         import ahocorasick
@@ -99,7 +112,7 @@ class BytePairCodec:
         if any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added):
             raise ValueError("special tokens that take in white space or need word borders aren't supported")
         byte_of = _byte_characters()
-        tokens = {number: bytes(byte_of[c] for c in token) for token, number in model["vocab"].items()}
+        tokens = _token_bytes(model["vocab"])
         number_of = {token: number for number, token in tokens.items()}
 
         self._sizes = {number: len(token) for number, token in tokens.items()}
@@ -121,23 +134,9 @@ class BytePairCodec:
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(longest_first)})") if added else None
 
-        every = tokens | {number: token.encode() for token, number in self._special.items()}
-        in_order = [every.get(number, b"") for number in range(max(every) + 1)]
-        self._bytes = np.frombuffer(b"".join(in_order), np.uint8)
-        self._offsets = np.cumsum([0, *map(len, in_order)])
-
         self._compatible: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
 
-    @classmethod
-    def shared(cls, definition: str) -> BytePairCodec:
-        """The codec of this worker process; tasks that follow reuse its tables."""
-        key = hash(definition)
-        if key not in _codecs:
-            _codecs.clear()
-            _codecs[key] = cls(definition)
-        return _codecs[key]
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these two again.
 
@@ -208,6 +207,17 @@ class BytePairCodec:
         ]
         return np.frombuffer(b"".join(ids), "<i4")
 
+
+class BytePairDecoder:
+    """Turns token ids back into texts."""
+
+    def __init__(self, definition: str) -> None:
+        parsed = json.loads(definition)
+        every = _token_bytes(parsed["model"]["vocab"]) | {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
+        in_order = [every.get(number, b"") for number in range(max(every) + 1)]
+        self._bytes = np.frombuffer(b"".join(in_order), np.uint8)
+        self._offsets = np.cumsum([0, *map(len, in_order)])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a row of ids; ids without a token give nothing, bytes that aren't UTF-8 give U+FFFD."""
         ids = ids[(ids >= 0) & (ids < len(self._offsets) - 1)]
@@ -223,8 +233,8 @@ def encode_text(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        codec = BytePairCodec.shared(definition)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
+        encoder = shared(BytePairEncoder, definition)
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, ids)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
 
@@ -237,8 +247,8 @@ def decode_ids(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def of_batch(rows: pa.Array) -> pa.Array:
-        codec = BytePairCodec.shared(definition)
+        decoder = shared(BytePairDecoder, definition)
         none = np.empty(0, np.int32)
-        return pa.array([codec.decode(none if r.values is None else r.values.to_numpy(zero_copy_only=False)) for r in rows], pa.string())
+        return pa.array([decoder.decode(none if r.values is None else r.values.to_numpy(zero_copy_only=False)) for r in rows], pa.string())
 
     return of_batch(ids)

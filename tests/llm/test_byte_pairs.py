@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.byte_pairs import BytePairCodec, byte_tokenizer_json, decode_ids, encode_text
+from contrail.llm.byte_pairs import BytePairDecoder, BytePairEncoder, byte_tokenizer_json, decode_ids, encode_text
 
 
 @pytest.fixture(scope="module")
 def codec():
-    return BytePairCodec(byte_tokenizer_json())
+    return BytePairEncoder(byte_tokenizer_json()), BytePairDecoder(byte_tokenizer_json())
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,10 @@ def tokenizer():
 
 def assert_same(codec, tokenizer, text):
     ids = tokenizer.encode(text, add_special_tokens=False).ids
-    found = codec.encode(text)
+    encoder, decoder = codec
+    found = encoder.encode(text)
     assert found.tolist() == ids, text
-    assert codec.decode(found) == tokenizer.decode(ids, skip_special_tokens=False) == text
+    assert decoder.decode(found) == tokenizer.decode(ids, skip_special_tokens=False) == text
 
 
 # Made up for the test: text next to every kind of border that cuts it into pieces.
@@ -60,9 +61,10 @@ def test_long_piece_takes_linear_time(codec, tokenizer):
 
 
 def test_ids_that_are_no_text(codec, tokenizer):
-    ids = codec.encode("中🙂")[1:]  # starts inside a character
-    assert codec.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-    assert codec.decode(ids[:0]) == "" and codec.decode(ids * 0 + 10**6) == ""
+    encoder, decoder = codec
+    ids = encoder.encode("中🙂")[1:]  # starts inside a character
+    assert decoder.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    assert decoder.decode(ids[:0]) == "" and decoder.decode(ids * 0 + 10**6) == ""
 
 
 def test_columns_are_encoded_and_decoded_in_place(spark, tokenizer):
