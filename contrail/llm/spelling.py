@@ -36,7 +36,7 @@ LONGEST = 255  # longer words share filters
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-_HELD_WORDS = 500_000
+_HELD_WORDS = 250_000
 _HELD_EDITS = 1 << 20
 
 
