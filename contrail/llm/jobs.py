@@ -107,8 +107,7 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources with weights 1, 2, 3 takes."""
     docs = read_table(spark, folder, "documents")
     mixed = mixing.fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "mix_start")
 
 
 def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,18 +8,17 @@ queued copy finishes at the virtual time *tokens of its source up to and
 including it, divided by the source's target*, so at any virtual time all
 sources have been served in proportion to their targets. The copies are
 range-sorted by finish time over all sources and taken until the budget is
-used up.
+used up. The targets add up to the budget, so it ends at the virtual time one,
+in the middle of some documents: those are taken up to the word that is due.
 
 No step gathers a source in one task: cumulative sizes are summed in
 :data:`SLICES` hash slices per source and shifted by the slices before, and
-only the range partition in which the budget ends is summed row by row.
+the mix is summed per range partition.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.sources.writers import stored
@@ -76,60 +75,51 @@ def queue_positions(docs: DataFrame) -> DataFrame:
     return joined.withColumn("done", F.col("start") + F.col("inside")).drop("s", "n", "start", "inside", "slice")
 
 
-def take_from_queues(queued: DataFrame, budget: int, max_repeats: int = 3) -> DataFrame:
-    """Adds ``copies``: how often each document is taken before the budget is used up.
+def take_from_queues(queued: DataFrame, max_repeats: int = 3) -> DataFrame:
+    """``row, taken, mix_start`` of each document in the mix.
 
-    ``queued`` has ``doc_id, source, size, source_size, target, turn, done``.
-    The copy that would exceed the budget is not taken, nor is any later one.
+    ``queued`` has ``row, doc_id, size, source_size, target, turn, done``, and ``row`` is unique.
+    ``taken`` counts the words of all copies, and ``mix_start`` the words of the
+    mix before the first one.
     """
-    rounds = [_finish(F.lit(copy)) for copy in range(max_repeats)]
-    copies = queued.filter("size > 0 and target > 0").select(
-        "size", F.explode(F.array(*[_place(finish) for finish in rounds])).alias("place")
-    )
-    dealt = copies.repartitionByRange("place").withColumn("part", F.spark_partition_id())
-    dealt = stored(dealt, "fair_queue")
-    parts = dealt.groupBy("part").agg(F.sum("size").alias("words"))
+    copies = F.explode(F.array(*[F.lit(copy) for copy in range(max_repeats)]))
+    queue = queued.filter("size > 0 and target > 0").withColumn("copy", copies)
+    done = F.col("copy") * F.col("source_size") + F.col("done")
+    due = F.floor("target") - done + F.col("size")
+    queue = queue.select(
+        "row",
+        F.least("size", due).alias("words"),
+        # A total order: finish time, then the shuffled order.
+        F.struct((done / F.col("target")).alias("finish"), "turn", "doc_id", "row").alias("place"),
+    ).filter("words > 0")
+    dealt = stored(queue.repartitionByRange("place").withColumn("part", F.spark_partition_id()), "fair_queue")
     # One row per range partition.
-    running = F.sum("words").over(Window.orderBy("part"))
-    last = parts.withColumn("until", running).filter(F.col("until") > budget).orderBy("part").limit(1)
-    ends = last.first()
-    if ends is None:
-        return queued.withColumn("copies", F.when(F.col("size") > 0, max_repeats).otherwise(0))
-    inside = dealt.filter(F.col("part") == ends["part"])
-    until = F.sum("size").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
-    first_left = (
-        inside.withColumn("until", until + F.lit(ends["until"] - ends["words"]))
-        .filter(F.col("until") > budget)
-        .agg(F.min("place").alias("place"))
-    )
-    # One row: the first copy that is not taken.
-    taken = [F.when(_place(finish) < F.col("place"), 1).otherwise(0) for finish in rounds]
-    count = F.when((F.col("size") > 0) & (F.col("target") > 0), reduce(Column.__add__, taken)).otherwise(0)
-    return queued.join(F.broadcast(first_left)).withColumn("copies", count).drop("place")
-
-
-def _finish(copy: Column) -> Column:
-    return (copy * F.col("source_size") + F.col("done")) / F.col("target")
-
-
-def _place(finish: Column) -> Column:
-    """A total order of queued copies: finish time, then the shuffled order."""
-    return F.struct(finish.alias("finish"), F.col("turn"), F.col("doc_id"))
+    parts = dealt.groupBy("part").agg(F.sum("words").alias("part_words"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("part_words").over(before), F.lit(0)).alias("part_start"))
+    inside = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("until", F.sum("words").over(inside)).join(parts, "part")
+    start = F.col("part_start") + F.col("until") - F.col("words")
+    return placed.groupBy("row").agg(F.sum("words").alias("taken"), F.min(start).alias("mix_start"))
 
 
 def fair_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3) -> DataFrame:
     """Mixes ``docs`` (``doc_id, source, size``) into as many words as they hold.
 
     Returns every row with ``source_size``, ``target`` (its source's words in
-    the mix) and ``copies`` (0 to ``max_repeats``). Documents without words
+    the mix), ``taken`` (its own words in the mix, up to ``max_repeats`` times its
+    size) and ``mix_start`` (the words of the mix before it; NULL if it isn't taken). The words
+    taken from a source are its target, rounded down. Documents without words
     and sources without words are never taken; a NULL source is a source of
     its own. The result depends only on the rows, not on their order or
-    partitions. An empty table gives an empty result.
+    partitions; of equal rows any may be the one that is taken. An empty
+    table gives an empty result.
     """
     docs = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "sizes")
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(stored(cyclic_weights(sources, weights), "sources"), max_repeats), "targets")
-    budget = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = sources.select(F.col("source").alias("s"), "source_size", "target")
     queued = queue_positions(docs).join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    return take_from_queues(stored(queued, "queues"), budget, max_repeats).drop("turn", "done")
+    queued = stored(queued.withColumn("row", F.monotonically_increasing_id()), "queues")
+    mixed = queued.join(take_from_queues(queued, max_repeats), "row", "left")
+    return mixed.withColumn("taken", F.coalesce("taken", F.lit(0))).drop("row", "turn", "done")

@@ -20,3 +20,10 @@ def word_count(text: Column) -> Column:
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
     pieces = F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     return F.when(trimmed == "", 0).otherwise(pieces).cast("long")
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to its word number ``count``, without the white space around."""
+    text = F.ltrim(text, F.lit(WHITE_SPACE))
+    rest = F.get(F.split(text, r"[\x20\x09-\x0D]+", count + 1), count)
+    return F.rtrim(F.left(text, F.length(text) - F.coalesce(F.length(rest), F.lit(0))), F.lit(WHITE_SPACE))

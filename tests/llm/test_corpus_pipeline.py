@@ -74,7 +74,19 @@ def test_different_texts_under_one_id_stay(spark, folder):
     assert sorted(kept) == sorted(set(texts))
 
 
+def test_mix_cuts_the_document_in_which_a_share_ends(spark, folder):
+    # Made up for the test: source "a" is one text, of which a third of all words are due.
+    texts = [(1, "a", " " + "one\t two\n" * 300)] + [(i, "b", "three " * 60) for i in range(2, 7)]
+    table = spark.createDataFrame([(*row, len(row[2])) for row in texts], "doc_id long, source string, text string, n_chars long")
+    rows = corpus_pipeline.mix_sources(spark, table, folder).collect()
+    words = [len(r.text.split()) for r in rows if r.source == "a"]
+    assert words == [300] and sum(len(r.text.split()) for r in rows if r.source == "b") == 600
+    part = next(r for r in rows if r.source == "a")
+    assert texts[0][2].strip().startswith(part.text) and part.n_chars == len(part.text)
+
+
 def test_all_stages_end_in_whole_documents(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).toPandas()
-    whole = pieces.groupby("doc_id")[["length", "doc_tokens"]].agg({"length": "sum", "doc_tokens": "first"})
+    # A document can be there several times, and once more cut by the mix.
+    whole = pieces.groupby(["doc_id", "doc_tokens"])["length"].sum().reset_index()
     assert len(whole) and (whole["length"] % whole["doc_tokens"] == 0).all()
