@@ -21,7 +21,7 @@ from contrail.llm.quality_model import score_quality
 from contrail.llm.repeated_passages import remove_repeated_passages
 from contrail.llm.rows import set_aside
 from contrail.llm.tokens import tokenizer_json
-from contrail.llm.words import word_count
+from contrail.llm.words import first_words, word_count
 from contrail.sources.tables import read_table
 from contrail.sources.writers import stored
 
@@ -55,13 +55,25 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes each document as often as its source's share asks for, one row per copy."""
-    mixed = fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    copies = mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
-    copies = stored(copies, "copies")
-    rows, columns = set_aside(docs, "doc_id")
-    taken = rows.join(copies.hint("shuffle_hash"), rows["doc_id"].eqNullSafe(copies["taken"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
+    """Takes each document as often as its source's share asks for, one row per copy.
+
+    The copy in which the share of its source ends is cut after the word that is due.
+    """
+    size = word_count(F.col("text"))
+    mixed = fair_mix(docs.select("doc_id", "source", size.alias("size"))).filter("taken > 0")
+    # Rows that repeat are taken alike.
+    keys = [F.col("doc_id").alias("taken_id"), F.col("size").alias("taken_size")]
+    taken = stored(mixed.groupBy(*keys).agg(F.max("taken").alias("taken")), "taken_words")
+    rows, columns = set_aside(docs, "doc_id", "text", "n_chars")
+    found = rows.withColumn("size", size).join(
+        taken.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("size") == F.col("taken_size"))
+    )
+    copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
+    left = F.col("taken") - F.col("copy") * F.col("size")
+    cut = F.when(left < F.col("size"), first_words(F.col("text"), left.cast("int")))
+    found = found.withColumn("copy", F.explode(copies)).withColumn("cut", cut)
+    found = found.withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut")).cast("long"))
+    return found.withColumn("text", F.coalesce("cut", "text")).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
