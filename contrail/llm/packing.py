@@ -24,7 +24,6 @@ from contrail.llm.tokens import WordEncoder
 
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 32  # a seed's rarest terms, by which neighbours are found; all terms rank them
 K1, B = 1.2, 0.75
 _SEQUENCES_PER_TASK = 33  # bits for a task's sequence numbers
 
@@ -61,19 +60,25 @@ class ShardIndex:
         return np.concatenate([values[:0], *[values[self._starts[t] : self._starts[t + 1]] for t in terms]])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """Unused documents that share one of the seed's rarest terms, best by all its terms first."""
+        """Unused documents that share a term with the seed, best first."""
         terms = self._terms[seed]
-        rarest = terms
-        if len(terms) > QUERY_TERMS:
-            rarest = terms[np.argpartition(-self._idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        found = np.zeros(len(unused), bool)
-        found[self._postings(self._owner, rarest)] = True
-        found = np.flatnonzero(found & unused)
         rows = self._row[terms]
         listed = terms[rows < 0]
         score = np.bincount(self._postings(self._owner, listed), self._postings(self._weight, listed), len(unused))
         score = score + self._rows[rows[rows >= 0]].sum(0)
-        return iter(found[np.argsort(-score[found], kind="stable")].tolist())
+        return _best_first(np.flatnonzero(unused & (score > 0)), score)
+
+
+def _best_first(found: np.ndarray, score: np.ndarray, step: int = 32) -> Iterator[int]:
+    """The numbers by falling score; only as many as are asked for get sorted, in growing steps."""
+    while len(found):
+        if len(found) > step:
+            parted = np.argpartition(-score[found], step)
+            best, found = found[parted[:step]], found[parted[step:]]
+        else:
+            best, found = found, found[:0]
+        yield from best[np.lexsort((best, -score[best]))].tolist()
+        step *= 8
 
 
 def fill_windows(docs: list[np.ndarray], index: ShardIndex, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:

@@ -3,12 +3,15 @@
 The tokenizer must work word by word in lower case: white space separates
 tokens and is dropped, and punctuation at a word's end forms tokens of its own.
 Then a text's ids are the ids of its words, and each worker process encodes a
-word once and remembers it.
+word once and remembers it. Special tokens that stand in a text keep their
+own ids, as the tokenizer gives them; they are looked for before case and
+borders of words count.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +44,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        special = {token.content.encode(): number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._special = {token: np.array([number], "<u4").tobytes() for token, number in special.items()}
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self._special_pattern = re.compile(b"(" + b"|".join(longest_first) + b")") if special else None
         self._known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -54,7 +60,13 @@ class WordEncoder:
         return _encoders[key]
 
     def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text, without special tokens, as bytes."""
+        """Ids of a UTF-8 text as bytes; no special tokens are added."""
+        parts = self._special_pattern.split(text) if self._special_pattern else [text]
+        if len(parts) == 1:
+            return self._encode_plain(text)
+        return b"".join(self._special[part] if n % 2 else self._encode_plain(part) for n, part in enumerate(parts))
+
+    def _encode_plain(self, text: bytes) -> bytes:
         words = text.lower().split()
         known = self._known
         new = {w for w in words if w not in known}
