@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ REMEMBERED_WORDS = 1_000_000  # per worker process; about 150 bytes each
 
 _CLOSING = b".,;:!?|*#$%&"
 
+_LATIN_WORD = re.compile("[a-zß-öø-ſ]+")
+# The characters that stand for the bytes 0x80 to 0xA0 and 0xAD in tokenizer files.
+_BYTE_CHARACTERS = {byte: 0x122 + n for n, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -44,10 +49,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True  # words in capitals may look like them in lower case
         special = {token.content.encode(): number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._special = {token: np.array([number], "<u4").tobytes() for token, number in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
-        self._special_pattern = re.compile(b"(" + b"|".join(longest_first) + b")") if special else None
+        self._special_pattern = re.compile(b"(" + b"|".join(longest_first) + b")")
+        self._special_start = os.path.commonprefix(list(special))
         self._known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -61,32 +68,46 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as bytes; no special tokens are added."""
-        parts = self._special_pattern.split(text) if self._special_pattern else [text]
-        if len(parts) == 1:
+        # Most texts have no special token, and looking for its beginning is much faster than the pattern.
+        if not self._special or self._special_start not in text:
             return self._encode_plain(text)
+        parts = self._special_pattern.split(text)
         return b"".join(self._special[part] if n % 2 else self._encode_plain(part) for n, part in enumerate(parts))
 
     def _encode_plain(self, text: bytes) -> bytes:
         words = text.lower().split()
+        # One lookup a word: its place in memory takes longer to reach than anything else here.
+        found = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        if missing:
+            if len(self._known) + len(missing) > REMEMBERED_WORDS:
+                self._known.clear()
+            self._learn_words({words[place] for place in missing})
+            for place in missing:
+                found[place] = self._known[words[place]]
+        return b"".join(found)
+
+    def _learn_words(self, new: set[bytes]) -> None:
         known = self._known
-        new = {w for w in words if w not in known}
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(words)
-            stems = {w: stem if (stem := w.rstrip(_CLOSING))[-1:].isalnum() else w for w in new}
-            self._learn({p for w, stem in stems.items() for p in (stem, w[len(stem) :]) if p not in known})
-            known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
-        return b"".join(map(known.__getitem__, words))
+        stems = {w: stem if (stem := w.rstrip(_CLOSING))[-1:].isalnum() else w for w in new}
+        self._learn({p for w, stem in stems.items() for p in (stem, w[len(stem) :]) if p not in known})
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
 
     def _learn(self, parts: set[bytes]) -> None:
-        # Plain a-z words pass the tokenizer's normalisation and splitting unchanged.
-        plain = [p for p in parts if p.isalpha()]
-        other = [p for p in parts if not p.isalpha()]
+        # Latin words in lower case pass the tokenizer's normalisation and splitting unchanged.
+        texts = {p: p.decode() for p in parts}
+        plain = [p for p, text in texts.items() if _LATIN_WORD.fullmatch(text) and text == text.lower()]
+        other = list(parts.difference(plain))
         tokenize = self._tokenizer.model.tokenize
-        self._known.update((p, np.array([t.id for t in tokenize(p.decode())], "<u4").tobytes()) for p in plain)
-        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
-        self._known.update(zip(other, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+        spelled = (p.decode("latin-1").translate(_BYTE_CHARACTERS) if not p.isascii() else texts[p] for p in plain)
+        self._known.update((p, _as_bytes([t.id for t in tokenize(s)])) for p, s in zip(plain, spelled, strict=True))
+        if other:
+            encoded = self._tokenizer.encode_batch_fast([texts[p] for p in other], add_special_tokens=False)
+            self._known.update(zip(other, (_as_bytes(e.ids) for e in encoded), strict=True))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def token_count(text: Column, definition: str) -> Column:
