@@ -27,7 +27,8 @@ def _col(c: str | Column) -> Column:
 
 def strip_trailing_cr(line: str | Column) -> Column:
     """Removes one carriage return at the very end of a line."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def split_plain(line: str | Column) -> Column:

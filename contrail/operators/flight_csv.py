@@ -1,9 +1,8 @@
 """Reading the monthly flights CSV lines into a typed table, with a quarantine.
 
-Lines are parsed with JVM-side expressions only: a quote-aware regex split,
-strict per-type parsing (see :mod:`contrail.functions.values`) and a reason
-column. Accepted and rejected lines come out of the same parse, so the two
-outputs always partition the data lines exactly.
+Accepted and rejected lines come out of the same parse (see
+:mod:`contrail.functions.records`), so the two outputs always partition the data
+lines exactly.
 """
 
 from __future__ import annotations
@@ -14,21 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.text import count_char, parse_once, parse_quoted_fields, strip_trailing_cr
+from contrail.functions.records import typed_records
+from contrail.functions.text import parse_once, parse_quoted_fields, strip_trailing_cr
 from contrail.functions.values import (
     parse_bigint,
     parse_boolean,
     parse_double,
     parse_int,
     parse_iso_date,
-    parse_as,
 )
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
-REASON_UNBALANCED = "unbalanced_quote"
-REASON_FIELD_COUNT = "field_count"
-REASON_BAD_VALUE = "bad_value"
-
 
 def csv_data_lines(lines: DataFrame, header_first_field: str = "FlightDate") -> DataFrame:
     """Data lines only (blank and header lines removed), with quote-aware ``_fields``."""
@@ -39,30 +34,8 @@ def csv_data_lines(lines: DataFrame, header_first_field: str = "FlightDate") ->
 
 
 def parse_flight_csv(lines: DataFrame, schema: T.StructType = FLIGHTS_SCHEMA) -> DataFrame:
-    """Every data line with its typed columns and ``reason`` (NULL when accepted).
-
-    A line is accepted when its double quotes are balanced, it has exactly as
-    many fields as ``schema`` and every non-empty field parses as its column's
-    type. Empty fields are NULL. Rejected lines carry the first failing
-    reason: ``unbalanced_quote``, ``field_count`` or ``bad_value``.
-    """
-    df = csv_data_lines(lines)
-    n = len(schema.fields)
-    raw = [F.nullif(F.get("_fields", i), F.lit("")) for i in range(n)]
-    typed = [parse_as(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    # Each field is parsed once; the reason then only compares the typed
-    # values with the raw fields.
-    df = parse_once(df, F.struct(*typed), "_typed")
-    value_ok = F.lit(True)
-    for r, f in zip(raw, schema.fields):
-        if not isinstance(f.dataType, T.StringType):
-            value_ok = value_ok & (r.isNull() | F.col(f"_typed.{f.name}").isNotNull())
-    reason = (
-        F.when(count_char("_text", '"') % 2 == 1, F.lit(REASON_UNBALANCED))
-        .when(F.size("_fields") != n, F.lit(REASON_FIELD_COUNT))
-        .when(~value_ok, F.lit(REASON_BAD_VALUE))
-    )
-    return df.select("line_id", "source_file", "_typed.*", reason.alias("reason"))
+    """Every data line with its typed columns and ``reason`` (NULL when accepted)."""
+    return typed_records(lines, schema)
 
 
 def accepted_flights(parsed: DataFrame, schema: T.StructType = FLIGHTS_SCHEMA) -> DataFrame:

@@ -1,5 +1,8 @@
 """Readers for the stored flight tables (Parquet, one file or folder per table).
 
+Where a folder has no Parquet table of log lines, CSV lines or flights, the delivered files are read
+instead: text logs from ``flight_log/`` and CSV files from ``flights_csv/``.
+
 Every reader is lazy: it returns a DataFrame whose scan only reads the columns
 and row groups the later query needs (column pruning and predicate pushdown).
 The known tables are read with their declared schema, so opening a table
@@ -8,10 +11,13 @@ does not read file footers on the driver to infer one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from contrail.sources.files import scan_csv, scan_delivered_lines
 from contrail.sources.schemas import (
     AIRLINES_SCHEMA,
     AIRPORTS_SCHEMA,
@@ -20,6 +26,10 @@ from contrail.sources.schemas import (
     LINE_SCHEMA,
 )
 
+# Folders of delivered files, beside the tables.
+LOG_FILES = "flight_log"
+CSV_FILES = "flights_csv"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -31,8 +41,25 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+def read_or(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, delivered: Callable[[], DataFrame]
+) -> DataFrame:
+    """The stored table, or what ``delivered`` reads if the folder has no such table."""
+    try:
+        return read_table(spark, folder, name, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return delivered()
+
+
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "flights", FLIGHTS_SCHEMA)
+    """The typed flights table, or the readable rows of the delivered CSV files."""
+
+    def from_csv() -> DataFrame:
+        return scan_csv(spark, f"{folder.rstrip('/')}/{CSV_FILES}", FLIGHTS_SCHEMA).filter("rejected IS NULL").drop("rejected")
+
+    return read_or(spark, folder, "flights", FLIGHTS_SCHEMA, from_csv)
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -52,12 +79,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered log lines: ``line_id``, ``source_file``, ``line``."""
-    return read_table(spark, folder, "flight_log", LINE_SCHEMA)
+    files = f"{folder.rstrip('/')}/{LOG_FILES}"
+    return read_or(spark, folder, "flight_log", LINE_SCHEMA, lambda: scan_delivered_lines(spark, files).drop("header"))
 
 
 def read_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered monthly CSV lines: ``line_id``, ``source_file``, ``line``."""
-    return read_table(spark, folder, "flight_csv_lines", LINE_SCHEMA)
+    files = f"{folder.rstrip('/')}/{CSV_FILES}"
+    return read_or(spark, folder, "flight_csv_lines", LINE_SCHEMA, lambda: scan_delivered_lines(spark, files))
 
 
 def read_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,9 +74,13 @@ def maintain_pair_counts(
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
     snapshot_every: int = 20,
+    text_files: bool = False,
 ):
-    """Starts the query that keeps the pair state up to date as log files arrive."""
-    rows = parse_flight_lines(line_stream(spark, landing, max_files_per_trigger), on_short="drop")
+    """Starts the query that keeps the pair state up to date as log files arrive.
+
+    ``text_files`` says that ``landing`` holds the log files as delivered.
+    """
+    rows = parse_flight_lines(line_stream(spark, landing, max_files_per_trigger, text_files), on_short="drop")
     writer = (
         rows.writeStream.foreachBatch(lambda df, epoch: update_pair_state(df, epoch, state_dir, snapshot_every))
         .option("checkpointLocation", checkpoint)

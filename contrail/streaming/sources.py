@@ -1,7 +1,7 @@
 """Streaming sources: landing folders that delivered files keep arriving in.
 
-A landing folder holds Parquet files of line records (``line_id``,
-``source_file``, ``line``), one or more per delivered file, or of table rows.
+A landing folder holds delivered text files, or Parquet files of line records
+(``line_id``, ``source_file``, ``line``) or of table rows.
 The file source remembers in its checkpoint which files it has read, so a
 restarted query never reads a file twice and never skips one.
 """
@@ -9,6 +9,7 @@ restarted query never reads a file twice and never skips one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.sources.schemas import LINE_SCHEMA
@@ -24,9 +25,22 @@ def landing_stream(
     return reader.parquet(landing)
 
 
-def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivered log or CSV lines."""
-    return landing_stream(spark, landing, LINE_SCHEMA, max_files_per_trigger)
+def line_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, text_files: bool = False
+) -> DataFrame:
+    """A stream of delivered log or CSV lines.
+
+    With ``text_files`` the landing folder holds the files as delivered. Their lines have no
+    number yet, so ``line_id`` is NULL.
+    """
+    if not text_files:
+        return landing_stream(spark, landing, LINE_SCHEMA, max_files_per_trigger)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(landing).select(
+        F.lit(None).cast("long").alias("line_id"), F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+    )
 
 
 def run_until_caught_up(query) -> None:
