@@ -235,9 +235,9 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return batch_jobs.cancellation_risk_model(read_flights(spark, folder))
 
 
-def write_flights_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_path(spark, "flights_by_month")
-    return batch_jobs.write_flights_partitioned(read_flights(spark, folder), out)
+def write_flights_partitioned(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the flights by year and month to ``out``; a second run replaces its partitions."""
+    return batch_jobs.write_flights_partitioned(read_flights(spark, folder), out or work_path(spark, "flights_by_month"))
 
 
 # --- corrections ------------------------------------------------------------
@@ -290,10 +290,12 @@ def infer_flight_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return csv_ingest.infer_flight_csv_schema(read_flight_csv_lines(spark, folder))
 
 
-def incremental_flight_csv_ingest(spark: SparkSession, folder: str, files_per_run: int = 5) -> DataFrame:
-    """Loads the CSV files in several incremental runs, then returns the loaded table."""
+def incremental_flight_csv_ingest(
+    spark: SparkSession, folder: str, files_per_run: int = 5, store: str | None = None
+) -> DataFrame:
+    """Loads the CSV files that ``store`` doesn't have yet, in several runs, and returns the loaded table."""
     lines = read_flight_csv_lines(spark, folder)
-    table, quarantine, manifest = csv_ingest.incremental_paths(work_path(spark, "csv_ingest"))
+    table, quarantine, manifest = csv_ingest.incremental_paths(store or work_path(spark, "csv_ingest"))
     while csv_ingest.ingest_new_csv_files(lines, table, quarantine, manifest, max_files=files_per_run):
         pass
     return csv_ingest.read_ingested(spark, table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.model import fit_risk_model, risk_features, score_flights
@@ -12,6 +12,7 @@ from contrail.plans.csv_ingest import ingest_flight_csv
 from contrail.plans.flight_reports import flight_summary_report
 from contrail.plans.log_reports import airport_day_airline_pairs, first_ten_airline_pairs
 from contrail.sources.schemas import FLIGHT_KEY
+from contrail.sources.tables import read_written
 from contrail.sources.writers import write_partitioned
 
 
@@ -50,13 +51,11 @@ def write_flights_partitioned(flights: DataFrame, out_path: str) -> DataFrame:
     # regard to case, and the table already has a ``Month`` column.
     dated = flights.withColumn("flight_year", F.year("FlightDate")).withColumn("flight_month", F.month("FlightDate"))
     write_partitioned(dated, out_path, ["flight_year", "flight_month"])
-    spark = flights.sparkSession
-    return written_partition_counts(spark, out_path)
+    return written_partition_counts(read_written(flights.sparkSession, out_path, dated.schema))
 
 
-def written_partition_counts(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.parquet(path)
-    return back.groupBy(
+def written_partition_counts(written: DataFrame) -> DataFrame:
+    return written.groupBy(
         F.col("flight_year").cast("int").alias("year"), F.col("flight_month").cast("int").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("row_count")
@@ -68,12 +67,14 @@ def cancellation_risk_model(flights: DataFrame, holdout: float = 0.2, seed: int
 
     Returns the flight key, destination, the actual ``Cancelled``, the modelled
     ``cancel_probability`` and ``sample`` ('train' or 'holdout'), so that the
-    held-out rows measure the model.
+    held-out rows measure the model. Without flights to learn from there are no rows.
     """
     features = risk_features(flights)
     train, test = features.randomSplit([1.0 - holdout, holdout], seed=seed)
-    model = fit_risk_model(train)
     keep = [*FLIGHT_KEY, "Dest", "Cancelled", "cancel_probability"]
+    if train.isEmpty():
+        return train.select(*keep[:-1], F.lit(0.0).alias(keep[-1]), F.lit("train").alias("sample"))
+    model = fit_risk_model(train)
     return (
         score_flights(model, train)
         .select(*keep, F.lit("train").alias("sample"))

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.flight_csv import (
     accepted_flights,
@@ -25,7 +26,7 @@ from contrail.operators.flight_csv import (
 from contrail.plans.flight_reports import flight_summary_report
 from contrail.session import checkpoint_root
 from contrail.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from contrail.sources.tables import read_if_present
+from contrail.sources.tables import read_if_present, read_written
 from contrail.sources.writers import write_partitioned
 
 
@@ -100,7 +101,8 @@ def ingest_new_csv_files(
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded flights table (``line_id`` and the 18 flight columns)."""
-    return spark.read.parquet(table_path).select("line_id", *FLIGHTS_SCHEMA.names)
+    schema = T.StructType([T.StructField("line_id", T.LongType()), *FLIGHTS_SCHEMA.fields])
+    return read_written(spark, table_path, schema)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -62,6 +62,16 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_or(spark, folder, "flights", FLIGHTS_SCHEMA, from_csv)
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a job writes; empty as long as nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at a path, or None when the path has no data yet.
 

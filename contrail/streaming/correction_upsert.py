@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.corrections import apply_corrections
-from contrail.sources.schemas import CORRECTABLE_COLUMNS, CORRECTIONS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_KEY
-from contrail.sources.tables import read_if_present
+from contrail.sources.schemas import CORRECTABLE_COLUMNS, CORRECTIONS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS_SCHEMA
+from contrail.sources.tables import read_if_present, read_written
 from contrail.sources.writers import write_partitioned
 from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import landing_stream, run_until_caught_up
@@ -34,6 +35,7 @@ from contrail.streaming.sources import landing_stream, run_until_caught_up
 # Partition columns; named apart from the table's own ``Month`` column, since
 # Spark resolves column names without regard to case.
 MONTH = ["flight_year", "flight_month"]
+STORED = T.StructType([*FLIGHTS_SCHEMA.fields, *[T.StructField(c, T.IntegerType()) for c in MONTH]])
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def start_current(spark: SparkSession, base: str, state_dir: str) -> None:
     """
     marker = f"{state_dir}/copy_complete"
     if read_if_present(spark, marker) is None:
-        write_partitioned(spark.read.parquet(base), f"{state_dir}/current", MONTH)
+        write_partitioned(read_written(spark, base, STORED), f"{state_dir}/current", MONTH)
         spark.range(1).write.mode("overwrite").parquet(marker)
 
 
@@ -82,7 +84,7 @@ def upsert_batch(
         newest = with_month(merged).filter(month_filter).select(
             *FLIGHT_KEY, *[F.col(c)["v"].alias(c) for c in CORRECTABLE_COLUMNS]
         )
-        rows = spark.read.parquet(base).filter(month_filter)
+        rows = read_written(spark, base, STORED).filter(month_filter)
         fixed = apply_corrections(rows.select(*FLIGHT_COLUMNS, *MONTH), newest)
         write_partitioned(fixed, current, MONTH)
     log.maybe_snapshot(epoch)
@@ -115,4 +117,4 @@ def maintain_corrected_flights(
 
 def read_corrected_flights(spark: SparkSession, state_dir: str) -> DataFrame:
     """The corrected flights table with its 18 columns."""
-    return spark.read.parquet(f"{state_dir}/current").select(*FLIGHT_COLUMNS)
+    return read_written(spark, f"{state_dir}/current", STORED).select(*FLIGHT_COLUMNS)
