@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.operators.history import row_history
 from contrail.plans import (
+    airline_groups,
+    answers_by_delivery,
     batch_jobs,
     connections,
     csv_ingest,
@@ -18,6 +21,9 @@ from contrail.plans import (
     flights_store,
     log_reports,
     network,
+    nightly_load,
+    pair_changes,
+    rebooking,
     reconciliation,
     reference_checks,
     revisions,
@@ -31,7 +37,7 @@ from contrail.sources.tables import (
     read_flight_log,
     read_flights,
 )
-from contrail.sources.writers import stored
+from contrail.sources.writers import stored, write_sorted
 
 # --- the flight log ---------------------------------------------------------
 
@@ -312,8 +318,13 @@ def daily_pair_counts_with_lateness(spark: SparkSession, folder: str) -> DataFra
     return log_reports.daily_pair_counts_with_lateness(read_flight_log(spark, folder))
 
 
-def sorted_airline_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return log_reports.sorted_airline_pairs(read_flight_log(spark, folder))
+def sorted_airline_pairs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole pair list in order; also written to the new path ``out`` as files in that order."""
+    pairs = log_reports.sorted_airline_pairs(read_flight_log(spark, folder))
+    if out is None:
+        return pairs
+    write_sorted(pairs, out, ["list_position"])
+    return spark.read.schema(pairs.schema).parquet(out)
 
 
 def airline_pair_cooccurrence_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,3 +365,42 @@ def refresh_flights_store(
     while flights_store.refresh_flights_store(store, lines, corrections, files_per_run) and files_per_run:
         pass
     return flights_store.read_flights_store(spark, store)
+
+
+def flight_answers_by_delivery(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Adds the CSV files that ``store`` doesn't know yet and returns the answers after each delivery month."""
+    store = store or work_path(spark, "flight_answers")
+    lines = read_flight_csv_lines(spark, folder)
+    new = stored(lines.select("source_file").distinct().join(answers_by_delivery.stored_files(spark, store), "source_file", "left_anti"), "new_files")
+    answers_by_delivery.add_delivery(lines.join(new, "source_file", "left_semi"), store)
+    return answers_by_delivery.answers_by_delivery(spark, store)
+
+
+def nightly_flight_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Loads the delivered log and CSV files into ``target`` and accounts for every line."""
+    target = target or work_path(spark, "nightly_load")
+    return nightly_load.nightly_flight_load(read_flight_log(spark, folder), read_flight_csv_lines(spark, folder), target)
+
+
+def airline_pair_changes_by_delivery(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Adds the log's deliveries to ``store`` and returns the pair counts that each delivery changed."""
+    store = store or work_path(spark, "pair_changes")
+    pair_changes.add_log_delivery(read_flight_log(spark, folder), store)
+    return pair_changes.read_pair_changes(spark, store)
+
+
+def flights_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes every version of each flight with the time it was valid (to the new path ``out``) and returns it."""
+    history = row_history(read_flights(spark, folder), read_corrections(spark, folder))
+    if out is None:
+        return stored(history, "flights_history")
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def frequent_airline_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return airline_groups.frequent_airline_groups(read_flight_log(spark, folder))
+
+
+def next_flight_after_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    return rebooking.next_flight_after_cancellation(read_flights(spark, folder))

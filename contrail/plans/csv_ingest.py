@@ -51,16 +51,21 @@ def infer_flight_csv_schema(lines: DataFrame) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parses lines once and writes accepted rows and rejected lines, each partitioned by file.
+    """Parses CSV lines and writes accepted flights and rejected lines, each partitioned by file."""
+    write_accepted_and_rejected(parse_flight_csv(lines), FLIGHT_COLUMNS, table_path, quarantine_path)
+
+
+def write_accepted_and_rejected(parsed: DataFrame, columns: list[str], table_path: str, quarantine_path: str) -> None:
+    """Writes rows without a ``reason`` and lines with one, each partitioned by file, from one parse.
 
     Both writes use dynamic partition overwrite keyed by ``source_file``, so
     repeating a write for the same files replaces their rows.
     """
     # Both writes read the same parse; it is kept (memory, spilling to disk)
     # for the two writes of this run only.
-    parsed = parse_flight_csv(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = parsed.filter(F.col("reason").isNull()).select("line_id", *FLIGHTS_SCHEMA.names, "source_file")
+        accepted = parsed.filter(F.col("reason").isNull()).select("line_id", *columns, "source_file")
         rejected = parsed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "source_file")
         for df, path in ((accepted, table_path), (rejected, quarantine_path)):
             write_partitioned(df, path, ["source_file"])
@@ -178,17 +183,17 @@ def _csv_parsed_sql() -> str:
     )
 
 
-_CSV_PARSED = _csv_parsed_sql()
+CSV_PARSED = _csv_parsed_sql()
 
-INGEST_FLIGHT_CSV_SQL = f"""{_CSV_PARSED}
+INGEST_FLIGHT_CSV_SQL = f"""{CSV_PARSED}
 SELECT line_id, {", ".join(FLIGHTS_SCHEMA.names)} FROM parsed WHERE reason IS NULL"""
 
-FLIGHT_CSV_QUARANTINE_SQL = f"""{_CSV_PARSED}
+FLIGHT_CSV_QUARANTINE_SQL = f"""{CSV_PARSED}
 SELECT line_id, source_file, reason FROM parsed WHERE reason IS NOT NULL"""
 
 INCREMENTAL_FLIGHT_CSV_INGEST_SQL = INGEST_FLIGHT_CSV_SQL
 
-FLIGHT_SUMMARY_REPORT_FROM_CSV_SQL = f"""{_CSV_PARSED},
+FLIGHT_SUMMARY_REPORT_FROM_CSV_SQL = f"""{CSV_PARSED},
 flights AS (SELECT * FROM parsed WHERE reason IS NULL)
 SELECT (SELECT airline FROM (
             SELECT Airline AS airline, count(*) AS n FROM flights WHERE Cancelled AND Month = 9

@@ -62,7 +62,7 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_or(spark, folder, "flights", FLIGHTS_SCHEMA, from_csv)
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A table that a job writes; empty as long as nothing was written."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -20,6 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Writes a new Parquet table whose files, read by name, hold all rows in order.
+
+    The rows are range-partitioned, so no task sorts everything. Returns one row per file:
+    ``file``, ``rows``, and its ``first`` and ``last`` key as structs of the ``order`` columns,
+    by which a reader finds the file that holds a key.
+    """
+    df.orderBy(*order).write.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    key = F.struct(*order)
+    return written.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count("*").alias("rows"), F.min(key).alias("first"), F.max(key).alias("last")
+    )
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Writes a Parquet table partitioned by ``partition_cols``.
 
