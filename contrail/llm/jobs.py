@@ -66,10 +66,13 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_quality_rules(docs).drop("text")
 
 
-def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where secrets lie in every document: counts of the base kinds, their digest, and all spans."""
+def find_document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Where secrets lie in every document: counts of the base kinds, their digest, and all spans.
+
+    With the same ``ledger`` folder on every call, only texts that no earlier call saw are scanned.
+    """
     docs = read_table(spark, folder, "documents")
-    found = secrets.scan_versions(docs, work_path(spark, "secret_ledger"))
+    found = secrets.scan_versions(docs, ledger or work_path(spark, "secret_ledger"))
     base = F.filter("spans", lambda s: s["rule"] < len(secrets.BASE_RULES))
     counts = [
         secrets.count_spans(F.col("spans"), rule.kind).alias(f"n_{rule.kind}") for rule in secrets.BASE_RULES

@@ -93,7 +93,8 @@ def read_ledger(spark: SparkSession, ledger: str, version: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         found = spark.createDataFrame([], schema)
-    return found.filter(F.col("rules") == version).drop("rules")
+    # Runs that scan the same content at the same time both add it, with equal spans.
+    return found.filter(F.col("rules") == version).groupBy("blob").agg(F.first("spans").alias("spans"))
 
 
 def scan_versions(
@@ -101,7 +102,8 @@ def scan_versions(
 ) -> DataFrame:
     """Scans contents the ledger doesn't know and returns ``path_col, blob, spans`` for every row.
 
-    NULL texts count as empty. Repeated rows stay repeated. The scan is
+    NULL texts count as empty. Repeated rows stay repeated, and an empty table gives an
+    empty result. The scan is
     appended to the ledger as one write, so a run that is stopped before its
     end adds nothing, and the next one scans what is missing.
     """
