@@ -119,7 +119,9 @@ def scan_versions(
     scanned = new.select("blob", secret_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
     # The same path can hold a content twice.
     scanned.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
-    return paths.join(read_ledger(spark, ledger, version), "blob").select(F.col("path").alias(path_col), "blob", "spans")
+    # Stored, so that Spark can split the join where very many paths hold one content.
+    known = stored(read_ledger(spark, ledger, version), "known_contents")
+    return paths.join(known, "blob").select(F.col("path").alias(path_col), "blob", "spans")
 
 
 def count_spans(spans: Column, kind: str) -> Column:
