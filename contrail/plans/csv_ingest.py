@@ -107,7 +107,7 @@ def ingest_new_csv_files(
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded flights table (``line_id`` and the 18 flight columns)."""
     schema = T.StructType([T.StructField("line_id", T.LongType()), *FLIGHTS_SCHEMA.fields])
-    return read_written(spark, table_path, schema)
+    return read_written(spark, table_path, schema).select(*schema.names)  # without the partition column
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
