@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from contrail.plans import log_reports
 
 # Made-up values, including an impossible date, odd spacing and a stray quote.
-DATES = ["2021-12-01", "2021-12-02", "2021-0-29"]
+DATES = ["2021-12-01", "2021-12-02", "2023-14-03"]
 AIRLINES = ["Alpha", "Beta", "beta", " Gamma", '"Delta']
 ORIGINS = ["AAA", "BBB", ""]
 
