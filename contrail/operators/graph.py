@@ -41,29 +41,32 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 400,
-    block: int = 20,
+    block: int = 5,
 ) -> DataFrame:
-    """PageRank with uniform teleport and dangling mass spread uniformly; ranks sum to 1.
-
-    Uses the linear-system form: when dangling nodes redistribute with the
-    teleport vector, the PageRank vector is the normalised solution ``x/|x|``
-    of ``x = (1/N)·1 + d·Mᵀx`` (Del Corso, Gullì, Romani, 2005). That
-    iteration needs no global sum per step: one step is a join of the rank
-    vector with the links and one grouped sum by destination. Every node has
-    a zero-weight self link, so the sum also yields nodes without in-links
-    and no second join is needed. ``block`` steps are chained per plan;
-    blocks are checkpointed and the loop stops when the L1 change of the
-    normalised vector over a block falls below ``tol``. A block shrinks the
-    error by a factor of about ``damping ** block`` (0.04 by default), so the
-    result is within a small fraction of ``tol`` of the fixed point.
+    """PageRank with uniform teleport and nodes without out-edges spread uniformly; ranks sum to 1.
+
+    Uses the linear-system form: the PageRank vector is the normalised solution
+    ``x/|x|`` of ``x = (1/N)·1 + d·Mᵀx`` (Del Corso, Gullì, Romani, 2005). One
+    step is a join of the rank vector with the links and one grouped sum by
+    destination, without a global sum. Every node has a zero-weight self link,
+    so the sum also yields nodes without in-links.
+
+    Left alone, the total of ``x`` nears its limit by the factor ``d`` per step,
+    long after the ranks relative to each other are right. Adding the system's
+    rows up gives that total directly, ``1 / (1 - d·(1 - s))`` with ``s`` the
+    share held by nodes without out-edges, so ``x`` is scaled to it before every
+    ``block`` of steps. What remains shrinks as fast as the network mixes.
+    Blocks are checkpointed; the loop stops when a block changes the ranks by
+    less than ``tol`` in total. NULL nodes, and edges with a NULL end, take no part.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    checkpoint_root(nodes.sparkSession)
+    edges = edges.dropna(subset=["src", "dst"])
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    ends = nodes.select("node").dropna().distinct().join(out_weight, F.col("node") == F.col("src"), "left")
+    nodes = ends.select("node", F.col("src").isNull().alias("sink")).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("airport"), F.lit(0.0).alias("rank"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
@@ -79,29 +82,21 @@ def pagerank(
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("share"))).alias("x"))
         )
 
-    x = nodes.select("node", F.lit(base).alias("x")).checkpoint()
-    previous = _normalised(x)
-    done = 0
-    while done < max_iter:
+    in_sinks = F.sum(F.when(F.col("sink"), F.col("x")).otherwise(0.0))
+    state = nodes.withColumn("x", F.lit(base))
+    total, sinks = state.agg(F.sum("x"), in_sinks).first()
+    for _ in range(0, max_iter, block):
+        scale = 1.0 / (total * (1.0 - damping * (1.0 - sinks / total)))
+        before = state.select("node", "sink", (F.col("x") * F.lit(scale)).alias("before"))
+        x = before.select("node", F.col("before").alias("x"))
         for _ in range(block):
             x = step(x)
-        done += block
-        x = x.checkpoint()
-        current = _normalised(x).checkpoint()
-        change = (
-            current.join(previous.withColumnRenamed("rank", "_before"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_before"))).alias("d"))
-            .first()["d"]
-        )
-        previous = current
-        if change is None or change < tol:
+        state = x.join(before, "node").checkpoint()
+        change = F.sum(F.abs(F.col("x") - F.col("before")))
+        total, sinks, moved = state.agg(F.sum("x"), in_sinks, change).first()
+        if moved < tol * total:
             break
-    return previous.select(F.col("node").alias("airport"), "rank")
-
-
-def _normalised(x: DataFrame) -> DataFrame:
-    total = x.agg(F.sum("x").alias("t")).first()["t"]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return state.select(F.col("node").alias("airport"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def hops_from(sources: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:

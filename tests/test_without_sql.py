@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
-from contrail.operators.graph import airport_nodes, flown_edges
+from contrail.operators.graph import airport_nodes, flown_edges, pagerank
 from contrail.operators.ranking import global_row_number, top_k
 from contrail.operators.sketches import heavy_hitters
 from contrail.plans import batch_jobs, csv_ingest, flight_reports, log_reports, network
@@ -92,6 +92,26 @@ def test_pagerank_matches_a_dense_solve(flights):
         assert abs(got[a] - rank[i]) < 1e-8
 
 
+def test_pagerank_of_networks_that_mix_slowly(spark):
+    # Two cities that only exchange flights, a loop of three, a dead end, and edges without an end.
+    routes = [("a", "b", 3), ("b", "a", 1), ("c", "d", 1), ("d", "e", 2), ("e", "c", 1), ("e", "f", 4), (None, "a", 2), ("b", None, 9)]
+    edges = spark.createDataFrame(routes, "src string, dst string, weight long")
+    names = ["a", "b", "c", "d", "e", "f", "g"]
+    nodes = spark.createDataFrame([(x,) for x in [*names, "a", None]], "node string")
+    m = np.zeros((len(names), len(names)))
+    for src, dst, weight in routes:
+        if src and dst:
+            m[names.index(dst), names.index(src)] = weight
+    out = m.sum(axis=0)
+    m = np.where(out > 0, m / np.where(out > 0, out, 1), 1 / len(names))
+    rank = np.full(len(names), 1 / len(names))
+    for _ in range(500):
+        rank = 0.85 * m @ rank + 0.15 / len(names)
+    got = {r.airport: r.rank for r in pagerank(nodes, edges).collect()}
+    assert got == pytest.approx(dict(zip(names, rank, strict=True)), abs=1e-8)
+    assert pagerank(nodes.limit(0), edges.limit(0)).count() == 0
+
+
 def test_hops_match_breadth_first_search(flights):
     edges = defaultdict(set)
     for r in flights.filter(~F.col("Cancelled")).select("Origin", "Dest").distinct().collect():
