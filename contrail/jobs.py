@@ -17,6 +17,7 @@ from contrail.plans import (
     batch_jobs,
     connections,
     csv_ingest,
+    fleet,
     flight_reports,
     flights_store,
     log_reports,
@@ -205,6 +206,10 @@ def tail_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return flight_reports.tail_utilization(read_flights(spark, folder))
 
 
+def aircraft_swap_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.aircraft_swap_candidates(read_flights(spark, folder))
+
+
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     return flight_reports.busiest_routes(read_flights(spark, folder))
 

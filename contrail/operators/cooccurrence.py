@@ -15,6 +15,10 @@ Plan shape, chosen for skewed data:
    emits each unordered pair once, with JVM-side higher-order functions.
 3. :func:`sum_pair_weights` totals the weights per pair, again with a
    map-side partial aggregate.
+
+Where a group can hold very many distinct items, such as aircraft instead of
+airlines, :func:`weighted_group_pairs_in_blocks` spreads the pairs of one
+group over many tasks.
 """
 
 from __future__ import annotations
@@ -118,6 +122,53 @@ def weighted_group_pairs(
     return pairs.select(*keys, "_p.*")
 
 
+def weighted_group_pairs_in_blocks(
+    counts: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    count_col: str = "n",
+    a: str = "airline_a",
+    b: str = "airline_b",
+    block_items: int = 256,
+) -> DataFrame:
+    """The rows of :func:`weighted_group_pairs` for groups with any number of distinct items.
+
+    The items of a group are dealt by hash into blocks of about ``block_items``,
+    and every two blocks meet in a row of their own. No row holds more than two
+    blocks or their pairs, and the blocks of a large group are spread over all
+    tasks. An item is sent once per block of its group: once in a small group.
+    """
+    size = F.count(F.lit(1))
+    sizes = counts.groupBy(*keys).agg(F.ceil(size / block_items).cast("int").alias("_blocks"), size.alias("_items"))
+    c, s = counts.alias("c"), sizes.filter(F.col("_items") > 1).alias("s")
+    same_group = [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    own = F.pmod(F.xxhash64(f"c.{item}"), F.col("_blocks")).cast("int")
+    dealt = c.join(s, same_group).select("c.*", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
+    # The fields of a member are those that _pairs_of reads.
+    member = F.struct(F.col(item).alias("v"), F.col(count_col).alias("c"))
+    met = dealt.groupBy(*keys, low.alias("_low"), high.alias("_high")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_own") == low, member))).alias("_left"),
+        F.collect_list(F.when(F.col("_own") != low, member)).alias("_right"),
+    )
+    across = F.flatten(
+        F.transform(
+            "_left",
+            lambda x: F.transform(
+                "_right",
+                lambda y: F.struct(
+                    F.least(x["v"], y["v"]).alias(a),
+                    F.greatest(x["v"], y["v"]).alias(b),
+                    F.least(x["c"], y["c"]).alias("weight"),
+                ),
+            ),
+        )
+    )
+    within = _pairs_of(F.col("_left"), a, b)
+    pairs = F.when(F.col("_low") == F.col("_high"), within).otherwise(across)
+    return met.select(*keys, F.explode(pairs).alias("_p")).select(*keys, "_p.*")
+
+
 def sum_pair_weights(
     pairs: DataFrame,
     by: Sequence[str] = (),

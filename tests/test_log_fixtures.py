@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.operators.cooccurrence import count_group_items, filter_shared_groups, weighted_group_pairs
+from contrail.operators.cooccurrence import (
+    count_group_items,
+    filter_shared_groups,
+    weighted_group_pairs,
+    weighted_group_pairs_in_blocks,
+)
 from contrail.plans import log_reports
 
 
@@ -84,6 +89,19 @@ def test_mixed_groups(spark):
     assert weighted_group_pairs(counts, ["flight_date", "origin"], "airline").count() == 5
 
 
+def test_pairs_in_blocks_equal_pairs_from_one_array(spark):
+    # One large group, one without a key, one with a single item and one with two.
+    rows = [("hub", f"item {i}", 1 + i % 7) for i in range(300)]
+    rows += [(None, f"item {i}", 1 + i % 3) for i in range(40)]
+    rows += [("quiet", "item 1", 5), ("small", "item 1", 5), ("small", "item 2", 2)]
+    counts = spark.createDataFrame(rows, "place string, airline string, n long")
+    want = sorted(weighted_group_pairs(counts, ["place"], "airline").collect(), key=str)
+    assert len(want) == 300 * 299 // 2 + 40 * 39 // 2 + 1
+    for block_items in (1000, 16):
+        got = weighted_group_pairs_in_blocks(counts, ["place"], "airline", block_items=block_items)
+        assert sorted(got.collect(), key=str) == want
+
+
 def test_mirrored_orientation_splits_the_total(spark):
     df = lines_df(spark, MIRRORED)
     assert pairs(log_reports.airline_pair_cooccurrence(df)) == [("Alpha", "Beta", 3)]

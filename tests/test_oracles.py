@@ -14,6 +14,7 @@ from contrail.plans import (
     batch_jobs,
     connections,
     csv_ingest,
+    fleet,
     flight_reports,
     flights_store,
     log_reports,
@@ -27,7 +28,7 @@ from contrail.plans import (
 def _cases():
     modules = (
         log_reports, flight_reports, reference_checks, revisions, csv_ingest, batch_jobs, network, reconciliation,
-        connections,
+        connections, fleet,
     )
     for module in modules:
         for name in sorted(dir(module)):
