@@ -3,9 +3,10 @@
 Late rows must still count, so there is no watermark: Spark's state store
 keeps one row per (date, airline), a table bounded by the calendar and the
 carriers, not by the number of flights. In update mode each batch emits the
-keys it changed with their new totals; they are written as a change log
-partitioned by batch id, and the current table takes each key's row from its
-latest batch. Re-running a batch overwrites its own partition.
+keys it changed with their new totals, which go to a change log with snapshots
+(see :mod:`contrail.streaming.changelog`). Totals never fall, so the current
+ones are the largest. A reader needs the latest snapshot and the few batches
+after it, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.sources.schemas import FLIGHTS_SCHEMA
+from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import landing_stream, run_until_caught_up
 
 
@@ -29,6 +31,11 @@ def daily_counts(flights: DataFrame) -> DataFrame:
     )
 
 
+def _totals_log(spark: SparkSession, path: str, snapshot_every: int = 20) -> Changelog:
+    totals = ["flights", "cancelled_flights"]
+    return Changelog(spark, path, ["flight_date", "airline"], lambda: [F.max(c).alias(c) for c in totals], snapshot_every)
+
+
 def maintain_daily_cancellations(
     spark: SparkSession,
     landing: str,
@@ -36,12 +43,19 @@ def maintain_daily_cancellations(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ):
     """Starts the counting query over a landing folder of flight rows."""
+    log = _totals_log(spark, changelog, snapshot_every)
+
+    def keep(batch: DataFrame, epoch: int) -> None:
+        log.write(batch, epoch)
+        log.maybe_snapshot(epoch)
+
     counts = daily_counts(landing_stream(spark, landing, FLIGHTS_SCHEMA, max_files_per_trigger))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: df.write.mode("overwrite").parquet(f"{changelog}/epoch={epoch}"))
+        .foreachBatch(keep)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -52,11 +66,9 @@ def maintain_daily_cancellations(
 
 
 def read_daily_cancellations(spark: SparkSession, changelog: str) -> DataFrame:
-    """The current totals: each key's row from the latest batch that changed it."""
-    log = spark.read.parquet(changelog)
-    latest = F.max_by(F.struct("flights", "cancelled_flights"), "epoch")
-    return (
-        log.groupBy("flight_date", "airline")
-        .agg(latest.alias("_t"))
-        .select("flight_date", "airline", "_t.flights", "_t.cancelled_flights")
-    )
+    """The current totals per date and airline; empty before the first batch."""
+    totals = _totals_log(spark, changelog).state()
+    if totals is None:
+        schema = "flight_date date, airline string, flights bigint, cancelled_flights bigint"
+        return spark.createDataFrame([], schema)
+    return totals

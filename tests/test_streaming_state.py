@@ -10,7 +10,7 @@ from contrail.operators.log_lines import parse_flight_lines
 from contrail.plans import log_reports, revisions
 from contrail.session import work_path
 from contrail.sources.schemas import CORRECTIONS_SCHEMA, FLIGHTS_SCHEMA
-from contrail.streaming import correction_upsert, daily_pairs, pair_counts
+from contrail.streaming import correction_upsert, daily_cancellations, daily_pairs, pair_counts
 
 
 def lines_df(spark, lines, start=1):
@@ -47,6 +47,28 @@ def flight(date, airline, number, origin, cancelled=False, dep=900.0, air=60.0):
             1000.0, 0.0, air, 500.0, number, "T1")
 
 
+def test_daily_totals_need_only_the_latest_snapshot(spark, tmp_path):
+    d = dt.date
+    landing, log, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "log", "checkpoint"))
+    assert daily_cancellations.read_daily_cancellations(spark, log).count() == 0
+    # A late row and a flight without a date or an airline; the query stops after every delivery.
+    deliveries = [
+        [flight(d(2021, 9, 1), "Alpha", 1, "AAA"), flight(d(2021, 9, 1), "Alpha", 2, "AAA", cancelled=True)],
+        [flight(d(2021, 9, 2), "Beta", 1, "AAA", cancelled=None), flight(None, "Beta", 1, "AAA")],
+        [flight(d(2021, 9, 1), "Alpha", 3, "AAA", cancelled=True)],
+        [flight(d(2021, 9, 2), None, 1, "AAA")],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, FLIGHTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        daily_cancellations.maintain_daily_cancellations(spark, landing, log, checkpoint, snapshot_every=2)
+    want = {(d(2021, 9, 1), "Alpha", 3, 2), (d(2021, 9, 2), "Beta", 1, 0), (d(2021, 9, 2), None, 1, 0)}
+    assert set(map(tuple, daily_cancellations.read_daily_cancellations(spark, log).collect())) == want
+    # The snapshot after the last batch holds everything.
+    snapshots = spark.read.parquet(f"{log}/snapshots")
+    latest = snapshots.filter("epoch = 3").select("flight_date", "airline", "flights", "cancelled_flights")
+    assert set(map(tuple, latest.collect())) == want
+
+
 def test_correction_upsert_is_order_free_and_replay_safe(spark):
     d = dt.date
     flights = spark.createDataFrame(
