@@ -228,15 +228,22 @@ class BytePairDecoder:
         return self._bytes[places].tobytes().decode("utf-8", "replace")
 
 
+def _encode_batch(texts: pa.Array, definition: str) -> list[np.ndarray]:
+    encoder = shared(BytePairEncoder, definition)
+    return [encoder.encode(t.as_py() or "") for t in texts]
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+
+
 def encode_text(text: Column, definition: str) -> Column:
     """The token ids of a text as an array of integers; NULL and empty texts give an empty array."""
 
     @F.arrow_udf("array<int>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        encoder = shared(BytePairEncoder, definition)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+        return _id_lists(_encode_batch(texts, definition))
 
     # Spark repeats a deterministic function wherever its result is used.
     return of_batch.asNondeterministic()(text)
@@ -252,3 +259,19 @@ def decode_ids(ids: Column, definition: str) -> Column:
         return pa.array([decoder.decode(none if r.values is None else r.values.to_numpy(zero_copy_only=False)) for r in rows], pa.string())
 
     return of_batch(ids)
+
+
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """The token ids of a text and the text that they decode to, as a struct ``ids, decoded``.
+
+    Equal to :func:`decode_ids` of :func:`encode_text`, with one worker process per task instead of
+    two that both come to hold the encoder's tables.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def of_batch(texts: pa.Array) -> pa.Array:
+        ids = _encode_batch(texts, definition)
+        decoder = shared(BytePairDecoder, definition)
+        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(map(decoder.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return of_batch.asNondeterministic()(text)

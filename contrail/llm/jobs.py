@@ -122,9 +122,8 @@ def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair token ids of every document and the text they decode to, as counts and digests."""
     definition = byte_pairs.byte_tokenizer_json()
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", byte_pairs.encode_text(F.col("text"), definition).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_pairs.decode_ids(F.col("ids"), definition))
-    return decoded.select(
+    both = docs.select("doc_id", byte_pairs.encode_and_decode(F.col("text"), definition).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.byte_pairs import BytePairDecoder, BytePairEncoder, byte_tokenizer_json, decode_ids, encode_text
+from contrail.llm.byte_pairs import BytePairDecoder, BytePairEncoder, byte_tokenizer_json, decode_ids, encode_and_decode, encode_text
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,9 @@ def test_columns_are_encoded_and_decoded_in_place(spark, tokenizer):
     table = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
     definition = byte_tokenizer_json()
     found = table.withColumn("tokens", encode_text(F.col("text"), definition)).withColumn("back", decode_ids(F.col("tokens"), definition))
+    found = found.withColumn("both", encode_and_decode(F.col("text"), definition))
     assert found.count() == 8 and found.filter("false").count() == 0
     for row in found.collect():
         assert row.tokens == tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.back == (row.text or "") and row.ids == "own"
+        assert tuple(row.both) == (row.tokens, row.back)
