@@ -3,6 +3,10 @@
 Training and scoring are Spark ML stages (distributed): categorical columns
 are indexed and one-hot encoded, the calendar and clock features are derived
 with built-in functions, and the model is fitted with L-BFGS on the cluster.
+
+Flights that agree in all features are one weighted row for the training, which
+has the same optimum. There are at most as many as routes, airlines and hours
+of the week and year allow, however many flights are stored.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.sources.writers import stored
+
 CATEGORICAL = ["Airline", "Origin", "Dest", "month_of_year", "day_of_week", "dep_hour"]
 
 
@@ -29,22 +35,27 @@ def risk_features(flights: DataFrame) -> DataFrame:
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="flights", regParam=reg_param, maxIter=max_iter
+    )
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
+
+
+def alike_flights(training: DataFrame) -> DataFrame:
+    """One row per set of features and label, with its number of ``flights``."""
+    return training.groupBy(*CATEGORICAL, "label").agg(F.count("*").cast("double").alias("flights"))
 
 
 def fit_risk_model(training: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     """Fits the pipeline on feature rows from :func:`risk_features`."""
-    return risk_pipeline(reg_param, max_iter).fit(training)
+    return risk_pipeline(reg_param, max_iter).fit(stored(alike_flights(training), "risk_training"))
 
 
 def score_flights(model: PipelineModel, features: DataFrame) -> DataFrame:

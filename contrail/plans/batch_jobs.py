@@ -68,18 +68,17 @@ def cancellation_risk_model(flights: DataFrame, holdout: float = 0.2, seed: int
     Returns the flight key, destination, the actual ``Cancelled``, the modelled
     ``cancel_probability`` and ``sample`` ('train' or 'holdout'), so that the
     held-out rows measure the model. Without flights to learn from there are no rows.
+
+    A hash of the flight decides its sample, so nothing is sorted to draw it, and
+    rows of one flight are never on both sides.
     """
-    features = risk_features(flights)
-    train, test = features.randomSplit([1.0 - holdout, holdout], seed=seed)
-    keep = [*FLIGHT_KEY, "Dest", "Cancelled", "cancel_probability"]
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *FLIGHT_KEY, "Dest", "CRSDepTime"), F.lit(1_000_000)) < holdout * 1_000_000
+    features = risk_features(flights).withColumn("sample", F.when(drawn, "holdout").otherwise("train"))
+    train = features.filter("sample = 'train'")
+    keep = [*FLIGHT_KEY, "Dest", "Cancelled", "cancel_probability", "sample"]
     if train.isEmpty():
-        return train.select(*keep[:-1], F.lit(0.0).alias(keep[-1]), F.lit("train").alias("sample"))
-    model = fit_risk_model(train)
-    return (
-        score_flights(model, train)
-        .select(*keep, F.lit("train").alias("sample"))
-        .unionByName(score_flights(model, test).select(*keep, F.lit("holdout").alias("sample")))
-    )
+        return train.withColumn("cancel_probability", F.lit(0.0)).select(*keep)
+    return score_flights(fit_risk_model(train), features).select(*keep)
 
 
 def approx_top_airline_pairs(log_lines: DataFrame, capacity: int = 64, k: int = 20) -> DataFrame:

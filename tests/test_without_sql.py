@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.operators import model
 from contrail.operators.graph import airport_nodes, flown_edges, pagerank
 from contrail.operators.ranking import global_row_number, top_k
 from contrail.operators.sketches import heavy_hitters
@@ -171,6 +172,16 @@ def test_cancellation_model_beats_chance_on_held_out_rows(spark):
     assert auc > 0.75
 
 
+def test_risk_training_holds_flights_alike_once(spark):
+    # Made-up flights: 300 rows with six different sets of features.
+    flights = spark.range(300).selectExpr(
+        "DATE'2021-02-01' AS FlightDate", "2 AS Month", "concat('Air ', id % 3) AS Airline", "'AAA' AS Origin", "'ZZZ' AS Dest",
+        "id % 2 = 0 AS Cancelled", "600 AS CRSDepTime", "CAST(id AS int) AS Flight_Number_Operating_Airline",
+    )
+    alike = model.alike_flights(model.risk_features(flights)).collect()
+    assert len(alike) == 6 and all(row.flights == 50 for row in alike)
+
+
 def test_incremental_ingest_loads_each_line_once(spark, small_folder):
     lines = read_flight_csv_lines(spark, small_folder)
     table, quarantine, manifest = csv_ingest.incremental_paths(work_path(spark, "test_ingest"))
