@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.sources.schemas import FLIGHT_COLUMNS
+from contrail.sources.writers import stored
 
 DAY = 1440  # minutes
+WEEK = 7 * DAY
 
 
 def clock_minutes(clock: Column) -> Column:
@@ -36,25 +40,45 @@ def one_stop_connections(flights: DataFrame, shortest: int = 45, longest: int =
     minutes between landing and leaving; ``direct_flights`` the flights
     without a change.
 
-    Flights are counted per airport pair and minute before they are paired, so
-    the join grows with airports and minutes, not with flights. Its key holds
-    a time slot as wide as the longest wait, so a hub is spread over all days.
+    Flights are counted per airport pair and minute. Departures are then summed up over time at
+    every airport, so the flights within reach of a landing are the difference of two sums and
+    no pair of flights is formed. An airport is spread over all weeks.
     """
-    flown = flight_minutes(flights)
+    flown = stored(flight_minutes(flights), "flown")
     direct = flown.groupBy("origin", "dest").agg(F.count("*").alias("direct_flights"))
-    landed = flown.groupBy("origin", F.col("dest").alias("via"), "lands").agg(F.count("*").alias("arrivals"))
-    left = flown.groupBy(F.col("origin").alias("via"), "dest", "leaves").agg(F.count("*").alias("departures"))
-
-    def slot(minute: Column) -> Column:
-        return F.floor(minute / longest)
-
-    # The waiting time reaches into two slots at most.
-    slots = F.sequence(slot(F.col("lands") + shortest), slot(F.col("lands") + longest))
-    landed = landed.withColumn("slot", F.explode(slots))
-    pairs = landed.join(left.withColumn("slot", slot(F.col("leaves"))), ["via", "slot"]).filter(
-        (F.col("leaves") - F.col("lands")).between(shortest, longest) & (F.col("origin") != F.col("dest"))
+    known = flown.dropna()
+    landed = known.groupBy("origin", F.col("dest").alias("via"), "lands").agg(F.count("*").alias("arrivals"))
+    left = known.groupBy(F.col("origin").alias("via"), "dest", "leaves").agg(F.count("*").alias("departures"))
+
+    def week(minute: Column) -> Column:
+        return F.floor(minute / WEEK)
+
+    landed = landed.withColumn("week", week(F.col("lands")))
+    # A flight can be reached from landings of the week before, too.
+    left = left.withColumn("week", F.explode(F.sequence(week(F.col("leaves") - longest), week(F.col("leaves") - shortest))))
+
+    def connect(landed: pd.DataFrame, left: pd.DataFrame) -> pd.DataFrame:
+        if landed.empty or left.empty:
+            return pd.DataFrame({"origin": [], "via": [], "dest": [], "connections": []}, dtype=object)
+        minutes, minute = np.unique(left["leaves"], return_inverse=True)
+        dests, to = np.unique(left["dest"].to_numpy(object), return_inverse=True)
+        so_far = np.zeros((len(minutes) + 1, len(dests)))
+        so_far[minute + 1, to] = left["departures"]
+        so_far = so_far.cumsum(0)
+        lands, landing = np.unique(landed["lands"], return_inverse=True)
+        origins, start = np.unique(landed["origin"].to_numpy(object), return_inverse=True)
+        arrivals = np.zeros((len(origins), len(lands)))
+        arrivals[start, landing] = landed["arrivals"]
+        last, first = np.searchsorted(minutes, lands + longest, "right"), np.searchsorted(minutes, lands + shortest)
+        found = arrivals @ (so_far[last] - so_far[first])
+        a, b = np.nonzero(found)
+        rows = pd.DataFrame({"origin": origins[a], "via": landed["via"].iloc[0], "dest": dests[b], "connections": found[a, b].astype(int)})
+        return rows[rows["origin"] != rows["dest"]]
+
+    weekly = landed.groupBy("via", "week").cogroup(left.groupBy("via", "week")).applyInPandas(
+        connect, "origin string, via string, dest string, connections long"
     )
-    found = pairs.groupBy("origin", "via", "dest").agg(F.sum(F.col("arrivals") * F.col("departures")).alias("connections"))
+    found = weekly.groupBy("origin", "via", "dest").agg(F.sum("connections").alias("connections"))
     return found.join(direct, ["origin", "dest"], "left").select(
         "origin", "via", "dest", "connections", F.coalesce("direct_flights", F.lit(0)).alias("direct_flights")
     )

@@ -15,7 +15,7 @@ from contrail.operators import model
 from contrail.operators.graph import airport_nodes, flown_edges, pagerank
 from contrail.operators.ranking import global_row_number, top_k
 from contrail.operators.sketches import heavy_hitters
-from contrail.plans import batch_jobs, csv_ingest, flight_reports, log_reports, network
+from contrail.plans import batch_jobs, connections, csv_ingest, flight_reports, log_reports, network
 from contrail.session import work_path
 from contrail.sources.tables import read_flight_csv_lines, read_flight_log, read_flights
 
@@ -182,6 +182,19 @@ def test_risk_training_holds_flights_alike_once(spark):
     assert len(alike) == 6 and all(row.flights == 50 for row in alike)
 
 
+def test_one_stop_connections_across_weeks_and_at_both_limits(spark):
+    # Made-up flights: one lands at 23:30 on a Wednesday, when a week of minutes since 1970 ends; others leave 44 to 241 minutes later.
+    day = "f.FlightDate, 1 AS Month, 'Air' AS Airline, f.Origin, f.Origin AS OriginCityName, f.Dest, f.Dest AS DestCityName"
+    flights = spark.sql(f"""
+        SELECT {day}, false AS Cancelled, false AS Diverted, f.CRSDepTime, CAST(f.CRSDepTime AS double) AS DepTime, 0D AS DepDelay,
+               f.ArrTime, 0D AS ArrDelay, 60D AS AirTime, 100D AS Distance, f.n AS Flight_Number_Operating_Airline, 'N1' AS Tail_Number
+        FROM VALUES (DATE'2021-01-06', 'A', 'B', 2200, 2330D, 1), (DATE'2021-01-07', 'B', 'C', 14, 200D, 2),
+            (DATE'2021-01-07', 'B', 'C', 15, 200D, 3), (DATE'2021-01-07', 'B', 'C', 330, 500D, 4),
+            (DATE'2021-01-07', 'B', 'C', 331, 500D, 5), (DATE'2021-01-07', 'B', 'A', 100, 200D, 6)
+            AS f(FlightDate, Origin, Dest, CRSDepTime, ArrTime, n)""")
+    assert [tuple(row) for row in connections.one_stop_connections(flights).collect()] == [("A", "B", "C", 2, 0)]
+
+
 def test_incremental_ingest_loads_each_line_once(spark, small_folder):
     lines = read_flight_csv_lines(spark, small_folder)
     table, quarantine, manifest = csv_ingest.incremental_paths(work_path(spark, "test_ingest"))
