@@ -23,6 +23,7 @@ from contrail.operators.relational import (
 )
 from contrail.operators.sketches import approx_distinct, approx_distinct_with_null, approx_quantiles
 from contrail.sources.schemas import FLIGHT_COLUMNS
+from contrail.sources.writers import stored
 
 SEPTEMBER = 9
 DIVERSION_WINDOW = ("2021-11-20", "2021-11-30")
@@ -278,10 +279,11 @@ def repeated_flight_rows(flights: DataFrame) -> DataFrame:
 
     Rows are counted by a 64-bit hash first, so only rows whose hash repeats
     are shuffled whole; grouping those by value tells apart rows that merely
-    share a hash.
+    share a hash. The repeated hashes are stored, so Spark joins by their real
+    size and not by an estimate that grows with the whole table.
     """
     hashed = flights.select(*FLIGHT_COLUMNS).withColumn("_hash", F.xxhash64(*FLIGHT_COLUMNS))
-    again = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    again = stored(hashed.groupBy("_hash").count().filter("count > 1").select("_hash"), "repeated_hashes")
     return (
         hashed.join(again, "_hash", "left_semi").groupBy(*FLIGHT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
