@@ -260,7 +260,9 @@ def delay_carried_to_next_flight(flights: DataFrame, late_minutes: int = 15) ->
     """
     flown = flights.filter("NOT Cancelled AND NOT coalesce(Diverted, false)").dropna(subset=["FlightDate", "Tail_Number"])
     day = ["Tail_Number", "FlightDate"]
-    flown = flown.select(*FLIGHT_COLUMNS).distinct()
+    # Dealt by aircraft and day first, so copies are dropped where the days are put in order and no
+    # task keeps all rows of the part of the table that it reads.
+    flown = flown.select(*FLIGHT_COLUMNS).repartition(*day).distinct()
     later = Window.partitionBy(*day).orderBy("CRSDepTime").rangeBetween(1, Window.unboundedFollowing)
     first = flown.select(*day, F.col("Dest").alias("airport"), "ArrDelay", F.min("CRSDepTime").over(later).alias("CRSDepTime"))
     following = flown.select(*day, "CRSDepTime", F.col("Origin").alias("airport"), "DepDelay")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from test_plans import plan_text
 
-from contrail.plans.flight_reports import repeated_flight_rows
+from contrail.plans.flight_reports import delay_carried_to_next_flight, repeated_flight_rows
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
 
@@ -32,3 +33,9 @@ def test_repeated_rows_are_found_without_shuffling_all_rows(spark, tmp_path, low
     found = repeated_flight_rows(flights(spark, f"{tmp_path}/flights"))
     assert "SortMergeJoin" not in plan_text(found)
     assert sorted((r.CRSDepTime, r.copies) for r in found.collect()) == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_turnarounds_drop_copies_within_an_aircrafts_day(spark, tmp_path):
+    text = plan_text(delay_carried_to_next_flight(flights(spark, f"{tmp_path}/flights", 10)))
+    dealt = re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)", text)
+    assert dealt and all({"Tail_Number", "FlightDate"} <= {a, b} and c in ("8", "CRSDepTime") for a, b, c in dealt), dealt
