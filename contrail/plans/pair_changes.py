@@ -35,12 +35,15 @@ def pair_increases(counts: DataFrame) -> DataFrame:
     # An airport-day has as many deliveries as files name it: the day's own and a few late ones.
     dates = counts.groupBy(*AIRPORT_DAY).agg(F.collect_set("delivery_date").alias("deliveries"))
     later = F.filter("deliveries", lambda d: d >= F.col("delivery_date"))
-    known = counts.join(dates, AIRPORT_DAY).select(*AIRPORT_DAY, "airline", "n", F.explode(later).alias("delivery_date"))
-    known = known.groupBy(*AIRPORT_DAY, "delivery_date", "airline").agg(F.sum("n").alias("n"))
-    pairs = weighted_group_pairs(known, [*AIRPORT_DAY, "delivery_date"], "airline")
-    before = F.lag("weight", 1, 0).over(Window.partitionBy(*AIRPORT_DAY, "airline_a", "airline_b").orderBy("delivery_date"))
-    added = pairs.withColumn("added", F.col("weight") - before).groupBy("delivery_date", "airline_a", "airline_b")
-    return added.agg(F.sum("added").alias("added")).filter("added > 0")
+    known = counts.join(dates, AIRPORT_DAY).select(*AIRPORT_DAY, "airline", "n", F.col("delivery_date").alias("delivered"), F.explode(later).alias("delivery_date"))
+    earlier = F.when(F.col("delivered") < F.col("delivery_date"), F.col("n")).otherwise(0)
+    group = [*AIRPORT_DAY, "delivery_date"]
+    known = known.groupBy(*group, "airline").agg(F.sum("n").alias("n"), F.sum(earlier).alias("before"))
+    # Each pair's weight after a delivery less its weight before: sums only, so no task sorts the pairs.
+    after = weighted_group_pairs(known, group, "airline")
+    before = weighted_group_pairs(known.filter("before > 0"), group, "airline", count_col="before")
+    weights = after.unionByName(before.withColumn("weight", -F.col("weight")))
+    return weights.groupBy("delivery_date", "airline_a", "airline_b").agg(F.sum("weight").alias("added")).filter("added > 0")
 
 
 def add_log_delivery(lines: DataFrame, store: str) -> None:

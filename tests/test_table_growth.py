@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from test_plans import plan_text
 
 from contrail.plans.flight_reports import delay_carried_to_next_flight, repeated_flight_rows
+from contrail.plans.pair_changes import pair_increases
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
 
@@ -39,3 +40,13 @@ def test_turnarounds_drop_copies_within_an_aircrafts_day(spark, tmp_path):
     text = plan_text(delay_carried_to_next_flight(flights(spark, f"{tmp_path}/flights", 10)))
     dealt = re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)", text)
     assert dealt and all({"Tail_Number", "FlightDate"} <= {a, b} and c in ("8", "CRSDepTime") for a, b, c in dealt), dealt
+
+
+def test_pair_increases_are_sums(spark):
+    # Made-up counts: the second delivery brings a late line of A and one of a new airline.
+    days = [dt.date(2021, 11, 2), dt.date(2021, 11, 5)]
+    rows = [("2021-11-01", "XXA", "A", 1, days[0]), ("2021-11-01", "XXA", "B", 3, days[0]), ("2021-11-01", "XXA", "A", 1, days[1]), ("2021-11-01", "XXA", "C", 1, days[1])]
+    found = pair_increases(spark.createDataFrame(rows, "flight_date string, origin string, airline string, n long, delivery_date date"))
+    assert "Window" not in plan_text(found)
+    expected = [(days[0], "A", "B", 1), (days[1], "A", "B", 1), (days[1], "A", "C", 1), (days[1], "B", "C", 1)]
+    assert sorted(map(tuple, found.select("delivery_date", "airline_a", "airline_b", "added").collect())) == expected
