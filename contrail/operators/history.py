@@ -31,13 +31,19 @@ def row_history(
     """``rows`` with ``valid_from`` and ``valid_to``: one row per unbroken period without a change of value.
 
     The original version has no ``valid_from`` and the current one no ``valid_to``. Only rows that
-    have revisions are shuffled to put their versions in order.
+    have revisions are shuffled to put their versions in order. A short hash of the key, small enough
+    to broadcast long after the keys are not, finds them; the few others with such a hash are told apart by key.
     """
     timeline = stored(revision_timeline(corrections, key, columns), "revision_timeline")
+    hashes = stored(timeline.select(F.hash(*key).alias("_hash")).distinct(), "revised_key_hashes")
+    hashed = rows.withColumn("_hash", F.hash(*key))
+    candidates = stored(hashed.join(hashes, "_hash", "left_semi").select(*rows.columns), "revised_rows")
+    others = hashed.join(hashes, "_hash", "left_anti").select(*rows.columns)
     revised = [F.col(f"revised.{c}") for c in columns]
     changes = timeline.select(*key, F.struct("revised_at", "is_first", *columns).alias("revised"))
     never = F.lit(None).cast("timestamp")
-    unrevised = rows.join(timeline.select(*key).distinct(), list(key), "left_anti").select(*rows.columns, never.alias("valid_from"), never.alias("valid_to"))
+    unrevised = others.unionByName(candidates.join(timeline.select(*key).distinct(), list(key), "left_anti"))
+    unrevised = unrevised.select("*", never.alias("valid_from"), never.alias("valid_to"))
 
     def version(start: Column, values: list[Column]) -> Column:
         return F.struct(start.alias("valid_from"), *[v.alias(c) for v, c in zip(values, columns, strict=True)])
@@ -45,9 +51,9 @@ def row_history(
     original = version(never, [F.col(c) for c in columns])
     later = version(F.col("revised.revised_at"), [F.coalesce(r, F.col(c)) for r, c in zip(revised, columns, strict=True)])
     versions = F.when(F.col("revised.is_first"), F.array(original, later)).otherwise(F.array(later))
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id()).join(changes, list(key))
-    others = [c for c in rows.columns if c not in columns]
-    found = numbered.select("_row", *others, F.inline(versions))
+    numbered = candidates.withColumn("_row", F.monotonically_increasing_id()).join(changes, list(key))
+    fixed = [c for c in rows.columns if c not in columns]
+    found = numbered.select("_row", *fixed, F.inline(versions))
     in_time = Window.partitionBy("_row").orderBy(F.col("valid_from").asc_nulls_first())
     values = F.struct(*columns)
     found = found.withColumn("_before", F.lag(values).over(in_time)).filter(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from test_plans import plan_text
 
+from contrail.operators.history import row_history
 from contrail.plans.flight_reports import delay_carried_to_next_flight, repeated_flight_rows
 from contrail.plans.pair_changes import pair_increases
-from contrail.sources.schemas import FLIGHTS_SCHEMA
+from contrail.sources.schemas import CORRECTIONS_SCHEMA, FLIGHTS_SCHEMA
 
 
 @pytest.fixture
@@ -50,3 +51,14 @@ def test_pair_increases_are_sums(spark):
     assert "Window" not in plan_text(found)
     expected = [(days[0], "A", "B", 1), (days[1], "A", "B", 1), (days[1], "A", "C", 1), (days[1], "B", "C", 1)]
     assert sorted(map(tuple, found.select("delivery_date", "airline_a", "airline_b", "added").collect())) == expected
+
+
+def test_history_leaves_unrevised_rows_where_they_are(spark, tmp_path, low_broadcast_limit):
+    rows = flights(spark, f"{tmp_path}/flights")
+    # Made-up revisions of flights that don't exist; their keys are above the limit, hashes of them are not.
+    text = F.sha2(F.concat(F.lit("other"), F.col("id").cast("string")), 256)
+    named = {"correction_id": F.col("id"), "revised_at": F.lit(dt.datetime(2021, 10, 1)), "FlightDate": F.lit(dt.date(2021, 9, 1)), "Airline": text, "Origin": text}
+    revisions = spark.range(2000).select(*[named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CORRECTIONS_SCHEMA])
+    history = row_history(rows, revisions)
+    assert "BroadcastHashJoin LeftAnti" in plan_text(history)
+    assert history.filter("valid_from IS NULL AND valid_to IS NULL").count() == history.count() == 40_003
