@@ -69,6 +69,27 @@ def apply_corrections(
     return joined.select(*out)
 
 
+# Keys are marked in a bitmap of this many bits, in words of 64: small enough to broadcast for any number of keys.
+KEY_BITS = 2**26
+
+
+def split_by_named_keys(
+    rows: DataFrame, named: DataFrame, key: Sequence[str] = FLIGHT_KEY
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose key may be in ``named``, and the others, whose key certainly is not.
+
+    No row is shuffled. The keys of ``named`` are marked in a bitmap by their hash, so a few rows of the first part
+    only share a hash with one; a join on the key tells them apart.
+    """
+    place = F.pmod(F.xxhash64(*key), F.lit(KEY_BITS))
+    word, bit = F.shiftright(place, 6).alias("_word"), F.pmod(place, F.lit(64)).cast("int").alias("_bit")
+    marks = named.select(word, bit).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    marks = stored(marks, "named_key_marks")
+    marked = rows.select("*", word, bit).join(F.broadcast(marks), "_word", "left")
+    may_be = F.coalesce(F.getbit("_marks", "_bit") == 1, F.lit(False))
+    return marked.filter(may_be).select(*rows.columns), marked.filter(~may_be).select(*rows.columns)
+
+
 def orphan_corrections(
     corrections: DataFrame, flights: DataFrame, key: Sequence[str] = FLIGHT_KEY
 ) -> DataFrame:

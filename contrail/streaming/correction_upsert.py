@@ -14,7 +14,8 @@ Three tables, all Parquet:
 
 A batch writes its change-log partition, then rebuilds only the months it
 touches: base rows of those months with the newest revisions of those months
-merged in, written with dynamic partition overwrite. ``base`` is only read
+merged in, written with dynamic partition overwrite. Only flights that may
+have a revision are shuffled; the others go from file to file. ``base`` is only read
 and every write replaces whole partitions, so re-running a batch after a
 restart gives the same table.
 """
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.corrections import apply_corrections
+from contrail.operators.corrections import apply_corrections, split_by_named_keys
 from contrail.sources.schemas import CORRECTABLE_COLUMNS, CORRECTIONS_SCHEMA, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS_SCHEMA
 from contrail.sources.tables import read_if_present, read_written
-from contrail.sources.writers import write_partitioned
+from contrail.sources.writers import rewrite_partitioned, stored, write_partitioned
 from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import landing_stream, run_until_caught_up
 
@@ -59,7 +60,7 @@ def start_current(spark: SparkSession, base: str, state_dir: str) -> None:
     """
     marker = f"{state_dir}/copy_complete"
     if read_if_present(spark, marker) is None:
-        write_partitioned(read_written(spark, base, STORED), f"{state_dir}/current", MONTH)
+        rewrite_partitioned(read_written(spark, base, STORED), f"{state_dir}/current", MONTH)
         spark.range(1).write.mode("overwrite").parquet(marker)
 
 
@@ -84,9 +85,11 @@ def upsert_batch(
         newest = with_month(merged).filter(month_filter).select(
             *FLIGHT_KEY, *[F.col(c)["v"].alias(c) for c in CORRECTABLE_COLUMNS]
         )
-        rows = read_written(spark, base, STORED).filter(month_filter)
-        fixed = apply_corrections(rows.select(*FLIGHT_COLUMNS, *MONTH), newest)
-        write_partitioned(fixed, current, MONTH)
+        newest = stored(newest, "newest_revisions")
+        rows = read_written(spark, base, STORED).filter(month_filter).select(*FLIGHT_COLUMNS, *MONTH)
+        revised, others = split_by_named_keys(rows, newest)
+        fixed = apply_corrections(revised, newest).hint("rebalance", *[F.col(c) for c in MONTH])
+        rewrite_partitioned(others.unionByName(fixed), current, MONTH)
     log.maybe_snapshot(epoch)
 
 

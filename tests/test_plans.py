@@ -9,6 +9,7 @@ import re
 import pytest
 
 from contrail import jobs
+from contrail.operators.corrections import split_by_named_keys
 
 
 def plan_text(df) -> str:
@@ -61,3 +62,14 @@ def test_pairs_count_before_pairing(spark, small_folder):
     text = plan_text(jobs.airline_pair_cooccurrence(spark, small_folder))
     assert "partial_count" in text
     assert "partial_sum" in text
+
+
+def test_rows_that_no_correction_names_are_not_shuffled(spark):
+    rows = spark.range(5000).selectExpr("if(id % 7 = 0, NULL, id) AS a", "string(id % 3) AS b", "id")
+    named = spark.range(0, 5000, 50).selectExpr("id AS a", "string(id % 3) AS b")
+    revised, others = split_by_named_keys(rows, named, ["a", "b"])
+    assert "hashpartitioning" not in plan_text(others) + plan_text(revised)
+    assert sorted(r.id for r in revised.unionAll(others).collect()) == list(range(5000))
+    assert others.join(named, ["a", "b"]).count() == 0
+    assert revised.join(named, ["a", "b"]).count() == rows.join(named, ["a", "b"]).count() > 0
+    assert revised.count() < 200
