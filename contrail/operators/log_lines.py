@@ -118,6 +118,21 @@ def with_lateness(clean_valid: DataFrame) -> DataFrame:
     )
 
 
+def count_on_time_lines(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
+    """Lines per ``flight_day``, ``origin`` and ``airline`` that came at most ``max_days_late`` days late.
+
+    Lines without a valid date or an airline are left out; a file without a date in its name is never late.
+    Equal lines of a file are counted first, so dates are read once per count and not once per line.
+    """
+    clean = clean_flight_log(lines, keep=("source_file",)).filter(F.col("airline").isNotNull())
+    counts = clean.groupBy("source_file", *LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    late = F.datediff(date_in_name("source_file"), parse_iso_date("flight_date"))
+    # Read behind a generator: filters on the dates would else move below the count.
+    dated = parse_once(counts, F.struct(parse_iso_date("flight_date").alias("day"), late.alias("late")), "_read")
+    on_time = dated.filter(F.col("_read.day").isNotNull() & F.coalesce(F.col("_read.late") <= max_days_late, F.lit(True)))
+    return on_time.groupBy(F.col("_read.day").alias("flight_day"), "origin", "airline").agg(F.sum("n").alias("n"))
+
+
 def late_lines(clean: DataFrame) -> DataFrame:
     """Valid-date lines delivered in a file dated after their flight date."""
     df = with_lateness(with_valid_dates(clean))

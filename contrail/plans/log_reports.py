@@ -21,11 +21,11 @@ from contrail.operators.cooccurrence import (
 from contrail.operators.log_lines import (
     bad_dates,
     clean_flight_log,
+    count_on_time_lines,
     file_stats,
     late_lines,
     parse_flight_lines,
     short_lines,
-    with_lateness,
     with_valid_dates,
 )
 from contrail.operators.ranking import first_n_pairs, rank_pairs, sorted_pairs, top_k
@@ -189,26 +189,14 @@ def flight_log_file_stats(lines: DataFrame) -> DataFrame:
     return file_stats(lines).select("source_file", "n_lines", "n_headers", "n_short", "n_clean", "n_late")
 
 
-def on_time_log(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
-    """Cleaned, valid-date lines with an airline, delivered at most ``max_days_late`` days late."""
-    valid = with_lateness(with_valid_dates(cleaned_log(lines))).filter(F.col("airline").isNotNull())
-    return valid.filter(~(F.col("days_late") > max_days_late) | F.col("days_late").isNull())
-
-
-def daily_pair_counts(clean_rows: DataFrame) -> DataFrame:
-    """Pair co-occurrence per flight day over cleaned rows with ``flight_day``."""
-    counts = count_group_items(clean_rows, ["flight_day", "origin"], "airline")
-    pairs = weighted_group_pairs(counts, ["flight_day", "origin"], "airline")
+def daily_pair_counts_with_lateness(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
+    """Daily pair co-occurrence ignoring lines more than ``max_days_late`` days late."""
+    pairs = weighted_group_pairs(count_on_time_lines(lines, max_days_late), ["flight_day", "origin"], "airline")
     return sum_pair_weights(pairs, by=["flight_day"]).select(
         F.col("flight_day").alias("flight_date"), "airline_a", "airline_b", "pair_count"
     )
 
 
-def daily_pair_counts_with_lateness(lines: DataFrame, max_days_late: int = 7) -> DataFrame:
-    """Daily pair co-occurrence ignoring lines more than ``max_days_late`` days late."""
-    return daily_pair_counts(on_time_log(lines, max_days_late))
-
-
 # Reference SQL (DuckDB) for the reports above, over a view ``flight_log``.
 # The positional reading: split on every comma after dropping one trailing CR.
 _PARSED_LOG = r"""

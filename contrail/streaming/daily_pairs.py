@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.values import date_in_name
-from contrail.operators.cooccurrence import count_group_items, sum_pair_weights, weighted_group_pairs
-from contrail.operators.log_lines import clean_flight_log, with_lateness, with_valid_dates
+from contrail.operators.cooccurrence import sum_pair_weights, weighted_group_pairs
+from contrail.operators.log_lines import count_on_time_lines
 from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import line_stream, run_until_caught_up
 
@@ -39,13 +39,10 @@ def add_on_time_lines(
 ) -> None:
     """Folds one micro-batch of delivered lines into the state."""
     counts, newest = _logs(lines.sparkSession, state_dir, snapshot_every)
-    clean = with_lateness(with_valid_dates(clean_flight_log(lines, keep=("line_id", "source_file"))))
-    on_time = clean.filter(
-        F.col("airline").isNotNull() & F.coalesce(F.col("days_late") <= max_days_late, F.lit(True))
-    )
-    on_time = on_time.select(F.col("flight_day").alias("flight_date"), "origin", "airline")
-    counts.write(count_group_items(on_time, GROUP, "airline"), epoch)
-    dated = lines.select(F.lit("log").alias("log"), date_in_name("source_file").alias("file_date"))
+    on_time = count_on_time_lines(lines, max_days_late)
+    counts.write(on_time.withColumnRenamed("flight_day", "flight_date"), epoch)
+    files = lines.select("source_file").distinct()
+    dated = files.select(F.lit("log").alias("log"), date_in_name("source_file").alias("file_date"))
     newest.write(dated.groupBy("log").agg(F.max("file_date").alias("file_date")), epoch)
     counts.maybe_snapshot(epoch)
     newest.maybe_snapshot(epoch)

@@ -64,6 +64,11 @@ def test_pairs_count_before_pairing(spark, small_folder):
     assert "partial_sum" in text
 
 
+def test_dates_of_log_lines_are_read_after_counting(spark, small_folder):
+    text = plan_text(jobs.daily_pair_counts_with_lateness(spark, small_folder))
+    assert text.index("partial_count") < text.index("yyyy-MM-dd")
+
+
 def test_rows_that_no_correction_names_are_not_shuffled(spark):
     rows = spark.range(5000).selectExpr("if(id % 7 = 0, NULL, id) AS a", "string(id % 3) AS b", "id")
     named = spark.range(0, 5000, 50).selectExpr("id AS a", "string(id % 3) AS b")
