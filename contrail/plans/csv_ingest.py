@@ -96,10 +96,13 @@ def ingest_new_csv_files(
     # A run's file list is small (file names only); it is checkpointed so the
     # table writes and the manifest agree on it.
     new_files = files.checkpoint()
-    n = new_files.count()
+    n, first, last = new_files.agg(F.count("*"), F.min("source_file"), F.max("source_file")).first()
     if n == 0:
         return 0
-    write_ingest(lines.join(new_files, "source_file", "left_semi"), table_path, quarantine_path)
+    # The range of names lets the scan skip the other files' row groups. The lines of a few files lie
+    # close together, in the hands of a few tasks, so they are dealt to all before the costly parse.
+    new_lines = lines.filter(F.col("source_file").between(first, last)).join(F.broadcast(new_files), "source_file", "left_semi")
+    write_ingest(new_lines.hint("rebalance", F.col("line_id"), F.col("line")), table_path, quarantine_path)
     new_files.write.mode("append").parquet(manifest_path)
     return n
 

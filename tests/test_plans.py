@@ -10,6 +10,8 @@ import pytest
 
 from contrail import jobs
 from contrail.operators.corrections import split_by_named_keys
+from contrail.plans import csv_ingest
+from contrail.session import work_path
 
 
 def plan_text(df) -> str:
@@ -78,3 +80,14 @@ def test_rows_that_no_correction_names_are_not_shuffled(spark):
     assert others.join(named, ["a", "b"]).count() == 0
     assert revised.join(named, ["a", "b"]).count() == rows.join(named, ["a", "b"]).count() > 0
     assert revised.count() < 200
+
+
+def test_new_csv_lines_are_dealt_to_all_tasks_before_the_parse(spark, small_folder, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(csv_ingest, "write_ingest", lambda lines, table, quarantine: loaded.append(lines))
+    lines = jobs.read_flight_csv_lines(spark, small_folder)
+    assert csv_ingest.ingest_new_csv_files(lines, *csv_ingest.incremental_paths(work_path(spark, "test_dealt")), max_files=2) == 2
+    text = plan_text(loaded[0])
+    assert "REBALANCE_PARTITIONS_BY_COL" in text and "GreaterThanOrEqual(source_file," in text
+    first = sorted(r.source_file for r in lines.select("source_file").distinct().collect())[:2]
+    assert loaded[0].count() == lines.filter(lines.source_file.isin(first)).count()
