@@ -59,6 +59,16 @@ def parse_flight_lines(lines: DataFrame, on_short: str = "drop", keep: Sequence[
     )
 
 
+def count_flight_lines(lines: DataFrame) -> DataFrame:
+    """Lines per ``flight_date``, ``origin`` and ``airline`` in the positional reading; short lines are dropped.
+
+    Equal lines are counted first, so each is split once however often it occurs.
+    """
+    counts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    rows = parse_flight_lines(counts, keep=("n",))
+    return rows.groupBy("flight_date", "origin", "airline").agg(F.sum("n").alias("n"))
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than three plain fields: ``line_id``, ``source_file``, ``n_fields``."""
     df = with_plain_fields(lines).withColumn("n_fields", F.size("_fields").cast("int"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cooccurrence import count_group_items, sum_pair_weights, weighted_group_pairs
-from contrail.operators.log_lines import parse_flight_lines
+from contrail.operators.log_lines import count_flight_lines
 from contrail.streaming.changelog import Changelog
 from contrail.streaming.sources import line_stream, run_until_caught_up
 
@@ -47,9 +47,14 @@ def _logs(spark: SparkSession, state_dir: str, snapshot_every: int) -> tuple[Cha
 
 def update_pair_state(batch: DataFrame, epoch: int, state_dir: str, snapshot_every: int = 20) -> None:
     """Folds one micro-batch of parsed log rows into the pair state."""
+    add_group_counts(count_group_items(batch, GROUP, "airline"), epoch, state_dir, snapshot_every)
+
+
+def add_group_counts(batch: DataFrame, epoch: int, state_dir: str, snapshot_every: int = 20) -> None:
+    """Folds one micro-batch, given as its lines ``n`` per date, origin and airline, into the pair state."""
     spark = batch.sparkSession
     counts, pairs = _logs(spark, state_dir, snapshot_every)
-    added = counts.write(count_group_items(batch, GROUP, "airline"), epoch)
+    added = counts.write(batch, epoch)
     touched = added.select(*GROUP).distinct()
     before = counts.state_before(epoch)
     old = added.limit(0) if before is None else before.join(touched, GROUP, "left_semi")
@@ -80,11 +85,10 @@ def maintain_pair_counts(
 
     ``text_files`` says that ``landing`` holds the log files as delivered.
     """
-    rows = parse_flight_lines(line_stream(spark, landing, max_files_per_trigger, text_files), on_short="drop")
-    writer = (
-        rows.writeStream.foreachBatch(lambda df, epoch: update_pair_state(df, epoch, state_dir, snapshot_every))
-        .option("checkpointLocation", checkpoint)
-    )
+    lines = line_stream(spark, landing, max_files_per_trigger, text_files)
+    writer = lines.writeStream.foreachBatch(
+        lambda df, epoch: add_group_counts(count_flight_lines(df), epoch, state_dir, snapshot_every)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:

@@ -10,6 +10,7 @@ import pytest
 
 from contrail import jobs
 from contrail.operators.corrections import split_by_named_keys
+from contrail.operators.log_lines import count_flight_lines
 from contrail.plans import csv_ingest
 from contrail.session import work_path
 
@@ -91,3 +92,13 @@ def test_new_csv_lines_are_dealt_to_all_tasks_before_the_parse(spark, small_fold
     assert "REBALANCE_PARTITIONS_BY_COL" in text and "GreaterThanOrEqual(source_file," in text
     first = sorted(r.source_file for r in lines.select("source_file").distinct().collect())[:2]
     assert loaded[0].count() == lines.filter(lines.source_file.isin(first)).count()
+
+
+def test_equal_log_lines_are_counted_before_they_are_split(spark):
+    # Made-up lines: repeated, with and without a carriage return, and too short.
+    lines = ["2022-07-01,Kite,QAA"] * 3 + ["2022-07-01,Kite,QAA\r", "2022-07-01,,QAA", "2022-07-01,Kite", ""]
+    counts = count_flight_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    found = {(r.flight_date, r.origin, r.airline): r.n for r in counts.collect()}
+    assert found == {("2022-07-01", "QAA", "Kite"): 4, ("2022-07-01", "QAA", ""): 1}
+    tree = plan_text(counts).split("\n\n")[0]
+    assert tree.index("Generate") < tree.rindex("Aggregate")
